@@ -165,7 +165,7 @@ def prolific_posters(spark: SparkSession, source: "str | Tables", more_than: int
     gids over all the user's posts. Both are computed per user before the join to users.
     """
     t = tables(spark, source)
-    posts = t.posts.select("pid", "uid", _distinct_clubs().alias("gids")).dropDuplicates(["pid", "uid"])
+    posts = t.posts.select("pid", "uid", _distinct_clubs().alias("gids")).distinct()
     weights = posts.groupBy("uid").agg(
         F.sum(F.greatest(F.size("gids"), F.lit(1))).alias("total_posts"))
     clubs = (posts.select("uid", F.explode("gids").alias("gid")).distinct()

@@ -94,7 +94,7 @@ def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFr
 def refresh_completions(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Replay the whole change log with the completion rule over the stored completions."""
     t = tables(spark, source)
-    changes = t.shelf_changes.dropDuplicates(["seq"])
+    changes = t.shelf_changes.distinct()
     return replay_completions(changes, t.bookcases, enrolment_windows(t), stored_completions(t))
 
 

@@ -38,7 +38,7 @@ def shelf_row_checks(t: Tables) -> DataFrame:
     A duplicate insert is an insert whose key's previous change (by seq, among all distinct
     changes) is an insert or update, i.e. no delete came in between.
     """
-    changes = t.shelf_changes.dropDuplicates(["seq"])
+    changes = t.shelf_changes.distinct()
     by_key = Window.partitionBy("eid", "isbn", "shelf").orderBy("seq")
     prev = changes.withColumn("prev_op", F.lag("op").over(by_key))
     rows = prev.filter(F.col("op").isin("insert", "update"))

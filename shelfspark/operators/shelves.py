@@ -138,7 +138,7 @@ def compact_shelf_changes(spark: SparkSession, source: "str | Tables") -> DataFr
     t = tables(spark, source)
     changes = t.shelf_changes
     last_seq = changes.groupBy(*SHELF_KEY).agg(F.max("seq").alias("seq")).select("seq")
-    return changes.join(last_seq, "seq", "left_semi").dropDuplicates(["seq"]).select(
+    return changes.join(last_seq, "seq", "left_semi").distinct().select(
         "seq", "op", "eid", "isbn", "shelf", "added_on", "changed_at")
 
 

@@ -83,7 +83,7 @@ class ShelfChangeJob:
                 prev_last = spark.createDataFrame([], LAST_DDL)
                 prev_derived = (self.initial(t) if self.initial is not None
                                 else spark.createDataFrame([], self.derived_ddl))
-            rows = batch.dropDuplicates(["seq"]).persist()
+            rows = batch.distinct().persist()
             try:
                 new_last = last_changes(prev_last.unionByName(change_marks(rows)))
                 derived = self.update(t, prev_last, new_last, rows, prev_derived)
