@@ -63,10 +63,12 @@ def enrolment_windows(t: Tables) -> DataFrame:
 def progress_from(windows: DataFrame, reads: DataFrame) -> DataFrame:
     """Distinct read books per enrolment within its window; pairs with no book are absent.
 
-    ``reads`` holds (uid, isbn, added_on). Distinct (uid, isbn, added_on) are taken first, so a
-    book shelved in several bookcases on the same day costs one row in the join.
+    ``reads`` holds (uid, isbn, added_on). Both sides are shuffled once by uid; the window test
+    is a residual of that equi-join, and the distinct count partitions stay clustered by uid, so
+    no further exchange is needed. A user with a large share of all reads is split across tasks
+    by adaptive skew-join handling, since the enrolment side per user is small.
     """
-    books = reads.filter(F.col("added_on").isNotNull()).select("uid", "isbn", "added_on").distinct()
+    books = reads.filter(F.col("added_on").isNotNull()).select("uid", "isbn", "added_on")
     inside = windows.join(books, "uid").filter(
         F.col("added_on").between(F.col("start_date"), F.col("end_date")))
     return (inside.groupBy("did", "uid").agg(F.count_distinct("isbn").alias("achieved"))

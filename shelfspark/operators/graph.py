@@ -2,7 +2,7 @@
 
 Edges are distinct (follower_uid, followed_uid) pairs. The iterative algorithms keep every
 iteration a DataFrame job (join + aggregate) and cut the lineage with reliable checkpoints in the
-shared checkpoint folder, so a lost executor recomputes at most one iteration.
+shared checkpoint folder, so plans stay short and a lost executor recomputes at most one iteration.
 """
 
 from __future__ import annotations
@@ -114,38 +114,57 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class _Iterate:
+    """Keeps each iteration's result as a reliable checkpoint in the shared checkpoint folder.
+
+    An iteration reads the previous result more than once (for the new values and for the
+    change test), so without cutting the lineage every step the logical plan would double per
+    iteration. A checkpoint makes the next plan start from the stored files, and a lost
+    executor recomputes at most one iteration.
+    """
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
+    def materialised(self, kept: DataFrame) -> None:
+        """Nothing to release: checkpointed results are plain file scans."""
+
+
 def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds: int = 200) -> DataFrame:
     """Connected components of the undirected follow graph, labelled by their smallest uid.
 
     Min-label propagation with pointer jumping: each round every node takes the smallest label
     among itself and its neighbours, then the label of its label. Jumping halves chains, so the
     rounds grow with the logarithm of the diameter on path-like components. Each round is one
-    join and one aggregate; a round that changes nothing ends the loop.
+    job: the count of changed labels materialises the round's result.
     """
     t = tables(spark, source)
     ensure_checkpoint_dir(spark)
     e = edges(t)
-    und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = _checkpointed(und)
+    und = _checkpointed(
+        e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+        .repartition("src"))
     nodes = (t.follows.select(F.col("follower_uid").alias("uid"))
              .unionByName(t.follows.select(F.col("followed_uid").alias("uid")))
              .filter(F.col("uid").isNotNull()).distinct())
     labels = _checkpointed(
         nodes.join(und.groupBy(F.col("src").alias("uid")).agg(F.min("dst").alias("m")), "uid", "left")
         .select("uid", F.least("uid", F.coalesce("m", "uid")).alias("label")))
+    it = _Iterate()
     for _ in range(max_rounds):
         seen = (und.join(labels.withColumnRenamed("uid", "src"), "src")
                 .groupBy(F.col("dst").alias("uid")).agg(F.min("label").alias("m")))
         stepped = (labels.join(seen, "uid", "left")
-                   .select("uid", F.least("label", F.coalesce("m", "label")).alias("label")))
+                   .select("uid", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("m", "label")).alias("label")))
         jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col("b.uid"), "left")
-                  .select(F.col("a.uid"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        jumped = _checkpointed(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "uid")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+                  .join(stepped.select("uid", "label").alias("b"), F.col("a.label") == F.col("b.uid"), "left")
+                  .select(F.col("a.uid"), F.col("a.old"),
+                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
+        kept = it.keep(jumped)
+        changed = kept.filter(F.col("label") != F.col("old")).count()
+        it.materialised(kept)
+        labels = kept.select("uid", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
@@ -154,12 +173,14 @@ def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds
 
 
 def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping: float = 0.85,
-                          tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
+                          tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
     """PageRank over the follow graph with uniform teleport and dangling mass spread evenly.
 
-    Each iteration joins the ranks to the out-edges (kept partitioned by source), sums the
-    contributions per target and adds the teleport and dangling terms; the dangling mass is a
-    scalar subquery. Iterations stop when the L1 change falls below ``tol``.
+    Each iteration is one job: the ranks are joined to the out-edges (stored partitioned by
+    source), contributions are summed per target and the teleport and dangling terms added.
+    The aggregate that materialises the new ranks also returns the largest relative change and
+    the next dangling mass. Iterations stop when every score moved by less than ``tol``
+    relative to itself.
     """
     t = tables(spark, source)
     ensure_checkpoint_dir(spark)
@@ -167,28 +188,34 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
     nodes = (t.follows.select(F.col("follower_uid").alias("uid"))
              .unionByName(t.follows.select(F.col("followed_uid").alias("uid")))
              .filter(F.col("uid").isNotNull()).distinct())
-    nodes = _checkpointed(nodes)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("uid", F.lit(0.0).alias("rank"))
     out_deg = e.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("deg"))
     graph = _checkpointed(e.join(out_deg.withColumnRenamed("uid", "src"), "src")
-                          .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    ranks = _checkpointed(nodes.join(out_deg, "uid", "left")
-                          .select("uid", F.col("deg").isNull().alias("dangling"),
-                                  F.lit(1.0 / n).alias("rank")))
+                          .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+                          .repartition("src"))
+    start = _checkpointed(nodes.join(out_deg, "uid", "left")
+                          .select("uid", F.col("deg").isNull().alias("dangling")))
+    first = start.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.col("dangling").cast("double")).alias("d")).first()
+    n = first["n"]
+    if n == 0:
+        return start.select("uid", F.lit(0.0).alias("rank"))
+    ranks = start.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = (first["d"] or 0.0) / n
+    it = _Iterate()
     for _ in range(max_iter):
-        dangling = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (graph.join(ranks.select(F.col("uid").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("uid")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
+        base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (ranks.select("uid", "dangling", F.col("rank").alias("old"))
                .join(contrib, "uid", "left")
                .select("uid", "dangling", "old",
-                       (F.lit((1.0 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank")))
-        new = _checkpointed(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if delta is not None and delta < tol:
+                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        kept = it.keep(new)
+        stats = kept.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("rel"),
+                         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d")).first()
+        it.materialised(kept)
+        ranks = kept.drop("old")
+        dangling_mass = stats["d"] or 0.0
+        if stats["rel"] is not None and stats["rel"] < tol:
             break
     return ranks.select("uid", "rank")

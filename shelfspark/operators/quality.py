@@ -194,8 +194,12 @@ def dangling_references(t: Tables) -> DataFrame:
 
 def validate_references(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per reference between raw tables, the number of values pointing at nothing (0 if none)."""
-    t = tables(spark, source)
-    counts = dangling_references(t).groupBy("table", "column").agg(F.count(F.lit(1)).alias("missing"))
+    return reference_counts(spark, dangling_references(tables(spark, source)))
+
+
+def reference_counts(spark: SparkSession, dangling: DataFrame) -> DataFrame:
+    """One row per declared reference with its count of dangling values."""
+    counts = dangling.groupBy("table", "column").agg(F.count(F.lit(1)).alias("missing"))
     refs = spark.createDataFrame([(a, b) for a, b, _, _ in REFERENCES], "table STRING, column STRING")
     return (refs.join(counts, ["table", "column"], "left")
             .select("table", "column", F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing")))

@@ -103,14 +103,26 @@ def shelf_state_as_of(spark: SparkSession, source: "str | Tables", as_of=None) -
     return shelf_state_from(changes.filter(F.col("changed_at") <= cutoff))
 
 
+def _midpoint_micros(df: DataFrame, ts_col: str) -> DataFrame:
+    return df.agg(F.shiftright(F.unix_micros(F.min(ts_col)) + F.unix_micros(F.max(ts_col)), 1).alias("m"))
+
+
 def default_cutoff(df: DataFrame, ts_col: str):
-    """Midpoint between the earliest and the latest value of a timestamp column, as a Column."""
-    bounds = df.agg(
-        F.timestamp_micros(
-            F.shiftright(F.unix_micros(F.min(ts_col)) + F.unix_micros(F.max(ts_col)), 1)
-        ).alias("cutoff")
-    )
-    return bounds.scalar()
+    """Midpoint between the earliest and the latest value of a timestamp column, as a Column.
+
+    A scalar subquery: it stays in the plan and is evaluated once per query.
+    """
+    return F.timestamp_micros(_midpoint_micros(df, ts_col).scalar())
+
+
+def midpoint_literal(df: DataFrame, ts_col: str):
+    """The same midpoint, evaluated now and returned as a timestamp literal.
+
+    Jobs that write several tables from one cutoff resolve it once, so every plan carries a
+    constant that Parquet row-group statistics can prune on.
+    """
+    micros = _midpoint_micros(df, ts_col).first()["m"]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 # DuckDB: the same midpoint cutoff, in whole microseconds.

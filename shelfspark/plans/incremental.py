@@ -24,9 +24,9 @@ from shelfspark.operators.community import user_stats_from
 from shelfspark.operators.shelves import (
     READ_SHELF,
     change_marks,
-    default_cutoff,
     entries_of,
     last_changes,
+    midpoint_literal,
 )
 from shelfspark.plans.jobs import open_store
 from shelfspark.schemas import SHELF_STATE_DDL, USER_STATS_DDL
@@ -36,7 +36,7 @@ from shelfspark.sources.tables import Tables, tables
 
 def _cutoff(df: DataFrame, col: str, cutoff) -> "F.Column":
     if cutoff is None:
-        return default_cutoff(df, col)
+        return midpoint_literal(df, col)
     if isinstance(cutoff, (str, dt.datetime, dt.date)):
         return F.lit(cutoff).cast("timestamp")
     return cutoff
@@ -113,6 +113,7 @@ def add_read_books(spark: SparkSession, source: "str | Tables", cutoff=None, rea
     t = tables(spark, source)
     st = open_store(spark, store, "add_read_books")
     base, checked, T = read_book_requests(t, cutoff)
+    checked = checked.persist()
     day = utc_date(T) if read_date is None else F.lit(read_date).cast("date")
     accepted = (checked.filter(F.col("reason").isNull())
                 .select("eid", "isbn", F.lit(READ_SHELF).alias("shelf"), day.alias("added_on")))
@@ -124,8 +125,11 @@ def add_read_books(spark: SparkSession, source: "str | Tables", cutoff=None, rea
     windows = enrolment_windows(t).join(owners, "uid", "left_semi")
     fresh = completions_from(progress_from(windows, reads), t.challenges)
     completions = merge_completions(stored_completions(t), fresh)
-    st.publish({"shelf_state": new_state, "completions": completions,
-                "rejected_requests": checked.filter(F.col("reason").isNotNull())})
+    try:
+        st.publish({"shelf_state": new_state, "completions": completions,
+                    "rejected_requests": checked.filter(F.col("reason").isNotNull())}, parallelism=3)
+    finally:
+        checked.unpersist()
     return st.read("shelf_state", SHELF_STATE_DDL)
 
 

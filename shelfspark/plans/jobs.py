@@ -112,8 +112,12 @@ def publish_reference_report(spark: SparkSession, source: "str | Tables",
     """Write the per-reference violation counts and, partitioned by reference, the offending values."""
     t = tables(spark, source)
     st = open_store(spark, store, "validate_references")
-    st.publish({
-        "violations": quality.validate_references(spark, t),
-        "quarantine": quality.dangling_references(t).withColumn("value", F.col("value").cast("string")),
-    })
+    dangling = quality.dangling_references(t).persist()
+    try:
+        st.publish({
+            "violations": quality.reference_counts(spark, dangling),
+            "quarantine": dangling.repartition("table", "column"),
+        }, parallelism=2)
+    finally:
+        dangling.unpersist()
     return st.read("violations")

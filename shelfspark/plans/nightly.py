@@ -30,23 +30,24 @@ NIGHTLY_REPORTS = {
 
 
 def nightly_reports(spark: SparkSession, source: "str | Tables",
-                    store: "TableStore | str | None" = None) -> DataFrame:
+                    store: "TableStore | str | None" = None, parallelism: int = 4) -> DataFrame:
     """Compute every report over one snapshot, write each to its own folder, publish them together.
 
-    All reports read the same :class:`Tables`, so shared inputs (shelf state, user statistics)
-    are planned from one definition; the two reused by several reports are persisted for the
-    run. The reports are written into one new version and committed at once: a failed run
+    All reports read the same :class:`Tables`, so shared inputs are planned from one definition;
+    the per-user statistics, read by two reports, are persisted for the run. Up to
+    ``parallelism`` reports are written concurrently, so small reports share the cluster instead
+    of queueing. The reports are written into one new version and committed at once: a failed run
     leaves the previous version readable, and a rerun over the same input writes the same rows.
     Returns (report, rows) counted from what was written.
     """
     t = tables(spark, source)
     st = open_store(spark, store, "nightly_reports")
-    shared = [shelves.state(t).persist(), community.user_stats(spark, t).persist()]
+    stats = community.user_stats(spark, t).persist()
     try:
-        st.publish({name: query(spark, t) for name, query in NIGHTLY_REPORTS.items()})
+        st.publish({name: query(spark, t) for name, query in NIGHTLY_REPORTS.items()},
+                   parallelism=parallelism)
     finally:
-        for df in shared:
-            df.unpersist()
+        stats.unpersist()
     counts = [st.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
               for name in NIGHTLY_REPORTS]
     return reduce(DataFrame.unionByName, counts)

@@ -14,6 +14,7 @@ same version simply commits a new attempt. Nothing is ever deleted or overwritte
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,27 @@ class TableStore:
         latest = self.latest()
         return 0 if latest is None else latest[0] + 1
 
-    def publish(self, frames: dict[str, DataFrame], version: int | None = None) -> int:
-        """Write every frame under one new attempt, then commit them together."""
+    def publish(self, frames: dict[str, DataFrame], version: int | None = None,
+                parallelism: int = 1) -> int:
+        """Write every frame under one new attempt, then commit them together.
+
+        With ``parallelism`` > 1 the frames are written by concurrent Spark jobs. Any failed
+        write raises before the commit, so nothing of the attempt becomes visible.
+        """
         if version is None:
             version = self.next_version()
         attempt = f"{version:012d}-{uuid.uuid4().hex}"
-        for name, df in frames.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             df.write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}/{name}")
+
+        if parallelism > 1 and len(frames) > 1:
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                list(pool.map(write, frames.items()))
+        else:
+            for item in frames.items():
+                write(item)
         commit = self.spark.createDataFrame(
             [(version, attempt, sorted(frames))], "version BIGINT, attempt STRING, tables ARRAY<STRING>"
         ).withColumn("committed_at", F.current_timestamp())

@@ -23,7 +23,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="shelfspark-tests",
-                            **{"spark.sql.shuffle.partitions": "8"})
+                            **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfspark-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
