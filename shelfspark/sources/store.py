@@ -3,12 +3,18 @@
 Layout below ``root``::
 
     data/<version>-<attempt>/<table>/   Parquet files of one table of one version
-    commits/                            Parquet commit log: version, attempt, tables, committed_at
+    commits/                            Parquet commit log: version, attempt, tables, appended,
+                                        committed_at
 
 A version is written into a fresh attempt folder and becomes visible only when its commit row is
 appended, which Spark's file committer makes all-or-nothing. Readers take the latest committed
 version, so a failed or half-written run leaves the previous outputs readable, and a rerun of the
 same version simply commits a new attempt. Nothing is ever deleted or overwritten.
+
+A table can also grow by runs: a commit that lists it under ``appended`` adds its files to the
+table instead of replacing it. Reading such a table returns its last full write plus every run
+committed after it, so an incremental job writes only what a batch changed, and an occasional
+full write (a compaction) starts a new base.
 """
 
 from __future__ import annotations
@@ -26,6 +32,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("attempt", T.StringType(), False),
     T.StructField("tables", T.ArrayType(T.StringType()), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("appended", T.ArrayType(T.StringType()), True),
 ])
 
 
@@ -60,9 +67,10 @@ class TableStore:
         return 0 if latest is None else latest[0] + 1
 
     def publish(self, frames: dict[str, DataFrame], version: int | None = None,
-                parallelism: int = 1) -> int:
+                parallelism: int = 1, appended: "set[str] | None" = None) -> int:
         """Write every frame under one new attempt, then commit them together.
 
+        Frames named in ``appended`` are added to their table as runs; the others replace it.
         With ``parallelism`` > 1 the frames are written by concurrent Spark jobs. Any failed
         write raises before the commit, so nothing of the attempt becomes visible.
         """
@@ -80,20 +88,36 @@ class TableStore:
         else:
             for item in frames.items():
                 write(item)
+        runs = sorted(appended or ())
         commit = self.spark.createDataFrame(
-            [(version, attempt, sorted(frames))], "version BIGINT, attempt STRING, tables ARRAY<STRING>"
+            [(version, attempt, sorted(frames), runs)],
+            "version BIGINT, attempt STRING, tables ARRAY<STRING>, appended ARRAY<STRING>",
         ).withColumn("committed_at", F.current_timestamp())
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        commit.select(*[f.name for f in COMMIT_SCHEMA.fields]).coalesce(1).write.mode("append") \
+            .parquet(f"{self.root}/commits")
         return version
 
-    def read(self, name: str, schema: str | T.StructType | None = None) -> DataFrame | None:
-        """The table ``name`` of the latest commit holding it, or None."""
+    def paths(self, name: str) -> list[str]:
+        """Folders holding ``name``: its last full write and the runs committed after it."""
         commits = self._commits()
         if commits is None:
-            return None
-        row = (commits.filter(F.array_contains("tables", name))
-               .orderBy(F.desc("version"), F.desc("committed_at")).select("attempt").first())
-        if row is None:
+            return []
+        rows = (commits.filter(F.array_contains("tables", name))
+                .select("attempt", F.coalesce(F.array_contains("appended", name), F.lit(False)).alias("run"),
+                        "version", "committed_at")
+                .orderBy("version", "committed_at").collect())
+        picked: list[str] = []
+        for row in rows:
+            if row.run:
+                picked.append(row.attempt)
+            else:
+                picked = [row.attempt]
+        return [f"{self.root}/data/{a}/{name}" for a in picked]
+
+    def read(self, name: str, schema: str | T.StructType | None = None) -> DataFrame | None:
+        """The table ``name`` as of the latest commit holding it, or None."""
+        paths = self.paths(name)
+        if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.root}/data/{row.attempt}/{name}")
+        return reader.parquet(*paths)

@@ -1,17 +1,21 @@
 """Structured Streaming jobs fed by the shelf change log.
 
 The change log is read as a file stream (rows may arrive out of seq order and more than once).
-Each micro-batch runs in ``foreachBatch`` as one statement over stored tables:
-
-* ``shelf_last``: the last change per (eid, isbn, shelf), deletes kept as markers. A batch is
-  folded in by highest seq, so repeats and late rows with a lower seq change nothing and no row
-  is ever dropped for lateness (there is no watermark).
-* a derived table per job (read counts, enrolment progress or completions), updated only for
-  the keys or owners the batch touches.
-
-Both are published together as version ``batch_id`` of a :class:`TableStore`. A batch whose
-version is already committed is skipped, so a batch retried after a failure is applied once; the
-stream's checkpoint makes a restarted query resume after the last committed batch.
+Each micro-batch runs in ``foreachBatch`` as one statement over tables kept in a
+:class:`TableStore`, and every table grows by runs, so a batch writes only what it changed:
+
+* ``shelf_marks``: change marks (eid, isbn, shelf, seq, deleted, added_on). The shelf state is
+  the highest seq per key over all runs, so repeats and late rows with a lower seq change
+  nothing, and no row is dropped for lateness (there is no watermark).
+* one derived table per job, also kept as runs: additive per-book deltas for the read counts,
+  and versioned rows for enrolment progress (replaced per touched owner) and for completions
+  (upserted per key).
+
+A batch's runs are committed together as version ``batch_id``; a batch whose version is already
+committed is skipped, so a batch retried after a failure is applied once, and the stream's
+checkpoint makes a restarted query resume after the last committed batch. Every
+``compact_every`` batches the runs are folded into a new base, which bounds the number of runs a
+reader scans.
 """
 
 from __future__ import annotations
@@ -19,26 +23,26 @@ from __future__ import annotations
 import posixpath
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.challenges import (
     completions_from,
     enrolment_windows,
-    merge_completions,
     progress_from,
     stored_completions,
 )
 from shelfspark.operators.completions import firings
-from shelfspark.operators.shelves import READ_SHELF, change_marks, entries_of, last_changes
-from shelfspark.schemas import COMPLETIONS_DDL, schema_of
+from shelfspark.operators.shelves import READ_SHELF, SHELF_KEY, change_marks, entries_of, last_changes
+from shelfspark.schemas import schema_of
 from shelfspark.session import new_run_dir
 from shelfspark.sources.store import TableStore
 from shelfspark.sources.tables import Tables, tables
 
-LAST_DDL = "eid BIGINT, isbn STRING, shelf STRING, seq BIGINT, deleted BOOLEAN, added_on DATE"
-READ_COUNTS_DDL = "isbn STRING, readers BIGINT"
-PROGRESS_DDL = "did BIGINT, uid BIGINT, achieved BIGINT"
+MARKS_DDL = "eid BIGINT, isbn STRING, shelf STRING, seq BIGINT, deleted BOOLEAN, added_on DATE"
+READ_DELTAS_DDL = "isbn STRING, delta BIGINT"
+PROGRESS_ROWS_DDL = "uid BIGINT, version BIGINT, did BIGINT, achieved BIGINT"
+COMPLETION_ROWS_DDL = "did BIGINT, uid BIGINT, version BIGINT, achieved INT"
 
 
 def read_change_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,43 +60,97 @@ def read_change_stream(spark: SparkSession, root: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
+def _empty(spark: SparkSession, ddl: str) -> DataFrame:
+    return spark.createDataFrame([], ddl)
+
+
+def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    return df.join(keys, [df[c].eqNullSafe(keys[c]) for c in cols], "left_semi")
+
+
+class Batch:
+    """What one micro-batch sees: the tables, the stored marks, and the batch's own marks."""
+
+    def __init__(self, t: Tables, store: TableStore, rows: DataFrame, version: int):
+        self.t = t
+        self.store = store
+        self.rows = rows
+        self.version = version
+        self.marks = change_marks(rows)
+        self.stored_marks = store.read("shelf_marks", MARKS_DDL) or _empty(t.spark, MARKS_DDL)
+
+    def last_before(self, keys: DataFrame) -> DataFrame:
+        """Last change per key, before this batch, for the given (eid, isbn, shelf) keys."""
+        return last_changes(_null_safe_semi(self.stored_marks, keys, SHELF_KEY))
+
+    def last_after(self, keys: DataFrame) -> DataFrame:
+        """Last change per key, including this batch, for the given keys."""
+        return last_changes(_null_safe_semi(self.stored_marks.unionByName(self.marks), keys, SHELF_KEY))
+
+    def owner_reads(self, owners: DataFrame) -> DataFrame:
+        """Read-shelf entries (eid, isbn, added_on, uid) of the owners, including this batch."""
+        cases = self.t.bookcases.select("eid", "uid").join(owners, "uid", "left_semi")
+        marks = (self.stored_marks.unionByName(self.marks).filter(F.col("shelf") == F.lit(READ_SHELF))
+                 .join(cases.select("eid"), "eid", "left_semi"))
+        return entries_of(last_changes(marks)).join(cases, "eid")
+
+
 class ShelfChangeJob:
-    """One streaming job: the stored last changes plus a derived table maintained per batch.
+    """A streaming job: shelf marks plus one derived table, both grown by runs.
 
-    ``update(t, prev_last, new_last, batch, prev_derived)`` returns the new derived table;
-    ``initial(t)`` gives the derived table before the first batch (None for empty).
+    ``delta(batch)`` returns the derived run for a batch; ``view(store_table)`` turns all runs
+    of the derived table into the job's result; ``initial(t)`` is the derived base before the
+    first batch.
     """
 
-    def __init__(self, name: str, derived_ddl: str,
-                 update: Callable[[Tables, DataFrame, DataFrame, DataFrame, DataFrame], DataFrame],
-                 initial: Callable[[Tables], DataFrame] | None = None):
+    def __init__(self, name: str, table: str | None, ddl: str | None,
+                 delta: Callable[[Batch], DataFrame] | None, view: Callable[[DataFrame], DataFrame],
+                 initial: Callable[[Tables], DataFrame] | None = None, compact_every: int = 20):
         self.name = name
-        self.derived_ddl = derived_ddl
-        self.update = update
+        self.table = table
+        self.ddl = ddl
+        self.delta = delta
+        self.view = view
         self.initial = initial
+        self.compact_every = compact_every
 
-    def handler(self, t: Tables, store: TableStore):
-        spark = t.spark
+    def _start(self, t: Tables, store: TableStore) -> None:
+        frames = {"shelf_marks": _empty(t.spark, MARKS_DDL)}
+        if self.table:
+            frames[self.table] = self.initial(t) if self.initial else _empty(t.spark, self.ddl)
+        store.publish(frames, version=-1)
 
+    def handler(self, t: Tables, store: TableStore):
         def apply(batch: DataFrame, batch_id: int) -> None:
+            if store.latest() is None:
+                self._start(t, store)
             if store.has_version(batch_id):
                 return
-            prev_last = store.read("shelf_last", LAST_DDL)
-            prev_derived = store.read(self.name, self.derived_ddl)
-            if prev_last is None:
-                prev_last = spark.createDataFrame([], LAST_DDL)
-                prev_derived = (self.initial(t) if self.initial is not None
-                                else spark.createDataFrame([], self.derived_ddl))
             rows = batch.distinct().persist()
             try:
-                new_last = last_changes(prev_last.unionByName(change_marks(rows)))
-                derived = self.update(t, prev_last, new_last, rows, prev_derived)
-                store.publish({"shelf_last": new_last, self.name: derived}, version=batch_id)
+                b = Batch(t, store, rows, batch_id)
+                frames = {"shelf_marks": b.marks}
+                if self.table:
+                    frames[self.table] = self.delta(b)
+                store.publish(frames, version=batch_id, appended=set(frames))
             finally:
                 rows.unpersist()
+            if (batch_id + 1) % self.compact_every == 0:
+                self.compact(store)
 
         return apply
 
+    def compact(self, store: TableStore) -> None:
+        """Fold all runs into a new base: the last mark per key, and the derived result."""
+        frames = {"shelf_marks": last_changes(store.read("shelf_marks", MARKS_DDL))}
+        if self.table:
+            frames[self.table] = self.compacted(store.read(self.table, self.ddl))
+        latest = store.latest()
+        store.publish(frames, version=latest[0] if latest else 0)
+
+    def compacted(self, runs: DataFrame) -> DataFrame:
+        return COMPACTIONS[self.table](runs)
+
     def run(self, spark: SparkSession, source: "str | Tables", store: "TableStore | str | None" = None,
             checkpoint: str | None = None, changes: DataFrame | None = None,
             max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -121,68 +179,110 @@ class ShelfChangeJob:
         return st, writer.start()
 
     def result(self, store: TableStore) -> DataFrame | None:
-        return store.read(self.name, self.derived_ddl)
+        """The job's output over everything committed so far (None before the first batch)."""
+        if store.latest() is None:
+            return None
+        if self.table is None:
+            return self.view(store.read("shelf_marks", MARKS_DDL))
+        return self.view(store.read(self.table, self.ddl))
+
+
+# ---------------------------------------------------------------------------------------------
+# Read counts: additive deltas per book.
+
+
+def _read_deltas(b: Batch) -> DataFrame:
+    """Per isbn, read-shelf entries present after the batch minus those present before it."""
+    keys = b.marks.filter(F.col("shelf") == F.lit(READ_SHELF)).select(*SHELF_KEY).distinct()
+
+    def present(last: DataFrame, sign: int) -> DataFrame:
+        return last.filter(~F.col("deleted")).select("isbn", F.lit(sign).cast("bigint").alias("delta"))
+
+    both = present(b.last_after(keys), 1).unionByName(present(b.last_before(keys), -1))
+    return both.groupBy("isbn").agg(F.sum("delta").alias("delta")).filter(F.col("delta") != 0)
+
+
+def _read_counts_view(deltas: DataFrame) -> DataFrame:
+    return (deltas.groupBy("isbn").agg(F.sum("delta").cast("bigint").alias("readers"))
+            .filter(F.col("readers") > 0))
+
+
+def _compact_read_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("isbn").agg(F.sum("delta").alias("delta")).filter(F.col("delta") != 0)
 
 
 # ---------------------------------------------------------------------------------------------
-# Derived tables
+# Progress: all rows of a touched owner are replaced by the batch's version.
 
 
-def _same_state(t: Tables, prev_last, new_last, batch, prev_derived):
-    return entries_of(new_last)
+def _touched_owners(b: Batch) -> DataFrame:
+    return (b.marks.filter(F.col("shelf") == F.lit(READ_SHELF)).select("eid").distinct()
+            .join(b.t.bookcases.select("eid", "uid"), "eid").select("uid").distinct())
 
 
-def _read_counts(t: Tables, prev_last, new_last, batch, prev_derived):
-    """Readers per isbn changed by the batch's read-shelf keys: new presence minus old."""
-    keys = batch.filter(F.col("shelf") == F.lit(READ_SHELF)).select("eid", "isbn", "shelf").distinct()
-    k = ["eid", "isbn", "shelf"]
+def _progress_delta(b: Batch) -> DataFrame:
+    """Fresh progress of the touched owners, plus one marker row per owner (did null)."""
+    owners = _touched_owners(b)
+    fresh = progress_from(enrolment_windows(b.t).join(owners, "uid", "left_semi"), b.owner_reads(owners))
+    version = F.lit(b.version).cast("bigint")
+    markers = owners.select("uid", version.alias("version"), F.lit(None).cast("bigint").alias("did"),
+                            F.lit(None).cast("bigint").alias("achieved"))
+    rows = fresh.select("uid", version.alias("version"), "did", F.col("achieved").cast("bigint"))
+    return markers.unionByName(rows)
 
-    def present(last: DataFrame) -> DataFrame:
-        # Null isbn is a key value here, so keys are matched null-safely.
-        cond = [last[c].eqNullSafe(keys[c]) for c in k]
-        return (last.join(keys, cond, "left_semi").filter(~F.col("deleted"))
-                .select("isbn", F.lit(1).alias("n")))
 
-    delta = (present(new_last).unionByName(present(prev_last).withColumn("n", F.lit(-1)))
-             .groupBy("isbn").agg(F.sum("n").alias("delta")))
-    merged = (prev_derived.alias("o")
-              .join(delta.alias("d"), F.col("o.isbn").eqNullSafe(F.col("d.isbn")), "full")
-              .select(F.coalesce(F.col("o.isbn"), F.col("d.isbn")).alias("isbn"),
-                      (F.coalesce(F.col("o.readers"), F.lit(0)) + F.coalesce(F.col("d.delta"), F.lit(0)))
-                      .cast("bigint").alias("readers")))
-    return merged.filter(F.col("readers") > 0)
+def _latest_per_owner(rows: DataFrame) -> DataFrame:
+    newest = Window.partitionBy("uid")
+    return (rows.withColumn("_newest", F.max("version").over(newest))
+            .filter(F.col("version") == F.col("_newest")).drop("_newest"))
 
 
-def _touched_owners(t: Tables, batch: DataFrame) -> DataFrame:
-    return (batch.filter(F.col("shelf") == F.lit(READ_SHELF)).select("eid").distinct()
-            .join(t.bookcases.select("eid", "uid"), "eid").select("uid").distinct())
+def _progress_view(rows: DataFrame) -> DataFrame:
+    return (_latest_per_owner(rows).filter(F.col("did").isNotNull())
+            .select("did", "uid", "achieved"))
 
 
-def _progress(t: Tables, prev_last, new_last, batch, prev_derived):
-    """Progress of the owners whose read shelf the batch touched, recomputed over the new state."""
-    owners = _touched_owners(t, batch)
-    reads = (entries_of(new_last).filter(F.col("shelf") == F.lit(READ_SHELF))
-             .join(t.bookcases.select("eid", "uid"), "eid").join(owners, "uid", "left_semi"))
-    fresh = progress_from(enrolment_windows(t).join(owners, "uid", "left_semi"), reads)
-    return (prev_derived.join(owners, "uid", "left_anti")
-            .unionByName(fresh.select("did", "uid", F.col("achieved").cast("bigint"))))
+def _compact_progress(rows: DataFrame) -> DataFrame:
+    return _latest_per_owner(rows).filter(F.col("did").isNotNull())
 
 
-def _completions(t: Tables, prev_last, new_last, batch, prev_derived):
-    """The completion rule for one statement: owners of firing rows recomputed and upserted."""
-    owners = firings(batch, t.bookcases).select("uid").distinct()
-    reads = (entries_of(new_last).filter(F.col("shelf") == F.lit(READ_SHELF))
-             .join(t.bookcases.select("eid", "uid"), "eid").join(owners, "uid", "left_semi"))
+# ---------------------------------------------------------------------------------------------
+# Completions: the completion rule once per batch, upserted per (did, uid).
+
+
+def _initial_completions(t: Tables) -> DataFrame:
+    return stored_completions(t).select("did", "uid", F.lit(-1).cast("bigint").alias("version"), "achieved")
+
+
+def _completion_delta(b: Batch) -> DataFrame:
+    owners = firings(b.rows, b.t.bookcases).select("uid").distinct()
     fresh = completions_from(
-        progress_from(enrolment_windows(t).join(owners, "uid", "left_semi"), reads), t.challenges)
-    return merge_completions(prev_derived, fresh)
+        progress_from(enrolment_windows(b.t).join(owners, "uid", "left_semi"), b.owner_reads(owners)),
+        b.t.challenges)
+    return fresh.select("did", "uid", F.lit(b.version).cast("bigint").alias("version"), "achieved")
+
+
+def _latest_completion(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("did", "uid").agg(F.max("version").alias("version"),
+                                         F.max_by("achieved", "version").alias("achieved"))
 
 
-SHELF_STATE_JOB = ShelfChangeJob("shelf_state", "eid BIGINT, isbn STRING, shelf STRING, added_on DATE",
-                                 _same_state)
-READ_COUNTS_JOB = ShelfChangeJob("read_counts", READ_COUNTS_DDL, _read_counts)
-PROGRESS_JOB = ShelfChangeJob("challenge_progress", PROGRESS_DDL, _progress)
-COMPLETIONS_JOB = ShelfChangeJob("completions", COMPLETIONS_DDL, _completions, initial=stored_completions)
+def _completions_view(rows: DataFrame) -> DataFrame:
+    return _latest_completion(rows).select("did", "uid", F.col("achieved").cast("int"))
+
+
+COMPACTIONS = {
+    "read_deltas": _compact_read_deltas,
+    "progress_rows": _compact_progress,
+    "completion_rows": lambda rows: _latest_completion(rows).select("did", "uid", "version", "achieved"),
+}
+
+SHELF_STATE_JOB = ShelfChangeJob("shelf_state", None, None, None, lambda marks: entries_of(last_changes(marks)))
+READ_COUNTS_JOB = ShelfChangeJob("read_counts", "read_deltas", READ_DELTAS_DDL, _read_deltas, _read_counts_view)
+PROGRESS_JOB = ShelfChangeJob("challenge_progress", "progress_rows", PROGRESS_ROWS_DDL, _progress_delta,
+                              _progress_view)
+COMPLETIONS_JOB = ShelfChangeJob("completions", "completion_rows", COMPLETION_ROWS_DDL, _completion_delta,
+                                 _completions_view, initial=_initial_completions)
 
 
 def _run_to_end(job: ShelfChangeJob, spark: SparkSession, source, store, checkpoint,
@@ -191,8 +291,9 @@ def _run_to_end(job: ShelfChangeJob, spark: SparkSession, source, store, checkpo
     query.awaitTermination()
     out = job.result(st)
     if out is None:
-        initial = job.initial(tables(spark, source)) if job.initial else None
-        return initial if initial is not None else spark.createDataFrame([], job.derived_ddl)
+        t = tables(spark, source)
+        base = job.initial(t) if job.initial else _empty(spark, job.ddl or MARKS_DDL)
+        return job.view(base)
     return out
 
 
