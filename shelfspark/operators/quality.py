@@ -174,15 +174,16 @@ def _values(t: Tables, table: str, column: str) -> DataFrame:
 
 
 def dangling_references(t: Tables) -> DataFrame:
-    """(table, column, value) of every stored value that points at nothing (repeats kept).
+    """(table, column, value, occurrences) of every stored value that points at nothing.
 
-    References sharing a target are checked together: their values are tagged and unioned,
-    then anti-joined once with the target's distinct keys.
+    Each referencing column is first counted per value, with map-side partial aggregation, so a
+    value repeated across a third of a table travels as one row. References sharing a target
+    are then unioned and anti-joined once with the target's distinct keys.
     """
     by_target: dict[tuple[str, str], list[DataFrame]] = {}
     for table, column, target, tcol in REFERENCES:
-        vals = _values(t, table, column).select(F.lit(table).alias("table"), F.lit(column).alias("column"),
-                                                "value")
+        vals = (_values(t, table, column).groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
+                .select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value", "occurrences"))
         by_target.setdefault((target, tcol), []).append(vals)
     parts = []
     for (target, tcol), vals in by_target.items():
@@ -199,7 +200,7 @@ def validate_references(spark: SparkSession, source: "str | Tables") -> DataFram
 
 def reference_counts(spark: SparkSession, dangling: DataFrame) -> DataFrame:
     """One row per declared reference with its count of dangling values."""
-    counts = dangling.groupBy("table", "column").agg(F.count(F.lit(1)).alias("missing"))
+    counts = dangling.groupBy("table", "column").agg(F.sum("occurrences").alias("missing"))
     refs = spark.createDataFrame([(a, b) for a, b, _, _ in REFERENCES], "table STRING, column STRING")
     return (refs.join(counts, ["table", "column"], "left")
             .select("table", "column", F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing")))

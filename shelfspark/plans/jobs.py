@@ -109,7 +109,7 @@ def quarantine_votes(spark: SparkSession, source: "str | Tables",
 
 def publish_reference_report(spark: SparkSession, source: "str | Tables",
                              store: "TableStore | str | None" = None) -> DataFrame:
-    """Write the per-reference violation counts and, partitioned by reference, the offending values."""
+    """Write the per-reference violation counts and the offending values with their occurrences."""
     t = tables(spark, source)
     st = open_store(spark, store, "validate_references")
     dangling = quality.dangling_references(t).persist()
