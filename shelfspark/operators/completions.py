@@ -9,7 +9,7 @@ Replaying row by row is inherently sequential. Instead, the replay is expressed
 operations over the whole log:
 
 1. Each read-shelf key (eid, isbn) of a known bookcase is present from each non-delete change
-   until the key's next change (``lead`` over the key's changes).
+   until the key's next change (the next seq of the key, found per seq bucket).
 2. Joined to the owner's enrolment windows, the presence intervals whose added_on lies in the
    window become +1/-1 events per (did, uid, isbn); a running count per book turns them into
    the moments a distinct book starts or stops counting.
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.prefix import running_sum
+from shelfspark.functions.prefix import neighbour_value, running_sum
 from shelfspark.operators.challenges import (
     completions_from,
     enrolment_windows,
@@ -36,8 +36,8 @@ from shelfspark.operators.challenges import (
 from shelfspark.operators.shelves import READ_SHELF, change_marks, entries_of, last_changes
 from shelfspark.sources.tables import Tables, tables
 
-# Width of the seq ranges the per-enrolment running sum is split into.
-SEQ_BUCKET_WIDTH = 1 << 16
+# Seq ranges of 2**16 changes: the unit in which per-key and per-enrolment windows are split.
+SEQ_BUCKET_BITS = 16
 
 
 def firings(changes: DataFrame, bookcases: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def firings(changes: DataFrame, bookcases: DataFrame) -> DataFrame:
 
 
 def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFrame,
-                       start: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                       start: DataFrame, bucket_bits: int = SEQ_BUCKET_BITS) -> DataFrame:
     """Completions left behind by applying ``changes`` row by row in seq order onto ``start``.
 
     ``changes`` are distinct change rows, ``windows`` the (did, uid, start_date, end_date, goal)
@@ -55,8 +55,8 @@ def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFr
     """
     reads = (changes.filter(F.col("shelf") == F.lit(READ_SHELF))
              .join(bookcases.select("eid", "uid"), "eid"))
-    key = Window.partitionBy("eid", "isbn").orderBy("seq")
-    intervals = (reads.withColumn("until", F.lead("seq").over(key))
+    bucket = F.shiftright("seq", bucket_bits)
+    intervals = (neighbour_value(reads, ["eid", "isbn"], "seq", "seq", bucket, "until", "next")
                  .filter(~F.col("op").eqNullSafe("delete") & F.col("isbn").isNotNull()
                          & F.col("added_on").isNotNull())
                  .select("uid", "isbn", "added_on", F.col("seq").alias("since"), "until"))
@@ -81,8 +81,7 @@ def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFr
     fire = (firings(changes, bookcases).join(windows.select("did", "uid"), "uid")
             .select("did", "uid", "seq", F.lit(0).alias("delta"), F.lit(1).alias("is_firing")))
     stream = book_events.unionByName(fire)
-    summed = running_sum(stream, ["did", "uid"], ["seq", "is_firing"], "delta",
-                         F.floor(F.col("seq") / F.lit(bucket_width)), "progress")
+    summed = running_sum(stream, ["did", "uid"], ["seq", "is_firing"], "delta", bucket, "progress")
     met = (summed.filter(F.col("is_firing") == 1)
            .join(windows.select("did", "uid", "goal"), ["did", "uid"])
            .filter((F.col("progress") >= F.col("goal")) & (F.col("progress") >= 1)))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfspark.functions import is_blank
+from shelfspark.functions.prefix import neighbour_value
+from shelfspark.operators.completions import SEQ_BUCKET_BITS
 from shelfspark.sources.tables import Tables, tables
 
 
@@ -36,11 +38,12 @@ def shelf_row_checks(t: Tables) -> DataFrame:
     """Distinct insert/update shelf changes with ``reason`` (null when accepted).
 
     A duplicate insert is an insert whose key's previous change (by seq, among all distinct
-    changes) is an insert or update, i.e. no delete came in between.
+    changes) is an insert or update, i.e. no delete came in between. The previous change is
+    found per seq bucket, so one key with a very long history is not a single window task.
     """
-    changes = t.shelf_changes.distinct()
-    by_key = Window.partitionBy("eid", "isbn", "shelf").orderBy("seq")
-    prev = changes.withColumn("prev_op", F.lag("op").over(by_key))
+    changes = t.shelf_changes.distinct().withColumn("_writes", F.col("op").isin("insert", "update"))
+    prev = neighbour_value(changes, ["eid", "isbn", "shelf"], "seq", "_writes",
+                           F.shiftright("seq", SEQ_BUCKET_BITS), "_prev_writes", "previous")
     rows = prev.filter(F.col("op").isin("insert", "update"))
     rows = _flag_known(rows, t.bookcases, "eid", "eid", "known_case")
     rows = _flag_known(rows, t.books, "isbn", "isbn", "known_book")
@@ -48,9 +51,9 @@ def shelf_row_checks(t: Tables) -> DataFrame:
         ("empty_isbn", is_blank("isbn")),
         ("unknown_bookcase", ~F.col("known_case")),
         ("unknown_book", ~F.col("known_book")),
-        ("duplicate_key", (F.col("op") == F.lit("insert")) & F.col("prev_op").isin("insert", "update")),
+        ("duplicate_key", (F.col("op") == F.lit("insert")) & F.coalesce(F.col("_prev_writes"), F.lit(False))),
     ])
-    return rows.withColumn("reason", reason)
+    return rows.withColumn("reason", reason).drop("_writes", "_prev_writes")
 
 
 def reject_shelf_rows(spark: SparkSession, source: "str | Tables") -> DataFrame:

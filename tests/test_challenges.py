@@ -128,10 +128,10 @@ def test_replay_equals_row_by_row_rule(spark, seed):
         windows[key] = (min(starts) if starts else None, *ends[e["did"]])
     start = {(e["did"], e["uid"]): e["achieved"] for e in enr if e["achieved"] is not None}
     want = simulate(log, cases, windows, start)
-    for width in (1 << 2, 1 << 16):
+    for bits in (2, 16):
         got = {(r.did, r.uid): r.achieved for r in replay_completions(
-            t.shelf_changes.dropDuplicates(["seq"]), t.bookcases, enrolment_windows(t), stored_completions(t),
-            bucket_width=width).collect()}
+            t.shelf_changes.distinct(), t.bookcases, enrolment_windows(t), stored_completions(t),
+            bucket_bits=bits).collect()}
         assert got == want
 
 
