@@ -22,7 +22,7 @@ operations over the whole log:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.prefix import neighbour_value, running_sum
@@ -69,9 +69,7 @@ def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFr
             F.struct(F.col("until").alias("seq"), F.lit(-1).alias("delta")),
         )).alias("e")).select("did", "uid", "isbn", "e.seq", "e.delta").filter(F.col("seq").isNotNull())
     per_seq = edges.groupBy("did", "uid", "isbn", "seq").agg(F.sum("delta").alias("delta"))
-    book = Window.partitionBy("did", "uid", "isbn").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    with_count = per_seq.withColumn("covering", F.sum("delta").over(book))
+    with_count = running_sum(per_seq, ["did", "uid", "isbn"], ["seq"], "delta", bucket, "covering")
     book_events = with_count.select(
         "did", "uid", "seq",
         ((F.col("covering") > 0).cast("int") - ((F.col("covering") - F.col("delta")) > 0).cast("int"))

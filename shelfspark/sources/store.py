@@ -98,14 +98,20 @@ class TableStore:
         return version
 
     def paths(self, name: str) -> list[str]:
-        """Folders holding ``name``: its last full write and the runs committed after it."""
+        """Folders holding ``name``: its last full write and the runs committed after it.
+
+        The last full write is found by an aggregate over the commit log, so only that commit
+        and the runs after it (bounded by the writer's compaction interval) reach the driver.
+        """
         commits = self._commits()
         if commits is None:
             return []
-        rows = (commits.filter(F.array_contains("tables", name))
-                .select("attempt", F.coalesce(F.array_contains("appended", name), F.lit(False)).alias("run"),
-                        "version", "committed_at")
-                .orderBy("version", "committed_at").collect())
+        mine = (commits.filter(F.array_contains("tables", name))
+                .withColumn("run", F.coalesce(F.array_contains("appended", name), F.lit(False)))
+                .withColumn("at", F.struct("version", "committed_at")))
+        base = mine.filter(~F.col("run")).agg(F.max("at").alias("at")).scalar()
+        rows = (mine.filter(F.coalesce(F.col("at") >= base, F.lit(True))).orderBy("version", "committed_at")
+                .select("attempt", "run").collect())
         picked: list[str] = []
         for row in rows:
             if row.run:
