@@ -46,12 +46,11 @@ def firings(changes: DataFrame, bookcases: DataFrame) -> DataFrame:
     return fired.join(bookcases.select("eid", "uid"), "eid").select("seq", "uid").distinct()
 
 
-def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFrame,
-                       start: DataFrame, bucket_bits: int = SEQ_BUCKET_BITS) -> DataFrame:
-    """Completions left behind by applying ``changes`` row by row in seq order onto ``start``.
+def goal_firings(changes: DataFrame, bookcases: DataFrame, windows: DataFrame,
+                 bucket_bits: int = SEQ_BUCKET_BITS) -> DataFrame:
+    """(did, uid, seq, progress) of every firing at which an enrolment met its goal.
 
-    ``changes`` are distinct change rows, ``windows`` the (did, uid, start_date, end_date, goal)
-    enrolment windows and ``start`` the stored (did, uid, achieved) rows.
+    ``progress`` is the number of distinct books the rule counted at that firing.
     """
     reads = (changes.filter(F.col("shelf") == F.lit(READ_SHELF))
              .join(bookcases.select("eid", "uid"), "eid"))
@@ -80,9 +79,20 @@ def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFr
             .select("did", "uid", "seq", F.lit(0).alias("delta"), F.lit(1).alias("is_firing")))
     stream = book_events.unionByName(fire)
     summed = running_sum(stream, ["did", "uid"], ["seq", "is_firing"], "delta", bucket, "progress")
-    met = (summed.filter(F.col("is_firing") == 1)
-           .join(windows.select("did", "uid", "goal"), ["did", "uid"])
-           .filter((F.col("progress") >= F.col("goal")) & (F.col("progress") >= 1)))
+    return (summed.filter(F.col("is_firing") == 1)
+            .join(windows.select("did", "uid", "goal"), ["did", "uid"])
+            .filter((F.col("progress") >= F.col("goal")) & (F.col("progress") >= 1))
+            .select("did", "uid", "seq", "progress"))
+
+
+def replay_completions(changes: DataFrame, bookcases: DataFrame, windows: DataFrame,
+                       start: DataFrame, bucket_bits: int = SEQ_BUCKET_BITS) -> DataFrame:
+    """Completions left behind by applying ``changes`` row by row in seq order onto ``start``.
+
+    ``changes`` are distinct change rows, ``windows`` the (did, uid, start_date, end_date, goal)
+    enrolment windows and ``start`` the stored (did, uid, achieved) rows.
+    """
+    met = goal_firings(changes, bookcases, windows, bucket_bits)
     latest = met.groupBy("did", "uid").agg(
         F.max_by("progress", "seq").cast("int").alias("achieved"))
     return merge_completions(start, latest)
@@ -95,6 +105,24 @@ def refresh_completions(spark: SparkSession, source: "str | Tables") -> DataFram
     return replay_completions(changes, t.bookcases, enrolment_windows(t), stored_completions(t))
 
 
+def challenge_completion_times(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """When each enrolment first met its goal under the per-row rule.
+
+    One row per (did, uid) with at least one firing meeting the goal: the seq and changed_at of
+    that first firing and the books counted then. Enrolments that never met their goal in the
+    log are absent, whatever their stored value.
+    """
+    t = tables(spark, source)
+    changes = t.shelf_changes.distinct()
+    met = goal_firings(changes, t.bookcases, enrolment_windows(t))
+    first = met.groupBy("did", "uid").agg(F.min("seq").alias("seq"),
+                                          F.min_by("progress", "seq").alias("achieved"))
+    when = changes.select("seq", "changed_at").distinct()
+    return (first.join(when, "seq")
+            .select("did", "uid", F.col("seq").alias("first_seq"),
+                    F.col("changed_at").alias("first_changed_at"), F.col("achieved").cast("int")))
+
+
 def apply_change_batch(t: Tables, last: DataFrame, completions: DataFrame,
                        batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply one batch of changes as one statement; return (new last changes, new completions).
@@ -140,3 +168,12 @@ SELECT * FROM n
 UNION ALL
 SELECT o.* FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.did = o.did AND n.uid = o.uid)
 """
+
+
+# Brute force in DuckDB, as for the completions: the first firing meeting the goal.
+CHALLENGE_COMPLETION_TIMES_SQL = REFRESH_COMPLETIONS_SQL.split("n AS (")[0] + """
+f1 AS (SELECT did, uid, min(fseq) AS first_seq, CAST(arg_min(achieved, fseq) AS INTEGER) AS achieved
+       FROM p WHERE achieved >= goal AND achieved >= 1 GROUP BY did, uid)
+SELECT f1.did, f1.uid, f1.first_seq, ch.changed_at AS first_changed_at, f1.achieved
+FROM f1 JOIN (SELECT DISTINCT seq, changed_at FROM shelf_changes) ch ON ch.seq = f1.first_seq
+"""

@@ -9,7 +9,7 @@ values group together as Spark's GROUP BY treats nulls as equal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import month_start, non_empty
@@ -351,3 +351,46 @@ FROM ({SHELF_STATE_SQL}) s JOIN bookcases b ON s.eid = b.eid
 WHERE s.shelf = 'Lidos' AND s.isbn IS NOT NULL
 GROUP BY s.isbn
 """
+
+
+def reading_streaks(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per reader, the longest run of consecutive calendar months with a book put on the read shelf.
+
+    Months come from added_on of read-shelf entries in the reader's bookcases. Each reader's
+    distinct months are numbered in order; months of one unbroken run share the difference
+    between month index and rank (gaps and islands). The window runs over at most one row per
+    month per reader. One row per reader with a dated read entry: uid, active_months,
+    longest_streak, streak_start and streak_end (first days of the months; the earliest run wins
+    ties).
+    """
+    t = tables(spark, source)
+    months = (read_entries(t).filter(F.col("added_on").isNotNull())
+              .select("uid", month_start("added_on").alias("month")).distinct())
+    index = F.year("month") * 12 + F.month("month")
+    ranked = months.withColumn(
+        "island", index - F.row_number().over(Window.partitionBy("uid").orderBy("month")))
+    runs = ranked.groupBy("uid", "island").agg(
+        F.count(F.lit(1)).alias("length"), F.min("month").alias("start"), F.max("month").alias("end"))
+    reader = Window.partitionBy("uid")
+    best = (runs.withColumn("active_months", F.sum("length").over(reader))
+            .withColumn("rank", F.row_number().over(reader.orderBy(F.desc("length"), "start")))
+            .filter(F.col("rank") == 1))
+    return best.select("uid", F.col("active_months").cast("bigint"),
+                       F.col("length").cast("bigint").alias("longest_streak"),
+                       F.col("start").alias("streak_start"), F.col("end").alias("streak_end"))
+
+
+READING_STREAKS_SQL = f"""
+WITH m AS (SELECT DISTINCT b.uid, CAST(date_trunc('month', s.added_on) AS DATE) AS month
+           FROM ({SHELF_STATE_SQL}) s JOIN bookcases b ON s.eid = b.eid
+           WHERE s.shelf = 'Lidos' AND s.added_on IS NOT NULL),
+i AS (SELECT uid, month,
+             year(month) * 12 + month(month) - row_number() OVER (PARTITION BY uid ORDER BY month) AS island
+      FROM m),
+r AS (SELECT uid, island, count(*) AS length, min(month) AS start, max(month) AS "end" FROM i GROUP BY uid, island),
+k AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY length DESC, start) AS rk,
+             sum(length) OVER (PARTITION BY uid) AS active_months FROM r)
+SELECT uid, CAST(active_months AS BIGINT) AS active_months, length AS longest_streak,
+       start AS streak_start, "end" AS streak_end
+FROM k WHERE rk = 1
+"""

@@ -162,3 +162,15 @@ def test_posts_and_sales_months_are_utc(spark):
     t = make_tables(spark, posts=posts)
     got = sorted((r.month, r.posts) for r in community.posts_by_month(spark, t).collect())
     assert got == [(d("2024-01-01"), 1), (d("2024-02-01"), 1)]
+
+
+def test_reading_streaks_cross_years_and_keep_the_earliest_tie(spark):
+    cases = [dict(eid=10, uid=1, label="a", created_at=T0), dict(eid=11, uid=1, label="b", created_at=T0)]
+    log = [change(1, "insert", 10, "A", added_on="2023-11-05"), change(2, "insert", 11, "B", added_on="2023-12-31"),
+           change(3, "insert", 10, "C", added_on="2024-01-01"), change(4, "insert", 10, "D", added_on="2024-05-02"),
+           change(5, "insert", 10, "E", added_on="2024-06-09"), change(6, "insert", 10, "F", added_on="2024-07-01"),
+           change(7, "insert", 10, "G", added_on="2024-09-01", shelf="Favoritos"),
+           change(8, "delete", 10, "D", added_on="2024-05-02")]
+    t = make_tables(spark, bookcases=cases, shelf_changes=log)
+    out = [tuple(r) for r in shelves.reading_streaks(spark, t).collect()]
+    assert out == [(1, 5, 3, d("2023-11-01"), d("2024-01-01"))]

@@ -73,6 +73,8 @@ CASES = [
     (jobs.publish_refreshed_completions, completions.REFRESH_COMPLETIONS_SQL),
     (jobs.quarantine_shelf_rows, quality.REJECT_SHELF_ROWS_SQL),
     (jobs.publish_reference_report, quality.VALIDATE_REFERENCES_SQL),
+    (shelves.reading_streaks, shelves.READING_STREAKS_SQL),
+    (completions.challenge_completion_times, completions.CHALLENGE_COMPLETION_TIMES_SQL),
 ]
 
 
