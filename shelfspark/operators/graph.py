@@ -172,6 +172,22 @@ def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds
             .select("uid", F.col("label").alias("community"), F.col("size").cast("bigint")))
 
 
+# Reachability closure in DuckDB: every node reaches itself and its neighbours' reach.
+FOLLOWER_COMMUNITIES_SQL = """
+WITH RECURSIVE
+e AS (SELECT follower_uid AS a, followed_uid AS b FROM follows
+      WHERE follower_uid IS NOT NULL AND followed_uid IS NOT NULL AND follower_uid <> followed_uid
+      UNION
+      SELECT followed_uid, follower_uid FROM follows
+      WHERE follower_uid IS NOT NULL AND followed_uid IS NOT NULL AND follower_uid <> followed_uid),
+n AS (SELECT follower_uid AS uid FROM follows WHERE follower_uid IS NOT NULL
+      UNION SELECT followed_uid FROM follows WHERE followed_uid IS NOT NULL),
+r(uid, other) AS (SELECT uid, uid FROM n UNION SELECT r.uid, e.b FROM r JOIN e ON r.other = e.a),
+c AS (SELECT uid, min(other) AS community FROM r GROUP BY uid)
+SELECT uid, community, count(*) OVER (PARTITION BY community) AS size FROM c
+"""
+
+
 def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping: float = 0.85,
                           tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
     """PageRank over the follow graph with uniform teleport and dangling mass spread evenly.

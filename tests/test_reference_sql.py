@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same
 from shelfspark.operators import catalogue, challenges, community, completions, graph, polls, quality, sales, shelves
-from shelfspark.plans import incremental, jobs, sql
+from shelfspark.plans import incremental, jobs, nightly, sql
 from shelfspark.sources.tables import LOAD_TABLES_SQL, load_tables
 from shelfspark.streaming import shelf_stream
 
@@ -74,6 +74,8 @@ CASES = [
     (jobs.quarantine_shelf_rows, quality.REJECT_SHELF_ROWS_SQL),
     (jobs.publish_reference_report, quality.VALIDATE_REFERENCES_SQL),
     (shelves.reading_streaks, shelves.READING_STREAKS_SQL),
+    (nightly.nightly_reports, nightly.NIGHTLY_REPORTS_SQL),
+    (graph.follower_communities, graph.FOLLOWER_COMMUNITIES_SQL),
     (completions.challenge_completion_times, completions.CHALLENGE_COMPLETION_TIMES_SQL),
 ]
 
