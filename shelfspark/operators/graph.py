@@ -7,7 +7,7 @@ shared checkpoint folder, so plans stay short and a lost executor recomputes at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.session import ensure_checkpoint_dir
@@ -120,14 +120,19 @@ class _Iterate:
     An iteration reads the previous result more than once (for the new values and for the
     change test), so without cutting the lineage every step the logical plan would double per
     iteration. A checkpoint makes the next plan start from the stored files, and a lost
-    executor recomputes at most one iteration.
+    executor recomputes at most one iteration. The convergence figures are observed while the
+    checkpoint is written, at the top of its final stage (so retried tasks count once), which
+    makes every iteration a single Spark job.
     """
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+    def __init__(self):
+        self.step = 0
 
-    def materialised(self, kept: DataFrame) -> None:
-        """Nothing to release: checkpointed results are plain file scans."""
+    def keep(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+        self.step += 1
+        obs = Observation(f"iteration_{self.step}")
+        kept = df.observe(obs, *metrics).checkpoint(eager=True)
+        return kept, obs.get
 
 
 def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds: int = 200) -> DataFrame:
@@ -136,7 +141,7 @@ def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds
     Min-label propagation with pointer jumping: each round every node takes the smallest label
     among itself and its neighbours, then the label of its label. Jumping halves chains, so the
     rounds grow with the logarithm of the diameter on path-like components. Each round is one
-    job: the count of changed labels materialises the round's result.
+    job, which writes the round's checkpoint and counts the changed labels on the way.
     """
     t = tables(spark, source)
     ensure_checkpoint_dir(spark)
@@ -161,11 +166,9 @@ def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds
                   .join(stepped.select("uid", "label").alias("b"), F.col("a.label") == F.col("b.uid"), "left")
                   .select(F.col("a.uid"), F.col("a.old"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        kept = it.keep(jumped)
-        changed = kept.filter(F.col("label") != F.col("old")).count()
-        it.materialised(kept)
+        kept, seen_now = it.keep(jumped, F.sum((F.col("label") != F.col("old")).cast("long")).alias("changed"))
         labels = kept.select("uid", "label")
-        if changed == 0:
+        if not seen_now["changed"]:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
@@ -194,8 +197,8 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
 
     Each iteration is one job: the ranks are joined to the out-edges (stored partitioned by
     source), contributions are summed per target and the teleport and dangling terms added.
-    The aggregate that materialises the new ranks also returns the largest relative change and
-    the next dangling mass. Iterations stop when every score moved by less than ``tol``
+    Writing the iteration's checkpoint also observes the largest relative change and the next
+    dangling mass. Iterations stop when every score moved by less than ``tol``
     relative to itself.
     """
     t = tables(spark, source)
@@ -226,10 +229,8 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
                .join(contrib, "uid", "left")
                .select("uid", "dangling", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        kept = it.keep(new)
-        stats = kept.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("rel"),
-                         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d")).first()
-        it.materialised(kept)
+        kept, stats = it.keep(new, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("rel"),
+                              F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d"))
         ranks = kept.drop("old")
         dangling_mass = stats["d"] or 0.0
         if stats["rel"] is not None and stats["rel"] < tol:
