@@ -104,3 +104,18 @@ def test_stream_completions_keeps_stored_rows(spark, tiny):
     assert out.join(stored, ["did", "uid"], "left_anti").count() >= 0
     assert stored.join(out, ["did", "uid"], "left_anti").count() == 0
     assert out.groupBy("did", "uid").count().filter("count > 1").count() == 0
+
+
+def test_stream_completions_restart_equals_unbroken_run(spark, tiny):
+    dirs = _split_log(spark, tiny, 3)
+    whole = tempfile.mkdtemp(prefix="shelfspark-inbox-")
+    for src in dirs:
+        spark.read.parquet(src).write.mode("append").parquet(f"{whole}/shelf_changes.parquet")
+    run = tempfile.mkdtemp(prefix="shelfspark-run-")
+    st, q = COMPLETIONS_JOB.run(spark, Tables(spark, tiny), f"{run}/tables", f"{run}/ckpt",
+                                changes=read_change_stream(spark, whole, max_files_per_trigger=1))
+    q.awaitTermination()
+    unbroken = rows_of(COMPLETIONS_JOB.result(st))
+    run2 = tempfile.mkdtemp(prefix="shelfspark-run-")
+    restarted = _feed_and_run(spark, COMPLETIONS_JOB, tiny, dirs, f"{run2}/tables", f"{run2}/ckpt")[-1]
+    assert rows_of(restarted) == unbroken
