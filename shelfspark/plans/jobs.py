@@ -109,7 +109,8 @@ def quarantine_votes(spark: SparkSession, source: "str | Tables",
 
 def publish_reference_report(spark: SparkSession, source: "str | Tables",
                              store: "TableStore | str | None" = None) -> DataFrame:
-    """Write the per-reference violation counts and the offending values with their occurrences."""
+    """Write the per-reference violation counts, and the offending values with their occurrences
+    in a quarantine laid out as one folder per reference (table=.../column=...)."""
     t = tables(spark, source)
     st = open_store(spark, store, "validate_references")
     dangling = quality.dangling_references(t).persist()
@@ -117,7 +118,7 @@ def publish_reference_report(spark: SparkSession, source: "str | Tables",
         st.publish({
             "violations": quality.reference_counts(spark, dangling),
             "quarantine": dangling.repartition("table", "column"),
-        }, parallelism=2)
+        }, parallelism=2, partition_by={"quarantine": ["table", "column"]})
     finally:
         dangling.unpersist()
     return st.read("violations")

@@ -67,10 +67,12 @@ class TableStore:
         return 0 if latest is None else latest[0] + 1
 
     def publish(self, frames: dict[str, DataFrame], version: int | None = None,
-                parallelism: int = 1, appended: "set[str] | None" = None) -> int:
+                parallelism: int = 1, appended: "set[str] | None" = None,
+                partition_by: "dict[str, list[str]] | None" = None) -> int:
         """Write every frame under one new attempt, then commit them together.
 
         Frames named in ``appended`` are added to their table as runs; the others replace it.
+        ``partition_by`` names columns a table is laid out by, one folder per value.
         With ``parallelism`` > 1 the frames are written by concurrent Spark jobs. Any failed
         write raises before the commit, so nothing of the attempt becomes visible.
         """
@@ -78,9 +80,14 @@ class TableStore:
             version = self.next_version()
         attempt = f"{version:012d}-{uuid.uuid4().hex}"
 
+        layout = partition_by or {}
+
         def write(item: tuple[str, DataFrame]) -> None:
             name, df = item
-            df.write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}/{name}")
+            writer = df.write.mode("errorifexists")
+            if layout.get(name):
+                writer = writer.partitionBy(*layout[name])
+            writer.parquet(f"{self.root}/data/{attempt}/{name}")
 
         if parallelism > 1 and len(frames) > 1:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:

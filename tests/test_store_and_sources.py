@@ -36,3 +36,15 @@ def test_load_tables_fails_on_a_mismatched_file(spark, tiny):
     users.withColumn("uid", users.uid.cast("string")).write.parquet(f"{root}/users.parquet")
     with pytest.raises(SchemaMismatch):
         load_tables(spark, root)
+
+
+def test_reference_quarantine_has_a_folder_per_reference(spark, odd):
+    import os
+    from shelfspark.plans.jobs import publish_reference_report
+    root = tempfile.mkdtemp(prefix="shelfspark-refs-")
+    counts = {(r.table, r.column): r.missing for r in publish_reference_report(spark, odd, store=root).collect()}
+    quarantine = TableStore(spark, root).paths("quarantine")[0]
+    folders = {(a.split("=", 1)[1], b.split("=", 1)[1])
+               for a in os.listdir(quarantine) if a.startswith("table=")
+               for b in os.listdir(f"{quarantine}/{a}") if b.startswith("column=")}
+    assert folders == {k for k, v in counts.items() if v > 0}
