@@ -66,28 +66,26 @@ class TableStore:
         latest = self.latest()
         return 0 if latest is None else latest[0] + 1
 
+    def begin(self, version: int | None = None) -> "Attempt":
+        """Start writing a version; nothing is visible until :meth:`Attempt.commit`."""
+        return Attempt(self, self.next_version() if version is None else version)
+
     def publish(self, frames: dict[str, DataFrame], version: int | None = None,
                 parallelism: int = 1, appended: "set[str] | None" = None,
                 partition_by: "dict[str, list[str]] | None" = None) -> int:
         """Write every frame under one new attempt, then commit them together.
 
         Frames named in ``appended`` are added to their table as runs; the others replace it.
-        ``partition_by`` names columns a table is laid out by, one folder per value.
-        With ``parallelism`` > 1 the frames are written by concurrent Spark jobs. Any failed
-        write raises before the commit, so nothing of the attempt becomes visible.
+        ``partition_by`` names columns a table is laid out by, one folder per value. With
+        ``parallelism`` > 1 the frames are written by concurrent Spark jobs. Any failed write
+        raises before the commit, so nothing of the attempt becomes visible.
         """
-        if version is None:
-            version = self.next_version()
-        attempt = f"{version:012d}-{uuid.uuid4().hex}"
-
+        attempt = self.begin(version)
         layout = partition_by or {}
 
         def write(item: tuple[str, DataFrame]) -> None:
             name, df = item
-            writer = df.write.mode("errorifexists")
-            if layout.get(name):
-                writer = writer.partitionBy(*layout[name])
-            writer.parquet(f"{self.root}/data/{attempt}/{name}")
+            attempt.write(name, df, layout.get(name))
 
         if parallelism > 1 and len(frames) > 1:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -95,14 +93,7 @@ class TableStore:
         else:
             for item in frames.items():
                 write(item)
-        runs = sorted(appended or ())
-        commit = self.spark.createDataFrame(
-            [(version, attempt, sorted(frames), runs)],
-            "version BIGINT, attempt STRING, tables ARRAY<STRING>, appended ARRAY<STRING>",
-        ).withColumn("committed_at", F.current_timestamp())
-        commit.select(*[f.name for f in COMMIT_SCHEMA.fields]).coalesce(1).write.mode("append") \
-            .parquet(f"{self.root}/commits")
-        return version
+        return attempt.commit(appended)
 
     def paths(self, name: str) -> list[str]:
         """Folders holding ``name``: its last full write and the runs committed after it.
@@ -134,3 +125,39 @@ class TableStore:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
+
+
+class Attempt:
+    """One attempt at writing a version: tables written so far, committed together at the end."""
+
+    def __init__(self, store: TableStore, version: int):
+        self.store = store
+        self.version = version
+        self.name = f"{version:012d}-{uuid.uuid4().hex}"
+        self.written: list[str] = []
+
+    def path(self, table: str) -> str:
+        return f"{self.store.root}/data/{self.name}/{table}"
+
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(table))
+        self.written.append(table)
+
+    def read(self, table: str, schema: str | T.StructType | None = None) -> DataFrame:
+        """A table written in this attempt, read back as a plain batch DataFrame."""
+        reader = self.store.spark.read if schema is None else self.store.spark.read.schema(schema)
+        return reader.parquet(self.path(table))
+
+    def commit(self, appended: "set[str] | None" = None) -> int:
+        """Make every table written in this attempt visible at once."""
+        spark = self.store.spark
+        commit = spark.createDataFrame(
+            [(self.version, self.name, sorted(self.written), sorted(appended or ()))],
+            "version BIGINT, attempt STRING, tables ARRAY<STRING>, appended ARRAY<STRING>",
+        ).withColumn("committed_at", F.current_timestamp())
+        commit.select(*[f.name for f in COMMIT_SCHEMA.fields]).coalesce(1).write.mode("append") \
+            .parquet(f"{self.store.root}/commits")
+        return self.version

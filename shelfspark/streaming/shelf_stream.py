@@ -32,7 +32,6 @@ from shelfspark.operators.challenges import (
     progress_from,
     stored_completions,
 )
-from shelfspark.operators.completions import firings
 from shelfspark.operators.shelves import READ_SHELF, SHELF_KEY, change_marks, entries_of, last_changes
 from shelfspark.schemas import schema_of
 from shelfspark.session import new_run_dir
@@ -69,16 +68,25 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFram
 
 
 class Batch:
-    """What one micro-batch sees: the tables, the stored marks, and the batch's own marks."""
+    """What one micro-batch sees: the tables, the stored marks, and the batch's own marks.
 
-    def __init__(self, t: Tables, store: TableStore, rows: DataFrame, version: int):
+    ``marks`` are read back from the batch's own run, already written, so everything computed
+    from them is an ordinary batch query: adaptive execution applies, and the streaming source
+    is never read twice.
+    """
+
+    def __init__(self, t: Tables, store: TableStore, marks: DataFrame, version: int):
         self.t = t
         self.store = store
-        self.rows = rows
         self.version = version
-        self.marks = change_marks(rows)
+        self.marks = marks
         self.stored_marks = store.read("shelf_marks", MARKS_DDL) or _empty(t.spark, MARKS_DDL)
 
+    def firing_owners(self) -> DataFrame:
+        """Owners of the batch's inserts and updates onto the read shelf of known bookcases."""
+        fired = self.marks.filter((F.col("shelf") == F.lit(READ_SHELF)) & ~F.col("deleted"))
+        return fired.join(self.t.bookcases.select("eid", "uid"), "eid").select("uid").distinct()
+
     def last_before(self, keys: DataFrame) -> DataFrame:
         """Last change per key, before this batch, for the given (eid, isbn, shelf) keys."""
         return last_changes(_null_safe_semi(self.stored_marks, keys, SHELF_KEY))
@@ -126,15 +134,12 @@ class ShelfChangeJob:
                 self._start(t, store)
             if store.has_version(batch_id):
                 return
-            rows = batch.distinct().persist()
-            try:
-                b = Batch(t, store, rows, batch_id)
-                frames = {"shelf_marks": b.marks}
-                if self.table:
-                    frames[self.table] = self.delta(b)
-                store.publish(frames, version=batch_id, appended=set(frames))
-            finally:
-                rows.unpersist()
+            attempt = store.begin(batch_id)
+            attempt.write("shelf_marks", change_marks(batch.distinct()))
+            b = Batch(t, store, attempt.read("shelf_marks", MARKS_DDL), batch_id)
+            if self.table:
+                attempt.write(self.table, self.delta(b))
+            attempt.commit(appended=set(attempt.written))
             if (batch_id + 1) % self.compact_every == 0:
                 self.compact(store)
 
@@ -255,7 +260,7 @@ def _initial_completions(t: Tables) -> DataFrame:
 
 
 def _completion_delta(b: Batch) -> DataFrame:
-    owners = firings(b.rows, b.t.bookcases).select("uid").distinct()
+    owners = b.firing_owners()
     fresh = completions_from(
         progress_from(enrolment_windows(b.t).join(owners, "uid", "left_semi"), b.owner_reads(owners)),
         b.t.challenges)
