@@ -95,6 +95,16 @@ class Tables:
             self._derived[key] = build(self)
         return self._derived[key]
 
+    def preset(self, **derived: DataFrame) -> "Tables":
+        """Supply derived tables instead of building them, e.g. ``shelf_state=`` a maintained one.
+
+        Lookups and reports on a preset shelf state read that table instead of aggregating the
+        whole change log. Known keys: ``shelf_state`` (eid, isbn, shelf, added_on),
+        ``user_stats`` and ``challenge_progress`` (did, uid, achieved).
+        """
+        self._derived.update(derived)
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
             return self.table(name)

@@ -48,3 +48,26 @@ def test_reference_quarantine_has_a_folder_per_reference(spark, odd):
                for a in os.listdir(quarantine) if a.startswith("table=")
                for b in os.listdir(f"{quarantine}/{a}") if b.startswith("column=")}
     assert folders == {k for k, v in counts.items() if v > 0}
+
+
+def test_jdbc_columns_are_aligned_and_widened(spark):
+    from shelfspark.sources.jdbc import align
+    # Column names and types as a database driver might report them.
+    from decimal import Decimal
+    raw = spark.createDataFrame([(1, Decimal(2), "2024-01-01")], "GID INT, UID DECIMAL(18,0), JOINED_AT STRING")
+    with pytest.raises(SchemaMismatch):
+        align(raw, "memberships")
+    ok = spark.createDataFrame([(1, Decimal(2), None)], "GID INT, UID DECIMAL(18,0), JOINED_AT TIMESTAMP")
+    out = align(ok, "memberships")
+    assert out.schema.simpleString() == "struct<uid:bigint,gid:bigint,joined_at:timestamp>"
+    assert out.first() == (2, 1, None)
+    with pytest.raises(SchemaMismatch):
+        align(ok.drop("GID"), "memberships")
+
+
+def test_preset_shelf_state_is_used_by_lookups(spark, tiny):
+    from shelfspark.operators import shelves
+    t = Tables(spark, tiny)
+    maintained = shelves.shelf_state(spark, Tables(spark, tiny)).filter("eid IS NULL")
+    t.preset(shelf_state=maintained)
+    assert shelves.books_read(spark, t).count() == 0
