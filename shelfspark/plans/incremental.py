@@ -27,6 +27,7 @@ from shelfspark.operators.shelves import (
     entries_of,
     last_changes,
     midpoint_literal,
+    state,
 )
 from shelfspark.plans.jobs import open_store
 from shelfspark.schemas import SHELF_STATE_DDL, USER_STATS_DDL
@@ -77,44 +78,47 @@ def refresh_user_stats(spark: SparkSession, source: "str | Tables", cutoff=None,
     return st.read("user_stats", USER_STATS_DDL)
 
 
-def read_book_requests(t: Tables, cutoff) -> tuple[DataFrame, DataFrame, "F.Column"]:
-    """(base shelf state before the cutoff, requested read books checked with a reason, cutoff)."""
-    changes = t.shelf_changes
-    T = _cutoff(changes, "changed_at", cutoff)
-    base = entries_of(last_changes(change_marks(changes.filter(F.col("changed_at") < T))))
-    requests = (changes.filter((F.col("changed_at") >= T) & (F.col("op") == F.lit("insert"))
-                               & (F.col("shelf") == F.lit(READ_SHELF)))
-                .select("eid", "isbn").distinct())
+def check_read_requests(t: Tables, base: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct (eid, isbn) read-book requests with the first failing ``reason`` (null if accepted).
+
+    Reasons, in order: 'empty_isbn' (null or ''), 'unknown_bookcase', 'unknown_book' (exact
+    isbn), 'already_read' (the entry is already on the read shelf of ``base``).
+    """
     known_case = t.bookcases.select("eid").distinct().withColumn("_case", F.lit(True))
     known_book = t.books.select("isbn").distinct().withColumn("_book", F.lit(True))
     already = (base.filter(F.col("shelf") == F.lit(READ_SHELF)).select("eid", "isbn")
                .withColumn("_read", F.lit(True)))
-    checked = (requests.join(known_case, "eid", "left").join(known_book, "isbn", "left")
-               .join(already, ["eid", "isbn"], "left")
-               .withColumn("reason",
-                           F.when(is_blank("isbn"), F.lit("empty_isbn"))
-                           .when(F.col("_case").isNull(), F.lit("unknown_bookcase"))
-                           .when(F.col("_book").isNull(), F.lit("unknown_book"))
-                           .when(F.col("_read").isNotNull(), F.lit("already_read")))
-               .select("eid", "isbn", "reason"))
-    return base, checked, T
-
-
-def add_read_books(spark: SparkSession, source: "str | Tables", cutoff=None, read_date=None,
-                   store: "TableStore | str | None" = None) -> DataFrame:
-    """Append requested read books as of ``cutoff`` and publish the new shelf state.
-
-    Requests are the distinct (eid, isbn) inserted onto the read shelf at or after the cutoff.
-    Rejected requests are quarantined with their reason; accepted ones join the shelf state
-    before the cutoff with ``read_date`` (default: the cutoff's UTC date). The owners of
-    accepted requests get their completions recomputed and upserted, and the shelf state,
+    return (requests.select("eid", "isbn").distinct()
+            .join(known_case, "eid", "left").join(known_book, "isbn", "left")
+            .join(already, ["eid", "isbn"], "left")
+            .withColumn("reason",
+                        F.when(is_blank("isbn"), F.lit("empty_isbn"))
+                        .when(F.col("_case").isNull(), F.lit("unknown_bookcase"))
+                        .when(F.col("_book").isNull(), F.lit("unknown_book"))
+                        .when(F.col("_read").isNotNull(), F.lit("already_read")))
+            .select("eid", "isbn", "reason"))
+
+
+def append_read_books(spark: SparkSession, source: "str | Tables", requests: DataFrame,
+                      base: DataFrame | None = None, read_date=None,
+                      completions: DataFrame | None = None,
+                      store: "TableStore | str | None" = None) -> DataFrame:
+    """Put requested books on the read shelf and publish the new shelf state with completions.
+
+    ``requests`` holds (eid, isbn) rows; ``base`` is the shelf state to append to (default: the
+    current one) and ``completions`` the stored completions (default: those in enrolments).
+    Requests are validated (:func:`check_read_requests`); rejected ones are quarantined with
+    their reason, accepted ones added as (eid, isbn, 'Lidos', read_date), read_date defaulting
+    to today's UTC date. The owners of accepted requests get their completions recomputed over
+    the new state and upserted, as after an insert onto the read shelf. Shelf state,
     completions and quarantine are published together as one version.
     """
     t = tables(spark, source)
     st = open_store(spark, store, "add_read_books")
-    base, checked, T = read_book_requests(t, cutoff)
-    checked = checked.persist()
-    day = utc_date(T) if read_date is None else F.lit(read_date).cast("date")
+    base = state(t) if base is None else base
+    checked = check_read_requests(t, base, requests).persist()
+    day = F.current_date() if read_date is None else (
+        read_date if isinstance(read_date, F.Column) else F.lit(read_date).cast("date"))
     accepted = (checked.filter(F.col("reason").isNull())
                 .select("eid", "isbn", F.lit(READ_SHELF).alias("shelf"), day.alias("added_on")))
     new_state = base.unionByName(accepted)
@@ -124,15 +128,33 @@ def add_read_books(spark: SparkSession, source: "str | Tables", cutoff=None, rea
              .join(owners, "uid", "left_semi"))
     windows = enrolment_windows(t).join(owners, "uid", "left_semi")
     fresh = completions_from(progress_from(windows, reads), t.challenges)
-    completions = merge_completions(stored_completions(t), fresh)
+    merged = merge_completions(stored_completions(t) if completions is None else completions, fresh)
     try:
-        st.publish({"shelf_state": new_state, "completions": completions,
+        st.publish({"shelf_state": new_state, "completions": merged,
                     "rejected_requests": checked.filter(F.col("reason").isNotNull())}, parallelism=3)
     finally:
         checked.unpersist()
     return st.read("shelf_state", SHELF_STATE_DDL)
 
 
+def add_read_books(spark: SparkSession, source: "str | Tables", cutoff=None, read_date=None,
+                   store: "TableStore | str | None" = None) -> DataFrame:
+    """Append the read books requested in the change log after ``cutoff`` to the state before it.
+
+    The base is the shelf state built from changes before the cutoff; the requests are the
+    distinct (eid, isbn) inserted onto the read shelf at or after it; ``read_date`` defaults to
+    the cutoff's UTC date. See :func:`append_read_books` for validation and publishing.
+    """
+    t = tables(spark, source)
+    changes = t.shelf_changes
+    T = _cutoff(changes, "changed_at", cutoff)
+    base = entries_of(last_changes(change_marks(changes.filter(F.col("changed_at") < T))))
+    requests = changes.filter((F.col("changed_at") >= T) & (F.col("op") == F.lit("insert"))
+                              & (F.col("shelf") == F.lit(READ_SHELF)))
+    day = utc_date(T) if read_date is None else read_date
+    return append_read_books(spark, t, requests, base=base, read_date=day, store=store)
+
+
 ADD_READ_BOOKS_SQL = """
 WITH T AS (SELECT make_timestamp((epoch_us(min(changed_at)) + epoch_us(max(changed_at))) >> 1) AS t
            FROM shelf_changes),

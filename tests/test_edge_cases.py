@@ -174,3 +174,24 @@ def test_reading_streaks_cross_years_and_keep_the_earliest_tie(spark):
     t = make_tables(spark, bookcases=cases, shelf_changes=log)
     out = [tuple(r) for r in shelves.reading_streaks(spark, t).collect()]
     assert out == [(1, 5, 3, d("2023-11-01"), d("2024-01-01"))]
+
+
+def test_append_read_books_validates_and_refreshes_completions(spark):
+    import tempfile
+
+    from shelfspark.plans.incremental import append_read_books
+    from shelfspark.sources.store import TableStore
+    t = make_tables(spark, users=[user(1)], bookcases=[dict(eid=10, uid=1, label="a", created_at=T0)],
+                    books=[dict(isbn=i, title=i, genres=[], author_uids=[]) for i in ("A", "B")],
+                    challenges=[dict(did=1, gid=None, title="c", goal=2, end_date=d("2024-12-31"))],
+                    enrolments=[dict(did=1, uid=1, start_date=d("2024-01-01"), achieved=None)],
+                    shelf_changes=[change(1, "insert", 10, "A", added_on="2024-03-01")])
+    requests = spark.createDataFrame([(10, "A"), (10, "B"), (10, "B"), (11, "A"), (10, ""), (10, "Z")],
+                                     "eid BIGINT, isbn STRING")
+    root = tempfile.mkdtemp(prefix="shelfspark-append-")
+    out = append_read_books(spark, t, requests, read_date="2024-04-01", store=root)
+    assert sorted((r.isbn, str(r.added_on)) for r in out.collect()) == [("A", "2024-03-01"), ("B", "2024-04-01")]
+    st = TableStore(spark, root)
+    assert sorted((r.isbn, r.reason) for r in st.read("rejected_requests").collect()) == [
+        ("", "empty_isbn"), ("A", "already_read"), ("A", "unknown_bookcase"), ("Z", "unknown_book")]
+    assert [tuple(r) for r in st.read("completions").collect()] == [(1, 1, 2)]
