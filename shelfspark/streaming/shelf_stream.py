@@ -122,17 +122,14 @@ class ShelfChangeJob:
         self.initial = initial
         self.compact_every = compact_every
 
-    def _start(self, t: Tables, store: TableStore) -> None:
-        frames = {"shelf_marks": _empty(t.spark, MARKS_DDL)}
-        if self.table:
-            frames[self.table] = self.initial(t) if self.initial else _empty(t.spark, self.ddl)
-        store.publish(frames, version=-1)
-
     def handler(self, t: Tables, store: TableStore):
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if store.latest() is None:
-                self._start(t, store)
-            if store.has_version(batch_id):
+            latest = store.latest()
+            if latest is None and self.initial is not None:
+                # The derived table's starting rows, fixed once as its base.
+                store.publish({self.table: self.initial(t)}, version=-1)
+            elif latest is not None and latest[0] >= batch_id:
+                # Versions only grow, so this batch was committed before a restart.
                 return
             attempt = store.begin(batch_id)
             attempt.write("shelf_marks", change_marks(batch.distinct()))
@@ -147,9 +144,12 @@ class ShelfChangeJob:
 
     def compact(self, store: TableStore) -> None:
         """Fold all runs into a new base: the last mark per key, and the derived result."""
-        frames = {"shelf_marks": last_changes(store.read("shelf_marks", MARKS_DDL))}
+        marks = store.read("shelf_marks", MARKS_DDL)
+        if marks is None:
+            return
+        frames = {"shelf_marks": last_changes(marks)}
         if self.table:
-            frames[self.table] = self.compacted(store.read(self.table, self.ddl))
+            frames[self.table] = self.compacted(store.read(self.table, self.ddl) or _empty(store.spark, self.ddl))
         latest = store.latest()
         store.publish(frames, version=latest[0] if latest else 0)
 
@@ -185,11 +185,8 @@ class ShelfChangeJob:
 
     def result(self, store: TableStore) -> DataFrame | None:
         """The job's output over everything committed so far (None before the first batch)."""
-        if store.latest() is None:
-            return None
-        if self.table is None:
-            return self.view(store.read("shelf_marks", MARKS_DDL))
-        return self.view(store.read(self.table, self.ddl))
+        stored = store.read(self.table or "shelf_marks", self.ddl or MARKS_DDL)
+        return None if stored is None else self.view(stored)
 
 
 # ---------------------------------------------------------------------------------------------
