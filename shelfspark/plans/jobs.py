@@ -71,16 +71,15 @@ def publish_refreshed_completions(spark: SparkSession, source: "str | Tables",
 
 def _quarantine(spark: SparkSession, checked: DataFrame, rejected_cols: list[str],
                 store: "TableStore | str | None", job: str) -> DataFrame:
+    """Write checked rows once, laid out as status=accepted and status=rejected folders.
+
+    Accepted rows are passed on from the accepted folder; the rejected folder is the quarantine,
+    with each row's reason. Returns the rejected rows, read by partition pruning.
+    """
     st = open_store(spark, store, job)
-    checked = checked.persist()
-    try:
-        st.publish({
-            "rejected": checked.filter(F.col("reason").isNotNull()).select(*rejected_cols),
-            "accepted": checked.filter(F.col("reason").isNull()).drop("reason"),
-        })
-    finally:
-        checked.unpersist()
-    return st.read("rejected")
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    st.publish({"rows": checked.withColumn("status", status)}, partition_by={"rows": ["status"]})
+    return st.read("rows").filter(F.col("status") == F.lit("rejected")).select(*rejected_cols)
 
 
 def quarantine_shelf_rows(spark: SparkSession, source: "str | Tables",

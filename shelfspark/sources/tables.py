@@ -118,13 +118,25 @@ def tables(spark: SparkSession, source: "str | Tables") -> Tables:
     return Tables(spark, source)
 
 
+# Canonical row text: nulls written out, timestamps to the microsecond in UTC.
+_CANONICAL_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                   "timeZone": "UTC"}
+
+
+def row_digest(df: DataFrame):
+    """SHA-256 of the row's canonical JSON: equal rows share it, distinct rows differ."""
+    return F.sha2(F.to_json(F.struct(*df.columns), _CANONICAL_JSON), 256)
+
+
 def load_tables(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Read every raw table with its declared schema; report rows and distinct rows per table.
 
     For a folder, every file's schema is checked against the declaration first and a mismatch
-    raises :class:`SchemaMismatch`. Each table is counted in one pass: rows are grouped on all
-    columns (nulls equal nulls, arrays element by element), and the group sizes sum to ``rows``
-    while the number of groups is ``distinct_rows``.
+    raises :class:`SchemaMismatch`. Each table is counted in one pass: rows are grouped on the
+    SHA-256 digest of a canonical encoding of the whole row (JSON with explicit nulls,
+    microsecond timestamps and arrays in order), so the shuffle carries 32 bytes per row instead
+    of the row itself (post bodies run to thousands of characters). The group sizes sum to
+    ``rows`` and the number of groups is ``distinct_rows``.
     """
     if isinstance(source, Tables):
         t = source
@@ -134,7 +146,7 @@ def load_tables(spark: SparkSession, source: "str | Tables") -> DataFrame:
     for name in TABLE_NAMES:
         df = t.table(name)
         counted = (
-            df.groupBy(*df.columns).count()
+            df.groupBy(row_digest(df).alias("digest")).count()
             .agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(name).alias("table"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
