@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.shelves import SHELF_STATE_SQL, read_entries, state
+from shelfspark.operators.shelves import SHELF_STATE_SQL, read_entries
 from shelfspark.sources.tables import Tables, tables
 
 
