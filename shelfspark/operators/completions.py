@@ -34,23 +34,13 @@ from shelfspark.operators.challenges import (
     stored_completions,
 )
 from shelfspark.operators.shelves import READ_SHELF, change_marks, entries_of, last_changes
-from shelfspark.session import ensure_checkpoint_dir
+from shelfspark.session import stored
 from shelfspark.sources.tables import Tables, tables
 
 # Seq ranges of 2**16 changes: the unit in which per-key and per-enrolment windows are split.
 SEQ_BUCKET_BITS = 16
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate result as a reliable checkpoint.
-
-    The bucketed windows read their input twice (rows and per-bucket summaries) with different
-    columns, so Spark cannot share one exchange between the two reads; storing the input once
-    keeps the log from being re-aggregated for every branch and cuts the lineage.
-    """
-    return df.checkpoint(eager=True)
-
-
 def firings(changes: DataFrame, bookcases: DataFrame) -> DataFrame:
     """(seq, uid) of changes that fire the rule: insert/update onto the read shelf of a known bookcase."""
     fired = changes.filter(F.col("op").isin("insert", "update") & (F.col("shelf") == F.lit(READ_SHELF)))
@@ -63,11 +53,10 @@ def goal_firings(changes: DataFrame, bookcases: DataFrame, windows: DataFrame,
 
     ``progress`` is the number of distinct books the rule counted at that firing.
     """
-    ensure_checkpoint_dir(changes.sparkSession)
     reads = (changes.filter(F.col("shelf") == F.lit(READ_SHELF))
              .join(bookcases.select("eid", "uid"), "eid"))
     bucket = F.shiftright("seq", bucket_bits)
-    intervals = _stored(neighbour_value(reads, ["eid", "isbn"], "seq", "seq", bucket, "until", "next")
+    intervals = stored(neighbour_value(reads, ["eid", "isbn"], "seq", "seq", bucket, "until", "next")
                         .filter(~F.col("op").eqNullSafe("delete") & F.col("isbn").isNotNull()
                                 & F.col("added_on").isNotNull())
                         .select("uid", "isbn", "added_on", F.col("seq").alias("since"), "until"))
@@ -79,7 +68,7 @@ def goal_firings(changes: DataFrame, bookcases: DataFrame, windows: DataFrame,
             F.struct(F.col("since").alias("seq"), F.lit(1).alias("delta")),
             F.struct(F.col("until").alias("seq"), F.lit(-1).alias("delta")),
         )).alias("e")).select("did", "uid", "isbn", "e.seq", "e.delta").filter(F.col("seq").isNotNull())
-    per_seq = _stored(edges.groupBy("did", "uid", "isbn", "seq").agg(F.sum("delta").alias("delta")))
+    per_seq = stored(edges.groupBy("did", "uid", "isbn", "seq").agg(F.sum("delta").alias("delta")))
     with_count = running_sum(per_seq, ["did", "uid", "isbn"], ["seq"], "delta", bucket, "covering")
     book_events = with_count.select(
         "did", "uid", "seq",
@@ -89,7 +78,7 @@ def goal_firings(changes: DataFrame, bookcases: DataFrame, windows: DataFrame,
 
     fire = (firings(changes, bookcases).join(windows.select("did", "uid"), "uid")
             .select("did", "uid", "seq", F.lit(0).alias("delta"), F.lit(1).alias("is_firing")))
-    stream = _stored(book_events.unionByName(fire))
+    stream = stored(book_events.unionByName(fire))
     summed = running_sum(stream, ["did", "uid"], ["seq", "is_firing"], "delta", bucket, "progress")
     return (summed.filter(F.col("is_firing") == 1)
             .join(windows.select("did", "uid", "goal"), ["did", "uid"])

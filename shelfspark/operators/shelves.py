@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import month_start, non_empty
+from shelfspark.session import stored
 from shelfspark.sources.tables import Tables, tables
 
 READ_SHELF = "Lidos"
@@ -267,23 +268,22 @@ GROUP BY 1
 def most_favourited_books(spark: SparkSession, source: "str | Tables", more_than: int = 1) -> DataFrame:
     """Books on the favourites shelf of more than ``more_than`` bookcases, with their owners' names.
 
-    Counting and naming are separate steps: bookcases are counted per book with a partial
-    aggregate, and only qualifying books get their name list, built from distinct (isbn, name)
-    pairs so each name reaches the final task once. The list is the requested output, so its
-    length is the length of the answer.
+    A bookcase has one owner, so favourites are first counted per (book, owner name), which
+    collapses each name to one row, and then per book: the bookcase counts add up and the
+    non-null names form the list. One pass over the shelf state, no self-join. The list is the
+    requested output, so its length is the length of the answer.
     """
     t = tables(spark, source)
     owners = t.bookcases.select("eid", "uid").join(t.users.select("uid", "name"), "uid")
     favs = (state(t).filter(F.col("shelf") == F.lit(FAVOURITES_SHELF))
             .join(owners, "eid").select("isbn", "eid", "name"))
-    counts = (favs.groupBy("isbn").agg(F.count_distinct("eid").alias("favourite_bookcases"))
-              .filter(F.col("favourite_bookcases") > F.lit(more_than)))
-    names = (favs.filter(F.col("name").isNotNull()).select("isbn", "name").distinct()
-             .join(counts.select("isbn"), "isbn", "left_semi")
-             .groupBy("isbn").agg(F.array_sort(F.collect_list("name")).alias("names")))
-    return (counts.join(t.books.select("isbn", "title"), "isbn")
-            .join(names, "isbn", "left")
-            .select("title", "favourite_bookcases",
+    per_name = favs.groupBy("isbn", "name").agg(F.count_distinct("eid").alias("cases"))
+    per_book = (per_name.groupBy("isbn")
+                .agg(F.sum("cases").alias("favourite_bookcases"),
+                     F.array_sort(F.collect_list("name")).alias("names"))
+                .filter(F.col("favourite_bookcases") > F.lit(more_than)))
+    return (per_book.join(t.books.select("isbn", "title"), "isbn")
+            .select("title", F.col("favourite_bookcases").cast("bigint"),
                     F.when(F.size("names") > 0, F.array_join("names", ", ")).alias("favourited_by"))
             .orderBy(F.desc("favourite_bookcases"), "title"))
 
@@ -308,10 +308,11 @@ def co_read_books(spark: SparkSession, source: "str | Tables", min_readers: int
     A pair can only qualify when both books have ``min_readers`` readers, so books below that
     are dropped before the self-join on uid (the a-priori pruning of frequent-pair mining). The
     join emits each remaining (book, book) pair of a reader once (isbn_a < isbn_b); adaptive
-    execution splits the partitions of very active readers.
+    execution splits the partitions of very active readers. The distinct (reader, book) pairs
+    are read three times (book counts and both join sides), so they are stored once.
     """
     t = tables(spark, source)
-    reads = (read_entries(t).filter(non_empty("isbn")).select("uid", "isbn").distinct())
+    reads = stored(read_entries(t).filter(non_empty("isbn")).select("uid", "isbn").distinct())
     frequent = (reads.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= F.lit(min_readers)).select("isbn"))
     kept = reads.join(frequent, "isbn", "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendars, adaptive re-planning (partition coalescing and
 # skew-join splitting) and Arrow transfer for the few pandas steps.
@@ -52,3 +52,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{work_root(spark)}/shelfspark/_rdd_checkpoints")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint below the work root and return it.
+
+    Used where a plan reads one intermediate result several times with different columns, so
+    Spark could not share the work: the result is computed once, and the lineage is cut.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
