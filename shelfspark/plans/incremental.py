@@ -31,6 +31,7 @@ from shelfspark.operators.shelves import (
 )
 from shelfspark.plans.jobs import open_store
 from shelfspark.schemas import SHELF_STATE_DDL, USER_STATS_DDL
+from shelfspark.session import stored
 from shelfspark.sources.store import TableStore
 from shelfspark.sources.tables import Tables, tables
 
@@ -115,7 +116,8 @@ def append_read_books(spark: SparkSession, source: "str | Tables", requests: Dat
     """
     t = tables(spark, source)
     st = open_store(spark, store, "add_read_books")
-    base = state(t) if base is None else base
+    # The base feeds validation, the new state and the owners' reads: store it once.
+    base = stored(state(t) if base is None else base)
     checked = check_read_requests(t, base, requests).persist()
     day = F.current_date() if read_date is None else (
         read_date if isinstance(read_date, F.Column) else F.lit(read_date).cast("date"))
