@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.session import ensure_checkpoint_dir
+from shelfspark.session import ensure_checkpoint_dir, stored
 from shelfspark.sources.tables import Tables, tables
 
 
@@ -81,10 +81,11 @@ def follow_reach_two_hops(spark: SparkSession, source: "str | Tables") -> DataFr
 
     The two-hop paths are one join of the edge list with itself on the middle user; adaptive
     execution splits the partitions of the few users followed by a large share of the graph.
-    Every reached pair is reduced to distinct (uid, target) before counting.
+    Every reached pair is reduced to distinct (uid, target) before counting. The distinct edge
+    list feeds four branches, so it is stored once.
     """
     t = tables(spark, source)
-    e = edges(t)
+    e = stored(edges(t))
     followers = (t.follows.filter(F.col("follower_uid").isNotNull())
                  .select(F.col("follower_uid").alias("uid")).distinct())
     direct = e.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("direct"))
