@@ -18,6 +18,9 @@ operations over the whole log:
    running sum is bucketed by seq, so a very active reader is spread over many tasks.
 4. Per (did, uid) the last firing meeting the goal gives the achieved value, merged into the
    stored completions.
+
+The intervals, the per-book events and the merged event stream are each stored once as a
+checkpoint, because the bucketed windows read them twice with different columns.
 """
 
 from __future__ import annotations

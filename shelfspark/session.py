@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC calendars, adaptive re-planning (partition coalescing and
-# skew-join splitting) and Arrow transfer for the few pandas steps.
+# Settings every job relies on: UTC calendars and adaptive re-planning (partition coalescing and
+# skew-join splitting).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Spark removes the checkpoint files of intermediate results once they are unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
