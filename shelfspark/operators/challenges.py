@@ -216,8 +216,8 @@ def challenge_participants(spark: SparkSession, source: "str | Tables", did: int
     mine = enr.filter(F.col("did") == which)
     people = mine.groupBy("did", "uid").agg(
         F.min("start_date").alias("start_date"), F.max("achieved").alias("stored"))
-    windows = (mine.groupBy("did", "uid").agg(F.min("start_date").alias("start_date"))
-               .join(t.challenges.select("did", "end_date", "goal"), "did"))
+    windows = people.select("did", "uid", "start_date").join(
+        t.challenges.select("did", "end_date", "goal"), "did")
     prog = progress_from(windows, read_entries(t)).select("uid", F.col("achieved").alias("progress"))
     goal = t.challenges.select("did", "goal")
     return (people.join(prog, "uid", "left").join(goal, "did", "left")
