@@ -41,3 +41,14 @@ def test_scans_read_only_needed_columns(spark, tiny):
     assert "ReadSchema: struct<tid:bigint,uid:bigint,isbn:string,quantity:int,unit_price_cents:bigint," in plan
     plan = plan_text(community.members_of_all_clubs(spark, tiny))
     assert "body" not in plan
+
+
+def test_rankings_limit_each_partition_before_the_shuffle(spark, tiny):
+    for query in (challenges.challenge_leaderboard, catalogue.top_books_per_genre):
+        assert "WindowGroupLimit" in plan_text(query(spark, tiny))
+
+
+def test_shelf_state_aggregates_partially_and_read_shelf_filter_reaches_the_scan(spark, tiny):
+    plan = plan_text(challenges.challenge_progress(spark, tiny))
+    assert "partial_max_by" in plan
+    assert "EqualTo(shelf,Lidos)" in plan
