@@ -193,7 +193,8 @@ SELECT uid, community, count(*) OVER (PARTITION BY community) AS size FROM c
 
 
 def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping: float = 0.85,
-                          tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
+                          tol: float = 1e-9, max_iter: int = 500,
+                          initial: DataFrame | None = None) -> DataFrame:
     """PageRank over the follow graph with uniform teleport and dangling mass spread evenly.
 
     Each iteration is one job: the ranks are joined to the out-edges (stored partitioned by
@@ -201,6 +202,10 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
     Writing the iteration's checkpoint also observes the largest relative change and the next
     dangling mass. Iterations stop when every score moved by less than ``tol``
     relative to itself.
+
+    ``initial`` (uid, rank), for example yesterday's result, is a warm start: nodes it lacks
+    start at 1/N and the vector is rescaled to sum to 1. The fixed point does not depend on the
+    start, only the number of iterations does.
     """
     t = tables(spark, source)
     ensure_checkpoint_dir(spark)
@@ -219,8 +224,15 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
     n = first["n"]
     if n == 0:
         return start.select("uid", F.lit(0.0).alias("rank"))
-    ranks = start.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = (first["d"] or 0.0) / n
+    if initial is None:
+        ranks = start.withColumn("rank", F.lit(1.0 / n))
+        dangling_mass = (first["d"] or 0.0) / n
+    else:
+        seeded = start.join(initial.select("uid", F.col("rank").alias("seed")), "uid", "left").withColumn(
+            "seed", F.coalesce(F.greatest(F.col("seed"), F.lit(0.0)), F.lit(1.0 / n)))
+        ranks = stored(seeded.withColumn(
+            "rank", F.col("seed") / seeded.agg(F.sum("seed")).scalar()).drop("seed"))
+        dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     it = _Iterate()
     for _ in range(max_iter):
         contrib = (graph.join(ranks.select(F.col("uid").alias("src"), "rank"), "src")

@@ -74,3 +74,12 @@ def test_approximate_counts_stay_within_five_percent(spark, small):
         assert set(got) == set(exact)
         for k, v in exact.items():
             assert abs(got[k] - v) <= max(1, -(-v * 5 // 100)) and got[k] >= 1
+
+
+def test_pagerank_warm_start_reaches_the_same_ranks(spark, tiny):
+    cold = graph.reader_influence_rank(spark, tiny)
+    coldmap = {r.uid: r.rank for r in cold.collect()}
+    warm = {r.uid: r.rank for r in graph.reader_influence_rank(spark, tiny, initial=cold).collect()}
+    assert set(warm) == set(coldmap)
+    for uid, rank in coldmap.items():
+        assert abs(warm[uid] - rank) <= 1e-7 * rank
