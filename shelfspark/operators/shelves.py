@@ -302,23 +302,33 @@ ORDER BY favourite_bookcases DESC
 """
 
 
-def co_read_books(spark: SparkSession, source: "str | Tables", min_readers: int = 5) -> DataFrame:
+def co_read_books(spark: SparkSession, source: "str | Tables", min_readers: int = 5,
+                  split_size: int = 10_000) -> DataFrame:
     """Pairs of books read by at least ``min_readers`` common users.
 
     A pair can only qualify when both books have ``min_readers`` readers, so books below that
-    are dropped before the self-join on uid (the a-priori pruning of frequent-pair mining). The
-    join emits each remaining (book, book) pair of a reader once (isbn_a < isbn_b); adaptive
-    execution splits the partitions of very active readers. The distinct (reader, book) pairs
-    are read three times (book counts and both join sides), so they are stored once.
+    are dropped before pairing (the a-priori pruning of frequent-pair mining). Each reader's
+    remaining books are paired with a join on the reader, emitting each (book, book) pair of a
+    reader once (isbn_a < isbn_b). A reader with more than ``split_size`` such books is salted:
+    the left side is spread over ceil(n / split_size) salts by a hash of the book and the right
+    side is copied to each salt, so that reader's pairs are produced by that many tasks, each
+    pairing at most about ``split_size`` books with the reader's list. The distinct (reader,
+    book) pairs feed three branches, so they are stored once.
     """
     t = tables(spark, source)
     reads = stored(read_entries(t).filter(non_empty("isbn")).select("uid", "isbn").distinct())
     frequent = (reads.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= F.lit(min_readers)).select("isbn"))
     kept = reads.join(frequent, "isbn", "left_semi")
-    a = kept.select("uid", F.col("isbn").alias("isbn_a"))
-    b = kept.select("uid", F.col("isbn").alias("isbn_b"))
-    pairs = a.join(b, "uid").filter(F.col("isbn_a") < F.col("isbn_b"))
+    parts = (kept.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+             .select("uid", F.greatest(F.ceil(F.col("n") / F.lit(split_size)), F.lit(1)).cast("int")
+                     .alias("parts")))
+    salted = kept.join(parts, "uid")
+    a = salted.select("uid", F.pmod(F.xxhash64("isbn"), F.col("parts")).cast("int").alias("salt"),
+                      F.col("isbn").alias("isbn_a"))
+    b = salted.select("uid", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("salt"),
+                      F.col("isbn").alias("isbn_b"))
+    pairs = a.join(b, ["uid", "salt"]).filter(F.col("isbn_a") < F.col("isbn_b"))
     return (pairs.groupBy("isbn_a", "isbn_b").agg(F.count(F.lit(1)).alias("readers"))
             .filter(F.col("readers") >= F.lit(min_readers)))
 

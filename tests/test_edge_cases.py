@@ -195,3 +195,9 @@ def test_append_read_books_validates_and_refreshes_completions(spark):
     assert sorted((r.isbn, r.reason) for r in st.read("rejected_requests").collect()) == [
         ("", "empty_isbn"), ("A", "already_read"), ("A", "unknown_bookcase"), ("Z", "unknown_book")]
     assert [tuple(r) for r in st.read("completions").collect()] == [(1, 1, 2)]
+
+
+def test_co_read_pairs_are_the_same_with_and_without_salting(spark, small):
+    plain = rows_of(shelves.co_read_books(spark, small, min_readers=2))
+    assert plain
+    assert rows_of(shelves.co_read_books(spark, small, min_readers=2, split_size=3)) == plain
