@@ -169,9 +169,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
     """The pairs of sets that are similar enough.
 
     Only texts that stand for a set in some pair send their shingles; a bitmap of fixed size, made
-    from hashes of their keys, drops most others before the shuffle, and the join drops the rest.
+    from hashes of their keys, drops most others before the shuffle, and the join drops the rest. The
+    shuffled sets serve both sides of the comparison.
     """
-    nodes = pairs.select(F.col("a").alias("code")).unionAll(pairs.select("b")).distinct().join(reps, "code")
+    of = lambda side: reps.select(F.col("code").alias(side), F.col("doc").alias(f"doc_{side}"))
+    pairs = stored(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "doc_a", "doc_b"))
+    nodes = pairs.select(F.col("doc_a").alias("doc")).unionAll(pairs.select("doc_b")).distinct()
     bits = 1 << 23
     spot = F.pmod(F.xxhash64("doc"), F.lit(bits))
     needed = np.zeros(bits // 8, np.uint8)
@@ -202,12 +205,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
                 similar[i] = 100 * both >= percent * (len(x) + len(y) - both)
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(similar)) for c in batch.columns[:2]], names=["a", "b"])
 
-    sets = (texts.withColumn("spot", spot).mapInArrow(per_batch(shingled), "doc bigint, code bigint, shingles binary")
-            .join(nodes, ["doc", "code"]).groupBy("code").agg(F.first("shingles").alias("shingles")))
-    sets = stored(sets)
-    return (pairs.join(sets.select(F.col("code").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("code").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(per_batch(compared), "a bigint, b bigint"))
+    sets = texts.withColumn("spot", spot).mapInArrow(per_batch(shingled), "doc bigint, code bigint, shingles binary")
+    x, y = sets.alias("x"), sets.alias("y")
+    return (pairs.join(x, (F.col("a") == F.col("x.code")) & (F.col("doc_a") == F.col("x.doc")))
+            .join(y, (F.col("b") == F.col("y.code")) & (F.col("doc_b") == F.col("y.doc")))
+            .select("a", "b", F.col("x.shingles").alias("x"), F.col("y.shingles").alias("y"))
+            .mapInArrow(per_batch(compared), "a bigint, b bigint"))
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
