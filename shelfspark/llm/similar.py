@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.components import components
@@ -25,6 +25,8 @@ PERCENT = 75
 FURTHER_ORDERS = (11, 23)
 # Runs of up to this many texts sharing a token are paired in full at once; see candidate_rows.
 SHORT_RUN = 8
+# Passes that join the clear cases before all open pairs are compared.
+EARLY_PASSES = 2
 # At most this many shingles are ranked as common, and so come last in every order.
 COMMON = 200_000
 _LAST_KEY = 2**63 - 1
@@ -80,7 +82,7 @@ def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
 def _prefix_blobs(texts: DataFrame, common, width: int, percent: int, buckets: int) -> DataFrame:
     """First tokens of every distinct set, dealt by token: packed arrays, one row per task batch and bucket."""
     def packed(batch: pa.RecordBatch):
-        seen, tokens, codes, places, sizes = set(), [], [], [], []
+        seen, tokens, codes, sizes = set(), [], [], []
         for _, shingles in shingle_sets(batch.column("text"), width):
             code = set_code(shingles)
             if len(shingles) and code not in seen:
@@ -88,11 +90,10 @@ def _prefix_blobs(texts: DataFrame, common, width: int, percent: int, buckets: i
                 first = in_order(shingles, common.value)[:prefix_length(len(shingles), percent)]
                 tokens.append(first)
                 codes.append(np.full(len(first), code))
-                places.append(np.arange(len(first), dtype=np.int32))
                 sizes.append(np.full(len(first), len(shingles), np.int32))
         if not tokens:
             return
-        columns = [np.concatenate(x) for x in (tokens, codes, places, sizes)]
+        columns = [np.concatenate(x) for x in (tokens, codes, sizes)]
         scrambled = mix(columns[0])
         bucket = (scrambled % np.uint64(buckets)).astype(np.int32)
         columns[0] = (scrambled >> np.uint64(32)).astype(np.uint32)
@@ -100,67 +101,61 @@ def _prefix_blobs(texts: DataFrame, common, width: int, percent: int, buckets: i
         found, begin = np.unique(bucket[order], return_index=True)
         parts = [[c[order[a:b]].tobytes() for a, b in zip(begin, [*begin[1:], len(order)])] for c in columns]
         yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(p, pa.binary()) for p in parts)],
-                                         names=["bucket", "token", "code", "place", "size"])
+                                         names=["bucket", "token", "code", "size"])
 
     return texts.select("text").mapInArrow(
-        per_batch(packed), "bucket int, token binary, code binary, place binary, size binary")
+        per_batch(packed), "bucket int, token binary, code binary, size binary")
 
 
-def _may_reach(size_a, place_a, size_b, place_b, percent: int):
-    """Whether two sets can still be similar, given their sizes and where a shared token stands.
+def tokens_needed(size_a: Column, size_b: Column, percent: int) -> Column:
+    """How many first tokens two similar sets of these sizes share at least.
 
-    Works on arrays and on columns. If the token is the first they share, their overlap is at most
-    one plus the tokens that follow it in the shorter rest.
+    Of the set whose first tokens end earlier in the order, every first token that the other set
+    has is among the other's first tokens too. So the overlap is at most the shared first tokens
+    plus that set's remaining ones.
     """
-    least, greatest = (np.minimum, np.maximum) if isinstance(size_a, np.ndarray) else (F.least, F.greatest)
-    overlap = least(size_a - place_a, size_b - place_b)
-    return ((100 * least(size_a, size_b) >= percent * greatest(size_a, size_b))
-            & ((100 + percent) * overlap >= percent * (size_a + size_b)))
+    overlap = F.ceil(percent * (size_a + size_b) / (100 + percent))
+    rest = lambda size: F.ceil(percent * size / F.lit(100)) - 1
+    return F.greatest(F.lit(1), overlap - F.greatest(rest(size_a), rest(size_b)))
 
 
 def candidate_rows(blobs: DataFrame, percent: int) -> DataFrame:
     """Texts that share a first token.
 
-    A run is all sets with one token in front. Every two sets of a short run give a pair (``a``,
-    ``b``, ``shared`` tokens). In a long run each set is paired with the run's first and with the
-    one before it; the run's members are listed too (``run``, ``a``, ``place``, ``size``), from
-    which :func:`similar_sets` makes the pairs that are still open.
+    A run is all sets with one token in front. Every two sets of a short run whose sizes allow a
+    link give a pair (``a``, ``b``, their sizes, ``shared`` tokens). Of a long run only the members
+    are listed (``run``, ``a``, ``size``), from which :func:`similar_sets` makes the pairs that are
+    still open.
     """
-    schema = "a bigint, b bigint, shared int, run bigint, place int, size int"
+    schema = "a bigint, size int, b bigint, size_b int, shared int, run bigint"
 
     def runs(table: pa.Table) -> pa.Table:
-        kinds = (("token", np.uint32), ("code", np.int64), ("place", np.int32), ("size", np.int32))
-        token, code, place, size = (np.concatenate([np.frombuffer(x.as_py(), t) for x in table.column(c)]) for c, t in kinds)
+        kinds = (("token", np.uint32), ("code", np.int64), ("size", np.int32))
+        token, code, size = (np.concatenate([np.frombuffer(x.as_py(), t) for x in table.column(c)]) for c, t in kinds)
         order = np.lexsort((code, token))
-        order = order[np.concatenate(([True], (np.diff(token[order].astype(np.int64)) != 0) | (np.diff(code[order]) != 0)))]
-        token, code, place, size = token[order], code[order], place[order].astype(np.int64), size[order].astype(np.int64)
+        token, code, size = token[order], code[order], size[order]
+        new = np.concatenate(([True], (token[1:] != token[:-1]) | (code[1:] != code[:-1])))
+        token, code, size = token[new], code[new], size[new].astype(np.int64)
         begin = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
         length = np.diff(np.append(begin, len(token)))
         start, of = np.repeat(begin, length), np.repeat(length, length)
         at = np.arange(len(token))
-        left, right = [], []
-        for step in range(1, SHORT_RUN):
-            second = at[(at - start >= step) & (of <= SHORT_RUN)]
-            left.append(second - step)
-            right.append(second)
-        long = at[(of > SHORT_RUN) & (at > start)]
-        left += [start[long], long - 1]
-        right += [long, long]
-        left, right = np.concatenate(left), np.concatenate(right)
-        fits = _may_reach(size[left], place[left], size[right], place[right], percent)
-        pairs = np.column_stack((code[left[fits]], code[right[fits]]))
-        pairs, shared = np.unique(pairs, axis=0, return_counts=True) if len(pairs) else (pairs, np.zeros(0, int))
-        members = np.flatnonzero(of > SHORT_RUN)
-        bucket = table.column("bucket")[0].as_py()
-        run = (np.int64(bucket) << 32) | token[members].astype(np.int64)
-        none = pa.nulls(len(members), pa.int64())
-        return pa.table({
-            "a": pa.array(np.concatenate((pairs[:, 0], code[members]))),
-            "b": pa.chunked_array([pa.array(pairs[:, 1]), none]).combine_chunks(),
-            "shared": pa.array(np.concatenate((shared, np.zeros(len(members), int))).astype(np.int32)),
-            "run": pa.chunked_array([pa.nulls(len(pairs), pa.int64()), pa.array(run)]).combine_chunks(),
-            "place": pa.array(np.concatenate((np.zeros(len(pairs), int), place[members])).astype(np.int32)),
-            "size": pa.array(np.concatenate((np.zeros(len(pairs), int), size[members])).astype(np.int32))})
+        right = [at[(at - start >= step) & (of <= SHORT_RUN)] for step in range(1, SHORT_RUN)]
+        left = np.concatenate([r - step for step, r in enumerate(right, 1)])
+        right = np.concatenate(right)
+        fits = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
+        pairs = np.column_stack((code[left], size[left], code[right], size[right]))[fits]
+        if len(pairs):
+            pairs, shared = np.unique(pairs, axis=0, return_counts=True)
+        else:
+            shared = np.zeros(0, np.int64)
+        long = np.flatnonzero(of > SHORT_RUN)
+        run = (np.int64(table.column("bucket")[0].as_py()) << 32) | token[long].astype(np.int64)
+        paired = pa.table({"a": pairs[:, 0], "size": pairs[:, 1].astype(np.int32), "b": pairs[:, 2],
+                           "size_b": pairs[:, 3].astype(np.int32), "shared": shared.astype(np.int32),
+                           "run": pa.nulls(len(pairs), pa.int64())})
+        empty = {c: pa.nulls(len(long), t) for c, t in (("b", pa.int64()), ("size_b", pa.int32()), ("shared", pa.int32()))}
+        return pa.concat_tables([paired, pa.table({"a": code[long], "size": size[long].astype(np.int32), **empty, "run": run})])
 
     return blobs.groupBy("bucket").applyInArrow(runs, schema)
 
@@ -169,12 +164,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
     """The pairs of sets that are similar enough.
 
     Only texts that stand for a set in some pair send their shingles; a bitmap of fixed size, made
-    from hashes of their keys, drops most others before the shuffle, and the join drops the rest. The
-    shuffled sets serve both sides of the comparison.
+    from hashes of their keys, drops most others before the shuffle, and the join drops the rest.
+    The pairs form a grid of blocks by both codes, so a set with many partners is sent once to
+    each block of its row and column, not once per partner. The grid grows with the number of sets.
     """
-    of = lambda side: reps.select(F.col("code").alias(side), F.col("doc").alias(f"doc_{side}"))
-    pairs = stored(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "doc_a", "doc_b"))
-    nodes = pairs.select(F.col("doc_a").alias("doc")).unionAll(pairs.select("doc_b")).distinct()
+    of = lambda side: reps.select(F.col("code").alias(side), F.col("doc").alias(f"doc_{side}"), F.col("n").alias(f"n_{side}"))
+    known = pairs.join(of("a"), "a").join(of("b"), "b")
+    nodes = stored(known.select(F.col("a").alias("code"), F.col("doc_a").alias("doc"), F.col("n_a").alias("n"))
+                   .unionAll(known.select("b", "doc_b", "n_b")).distinct())
+    side = 8 + (nodes.agg(F.sum("n")).first()[0] or 0) // 10_000_000
+    spot_in = lambda code: F.pmod(F.xxhash64(code), F.lit(side))
+    placed = pairs.withColumn("block", spot_in("a") * side + spot_in("b"))
+    wanted = (placed.select("block", F.col("a").alias("code")).unionAll(placed.select("block", "b")).distinct()
+              .join(nodes.select("code", "doc"), "code"))
+
     bits = 1 << 23
     spot = F.pmod(F.xxhash64("doc"), F.lit(bits))
     needed = np.zeros(bits // 8, np.uint8)
@@ -193,24 +196,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
                 [batch.column("doc"), pa.array([set_code(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())],
                 names=["doc", "code", "shingles"])
 
-    def compared(batch: pa.RecordBatch):
-        similar = np.zeros(batch.num_rows, bool)
-        for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            similar[i] = all(
-                len(np.intersect1d(*(in_order(s, common.value, seed)[:prefix_length(len(s), percent)] for s in (x, y)), True))
-                for seed in FURTHER_ORDERS)
-            if similar[i]:
-                both = len(np.intersect1d(x, y, True))
-                similar[i] = 100 * both >= percent * (len(x) + len(y) - both)
-        yield pa.RecordBatch.from_arrays([c.filter(pa.array(similar)) for c in batch.columns[:2]], names=["a", "b"])
-
-    sets = texts.withColumn("spot", spot).mapInArrow(per_batch(shingled), "doc bigint, code bigint, shingles binary")
-    x, y = sets.alias("x"), sets.alias("y")
-    return (pairs.join(x, (F.col("a") == F.col("x.code")) & (F.col("doc_a") == F.col("x.doc")))
-            .join(y, (F.col("b") == F.col("y.code")) & (F.col("doc_b") == F.col("y.doc")))
-            .select("a", "b", F.col("x.shingles").alias("x"), F.col("y.shingles").alias("y"))
-            .mapInArrow(per_batch(compared), "a bigint, b bigint"))
+    def compared(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        whole = {c.as_py(): np.frombuffer(s.as_buffer(), np.uint64) for c, s in zip(sets.column("code"), sets.column("shingles"))}
+        first = [{c: frozenset(in_order(s, common.value, seed)[:prefix_length(len(s), percent)].tolist())
+                  for c, s in whole.items()} for seed in FURTHER_ORDERS]
+        links = []
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            if a in whole and b in whole and not any(f[a].isdisjoint(f[b]) for f in first):
+                both = len(np.intersect1d(whole[a], whole[b], True))
+                if 100 * both >= percent * (len(whole[a]) + len(whole[b]) - both):
+                    links.append((a, b))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    sets = (texts.withColumn("spot", spot).mapInArrow(per_batch(shingled), "doc bigint, code bigint, shingles binary")
+            .join(wanted, ["code", "doc"]).select("block", "code", "shingles"))
+    return placed.groupBy("block").cogroup(sets.groupBy("block")).applyInArrow(compared, "a bigint, b bigint")
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -223,10 +223,9 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     with null keys count, but do not name a component unless all its keys are null. Equal rows share
     a component. Other columns are not read.
 
-    Texts with equal sets are compared once. Each set is first compared with the candidate that
-    shares most first tokens with it; pairs that these links already join are settled, and all
-    others are then compared. So a large group of near copies costs few comparisons, and no link
-    between different groups is lost. Sets and shingles are told apart by 64-bit hashes.
+    Texts with equal sets are compared once, and pairs that other links already join are not
+    compared at all. So a large group of near copies costs few comparisons, and no link between
+    different groups is lost. Sets and shingles are told apart by 64-bit hashes.
     """
     texts = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_KEY)).alias("doc"), F.col(text).alias("text"))
 
@@ -249,35 +248,56 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
 
 
 def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between set codes that join all similar sets."""
+    """Links (``a``, ``b``) between set codes that join all similar sets.
+
+    The early passes compare each set only with the one of another component that shares most
+    first tokens with it; in a long run, just the members with the smallest and the largest
+    component are partners. This joins large groups with few comparisons. The last pass takes
+    every pair that is still apart and shares as many first tokens as similar sets must.
+    """
     context = texts.sparkSession.sparkContext
     common = context.broadcast(_common_shingles(texts, width))
     total = reps.agg(F.sum("n")).first()[0] or 0
     buckets = 16 + total * (100 - percent) // 100 // 1_000_000
     found = stored(candidate_rows(_prefix_blobs(texts, common, width, percent, buckets), percent))
-    pairs = stored(found.filter("b is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared")))
-    best = F.max_by("other", F.struct("shared", "other"))
-    nearest = (pairs.select("a", F.col("b").alias("other"), "shared")
-               .unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("other"), "shared"))
-               .groupBy("a").agg(best.alias("b")))
-    first = stored(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(_verified(first, texts, reps, common, width, percent))
-
-    roots = components(links)
-    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    members = (found.filter("run is not null").select("run", "a", "place", "size").join(of("a"), "a", "left")
-               .withColumn("root_a", F.coalesce("root_a", "a")))
-    mixed = members.groupBy("run").agg(F.min("root_a").alias("low"), F.max("root_a").alias("high")).filter("low < high").select("run")
-    members = stored(members.join(mixed, "run"))
-    others = members.select("run", *(F.col(c).alias(d) for c, d in (("a", "b"), ("place", "place_b"), ("size", "size_b"), ("root_a", "root_b"))))
-    across = members.join(others, "run").filter(
-        (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
-        & _may_reach(F.col("size"), F.col("place"), F.col("size_b"), F.col("place_b"), percent)).select("a", "b")
-    apart = (pairs.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
-             .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    rest = stored(across.unionAll(apart).distinct().join(first, ["a", "b"], "left_anti"))
-    return links.unionAll(_verified(rest, texts, reps, common, width, percent))
+    pair = ["a", "b", "size", "size_b"]
+    short = stored(found.filter("b is not null").groupBy(*pair).agg(F.sum("shared").alias("shared")))
+    long = found.filter("run is not null").select("run", "a", "size")
+    links = compared = short.select("a", "b").limit(0)
+    roots = short.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)
+
+    for last in (*(False,) * EARLY_PASSES, True):
+        def rooted(rows: DataFrame, side: str, roots: DataFrame = roots) -> DataFrame:
+            known = roots.select(F.col("node").alias(side), F.col("root").alias("_root"))
+            return rows.join(known, side, "left").withColumn(f"root_{side}", F.coalesce("_root", side)).drop("_root")
+
+        members = rooted(long, "a").select("run", "root_a", "a", "size")
+        ends = members.groupBy("run").agg(*(f(F.struct("root_a", "a", "size")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
+        ends = ends.filter("low.root_a < high.root_a")
+        if last:
+            members = stored(members.join(ends.select("run"), "run"))
+            across = members.join(members.toDF("run", "root_b", "b", "size_b"), "run").filter("a < b and root_a <> root_b")
+        else:
+            other = F.when(F.col("root_a") == F.col("low.root_a"), F.col("high")).otherwise(F.col("low"))
+            across = members.join(ends, "run").withColumn("other", other).select(
+                *(F.when(F.col("a") < F.col("other.a"), x).otherwise(y).alias(n) for x, y, n in (
+                    (F.col("a"), F.col("other.a"), "a"), (F.col("other.a"), F.col("a"), "b"),
+                    (F.col("size"), F.col("other.size"), "size"), (F.col("other.size"), F.col("size"), "size_b"))))
+        pairs = (rooted(rooted(short, "a"), "b").filter("root_a <> root_b").select(*pair, "shared")
+                 .unionAll(across.select(*pair, F.lit(1).cast("bigint")))
+                 .groupBy(*pair).agg(F.sum("shared").alias("shared"))
+                 .filter(F.col("shared") >= tokens_needed(F.col("size"), F.col("size_b"), percent))
+                 .filter(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+                 .join(compared, ["a", "b"], "left_anti").select("a", "b", "shared"))
+        if not last:
+            sides = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
+            pairs = sides.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        compared = compared.unionAll(pairs)
+        if not pairs.isEmpty():
+            links = links.unionAll(stored(_verified(pairs, texts, reps, common, width, percent)))
+            roots = components(links) if not last else roots
+    return links
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
