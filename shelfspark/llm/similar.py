@@ -175,7 +175,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
     side = 8 + (nodes.agg(F.sum("n")).first()[0] or 0) // 10_000_000
     spot_in = lambda code: F.pmod(F.xxhash64(code), F.lit(side))
     placed = pairs.withColumn("block", spot_in("a") * side + spot_in("b"))
-    wanted = (placed.select("block", F.col("a").alias("code")).unionAll(placed.select("block", "b")).distinct()
+    cell = F.col("block").alias("cell")
+    wanted = (placed.select(cell, F.col("a").alias("code")).unionAll(placed.select(cell, "b")).distinct()
               .join(nodes.select("code", "doc"), "code"))
 
     bits = 1 << 23
@@ -209,8 +210,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     sets = (texts.withColumn("spot", spot).mapInArrow(per_batch(shingled), "doc bigint, code bigint, shingles binary")
-            .join(wanted, ["code", "doc"]).select("block", "code", "shingles"))
-    return placed.groupBy("block").cogroup(sets.groupBy("block")).applyInArrow(compared, "a bigint, b bigint")
+            .join(wanted, ["code", "doc"]).select("cell", "code", "shingles"))
+    return placed.groupBy("block").cogroup(sets.groupBy("cell")).applyInArrow(compared, "a bigint, b bigint")
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
