@@ -141,7 +141,7 @@ def _repeated_anchors(texts: DataFrame, length: int, parts: int) -> np.ndarray:
 def _matched(table: pa.Table, length: int) -> pa.Table:
     """The byte ranges of one part's texts that are covered by strings which start earlier."""
     rows = zip(*(np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]).tolist()
-                 for c, t in (("anchor", np.uint64), ("doc", np.int64), ("code", np.int64), ("start", np.int64), ("count", np.int64))))
+                 for c, t in (("anchor", np.uint32), ("doc", np.int64), ("code", np.int64), ("start", np.uint32), ("count", np.uint16))))
     stretches, at, blob = [], 0, b"".join(x.as_py() for x in table.column("bytes"))
     for anchor, doc, code, start, count in rows:
         to = at + count + length - 1
@@ -211,7 +211,7 @@ def repeated_ranges(texts: DataFrame, length: int = MIN_BYTES) -> DataFrame:
             names, begin = np.unique(part, return_index=True)
             text = data.tobytes()
             of = np.searchsorted(offsets, start, "right") - 1
-            columns = (anchor, docs[row + of], codes[row + of], start - offsets[of], count.astype(np.int64))
+            columns = (anchor.astype(np.uint32), docs[row + of], codes[row + of], (start - offsets[of]).astype(np.uint32), count.astype(np.uint16))
             cuts = [some[a:b] for a, b in zip(begin, [*begin[1:], len(some)])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int32()), *(pa.array([c[x].tobytes() for x in cuts], pa.binary()) for c in columns),
