@@ -72,17 +72,6 @@ def book_popularity_by_genre(spark: SparkSession, source: "str | Tables") -> Dat
             .orderBy("genre", F.desc("total_reviews"), "title"))
 
 
-BOOK_POPULARITY_BY_GENRE_SQL = """
-WITH bg AS (SELECT DISTINCT b.isbn, g.genre FROM books b, unnest(b.genres) AS g(genre) WHERE g.genre IS NOT NULL),
-r AS (SELECT DISTINCT pid, isbn, rating FROM posts WHERE kind = 'review')
-SELECT bg.genre, l.title, count(DISTINCT r.pid) AS total_reviews,
-       CAST(sum(r.rating) AS DOUBLE) / count(r.rating) AS avg_rating
-FROM bg JOIN books l ON bg.isbn = l.isbn LEFT JOIN r ON l.isbn = r.isbn
-GROUP BY bg.genre, l.title, l.isbn
-ORDER BY bg.genre, total_reviews DESC
-"""
-
-
 def genre_popularity(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per genre: books having it, distinct reviews of those books and their mean rating."""
     t = tables(spark, source)

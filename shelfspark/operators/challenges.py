@@ -263,15 +263,3 @@ def high_attainment_challenges(spark: SparkSession, source: "str | Tables",
             .select("did", "club", "goal", "participants",
                     (F.col("total").cast("double") / F.col("n")).alias("avg_achieved"))
             .orderBy(F.desc("avg_achieved"), "did"))
-
-
-HIGH_ATTAINMENT_CHALLENGES_SQL = """
-WITH pr AS (SELECT DISTINCT did, uid, achieved FROM enrolments WHERE achieved IS NOT NULL)
-SELECT d.did, g.name AS club, d.goal, count(DISTINCT pr.uid) AS participants,
-       CAST(sum(pr.achieved) AS DOUBLE) / count(*) AS avg_achieved
-FROM challenges d LEFT JOIN clubs g ON d.gid = g.gid
-JOIN pr ON pr.did = d.did
-GROUP BY d.did, g.name, d.goal
-HAVING sum(pr.achieved) > d.goal * 0.7 * count(*)
-ORDER BY avg_achieved DESC
-"""

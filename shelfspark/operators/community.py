@@ -37,16 +37,6 @@ def members_of_all_clubs(spark: SparkSession, source: "str | Tables", category:
             .select("uid", "name"))
 
 
-MEMBERS_OF_ALL_CLUBS_SQL = """
-SELECT u.uid, u.name FROM users u
-WHERE NOT EXISTS (
-  SELECT g.gid FROM clubs g WHERE g.category = 'Fantasia'
-  EXCEPT
-  SELECT p.gid FROM memberships p WHERE p.uid = u.uid
-)
-"""
-
-
 def clubs_missing_for_user(spark: SparkSession, source: "str | Tables", uid: int | None = None,
                            category: str = FANTASY) -> DataFrame:
     """Clubs of ``category`` that a user has not joined; ``uid`` defaults to the lowest member uid."""
@@ -149,15 +139,6 @@ def silent_members(spark: SparkSession, source: "str | Tables") -> DataFrame:
             .orderBy(F.desc("total_clubs"), "uid"))
 
 
-SILENT_MEMBERS_SQL = """
-SELECT u.uid, u.name, u.email, count(DISTINCT m.gid) AS total_clubs
-FROM users u JOIN memberships m ON u.uid = m.uid
-WHERE NOT EXISTS (SELECT 1 FROM posts p WHERE p.uid = u.uid)
-GROUP BY u.uid, u.name, u.email
-ORDER BY total_clubs DESC
-"""
-
-
 def prolific_posters(spark: SparkSession, source: "str | Tables", more_than: int = 2) -> DataFrame:
     """Users with more than ``more_than`` posts, counting a post once per club it was posted in.
 
@@ -178,17 +159,6 @@ def prolific_posters(spark: SparkSession, source: "str | Tables", more_than: int
             .orderBy(F.desc("total_posts")))
 
 
-PROLIFIC_POSTERS_SQL = """
-WITH p AS (SELECT DISTINCT pid, uid, club_ids FROM posts),
-pg AS (SELECT DISTINCT p.pid, g.gid FROM p, unnest(p.club_ids) AS g(gid) WHERE g.gid IS NOT NULL)
-SELECT u.name, count(p.pid) AS total_posts, count(DISTINCT pg.gid) AS clubs_posted_in
-FROM users u LEFT JOIN p ON u.uid = p.uid LEFT JOIN pg ON p.pid = pg.pid
-GROUP BY u.uid, u.name
-HAVING count(p.pid) > 2
-ORDER BY total_posts DESC
-"""
-
-
 def user_stats_from(t: Tables) -> DataFrame:
     """Per users row: reviews, discussions, all posts and distinct clubs (0 when none)."""
     per_post = t.posts.groupBy("uid", "pid").agg(
@@ -243,18 +213,6 @@ def active_users_by_followers(spark: SparkSession, source: "str | Tables", more_
             .orderBy(F.desc("followers")))
 
 
-ACTIVE_USERS_BY_FOLLOWERS_SQL = f"""
-WITH eu AS ({USER_STATS_SQL})
-SELECT eu.name, eu.total_reviews, eu.total_discussions, eu.total_posts, eu.total_clubs,
-       count(DISTINCT s.follower_uid) AS followers
-FROM eu JOIN follows s ON eu.uid = s.followed_uid
-WHERE eu.total_posts > 1
-GROUP BY eu.uid, eu.name, eu.total_reviews, eu.total_discussions, eu.total_posts, eu.total_clubs
-HAVING count(DISTINCT s.follower_uid) > 0
-ORDER BY followers DESC
-"""
-
-
 def user_posts(spark: SparkSession, source: "str | Tables", uid: int | None = None) -> DataFrame:
     """One user's posts, newest first, with the reviewed book's title; ``uid`` defaults to the lowest poster."""
     t = tables(spark, source)

@@ -136,13 +136,14 @@ class _Iterate:
         return kept, obs.get
 
 
-def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds: int = 200) -> DataFrame:
+def follower_communities(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Connected components of the undirected follow graph, labelled by their smallest uid.
 
-    Min-label propagation with pointer jumping: each round every node takes the smallest label
-    among itself and its neighbours, then the label of its label. Jumping halves chains, so the
-    rounds grow with the logarithm of the diameter on path-like components. Each round is one
-    job, which writes the round's checkpoint and counts the changed labels on the way.
+    Min-label propagation with hooking and pointer jumping: each round every node takes the
+    smallest label among itself and its neighbours and offers it to the node that its old label
+    names, then takes the label of its label. So whole groups join in one round, and a chain of
+    any numbering needs few rounds. Each round is one job, which writes the round's checkpoint and
+    counts the changed labels on the way. The loop ends only when no label changes.
     """
     t = tables(spark, source)
     ensure_checkpoint_dir(spark)
@@ -157,10 +158,12 @@ def follower_communities(spark: SparkSession, source: "str | Tables", max_rounds
         nodes.join(und.groupBy(F.col("src").alias("uid")).agg(F.min("dst").alias("m")), "uid", "left")
         .select("uid", F.least("uid", F.coalesce("m", "uid")).alias("label")))
     it = _Iterate()
-    for _ in range(max_rounds):
+    while True:
         seen = (und.join(labels.withColumnRenamed("uid", "src"), "src")
                 .groupBy(F.col("dst").alias("uid")).agg(F.min("label").alias("m")))
-        stepped = (labels.join(seen, "uid", "left")
+        hooked = labels.join(seen, "uid").groupBy("label").agg(F.min("m").alias("m")).select(F.col("label").alias("uid"), "m")
+        offered = seen.unionByName(hooked).groupBy("uid").agg(F.min("m").alias("m"))
+        stepped = (labels.join(offered, "uid", "left")
                    .select("uid", F.col("label").alias("old"),
                            F.least("label", F.coalesce("m", "label")).alias("label")))
         jumped = (stepped.alias("a")
@@ -201,7 +204,7 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
     source), contributions are summed per target and the teleport and dangling terms added.
     Writing the iteration's checkpoint also observes the largest relative change and the next
     dangling mass. Iterations stop when every score moved by less than ``tol``
-    relative to itself.
+    relative to itself; a run that has not settled after ``max_iter`` iterations fails.
 
     ``initial`` (uid, rank), for example yesterday's result, is a warm start: nodes it lacks
     start at 1/N and the vector is rescaled to sum to 1. The fixed point does not depend on the
@@ -247,5 +250,5 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
         ranks = kept.drop("old")
         dangling_mass = stats["d"] or 0.0
         if stats["rel"] is not None and stats["rel"] < tol:
-            break
-    return ranks.select("uid", "rank")
+            return ranks.select("uid", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations; raise max_iter or tol")

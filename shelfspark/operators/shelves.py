@@ -288,20 +288,6 @@ def most_favourited_books(spark: SparkSession, source: "str | Tables", more_than
             .orderBy(F.desc("favourite_bookcases"), "title"))
 
 
-MOST_FAVOURITED_BOOKS_SQL = f"""
-SELECT bk.title, count(DISTINCT s.eid) AS favourite_bookcases,
-       string_agg(DISTINCT u.name, ', ' ORDER BY u.name) AS favourited_by
-FROM ({SHELF_STATE_SQL}) s
-JOIN bookcases b ON s.eid = b.eid
-JOIN users u ON b.uid = u.uid
-JOIN books bk ON bk.isbn = s.isbn
-WHERE s.shelf = 'Favoritos'
-GROUP BY bk.isbn, bk.title
-HAVING count(DISTINCT s.eid) > 1
-ORDER BY favourite_bookcases DESC
-"""
-
-
 def co_read_books(spark: SparkSession, source: "str | Tables", min_readers: int = 5,
                   split_size: int = 10_000) -> DataFrame:
     """Pairs of books read by at least ``min_readers`` common users.

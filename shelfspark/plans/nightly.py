@@ -8,18 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import catalogue, challenges, community, polls, sales, shelves
-from shelfspark.operators.catalogue import BOOK_POPULARITY_BY_GENRE_SQL, MULTI_GENRE_AUTHORS_SQL
-from shelfspark.operators.challenges import HIGH_ATTAINMENT_CHALLENGES_SQL, LIST_CHALLENGES_SQL
-from shelfspark.operators.community import (
-    ACTIVE_USERS_BY_FOLLOWERS_SQL,
-    MEMBERS_OF_ALL_CLUBS_SQL,
-    PROLIFIC_POSTERS_SQL,
-    SILENT_MEMBERS_SQL,
-    USER_STATS_SQL,
-)
-from shelfspark.operators.polls import POPULAR_POLLS_SQL
-from shelfspark.operators.sales import TOP_BUYERS_SQL
-from shelfspark.operators.shelves import MOST_FAVOURITED_BOOKS_SQL
 from shelfspark.plans.jobs import open_store
 from shelfspark.sources.store import TableStore
 from shelfspark.sources.tables import Tables, tables
@@ -63,23 +51,3 @@ def nightly_reports(spark: SparkSession, source: "str | Tables",
     counts = [st.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
               for name in NIGHTLY_REPORTS]
     return reduce(DataFrame.unionByName, counts)
-
-
-# Reference counts in DuckDB: each report's own statement, counted.
-_REPORT_SQL = {
-    "list_challenges": LIST_CHALLENGES_SQL,
-    "members_of_all_clubs": MEMBERS_OF_ALL_CLUBS_SQL,
-    "multi_genre_authors": MULTI_GENRE_AUTHORS_SQL,
-    "prolific_posters": PROLIFIC_POSTERS_SQL,
-    "book_popularity_by_genre": BOOK_POPULARITY_BY_GENRE_SQL,
-    "high_attainment_challenges": HIGH_ATTAINMENT_CHALLENGES_SQL,
-    "active_users_by_followers": ACTIVE_USERS_BY_FOLLOWERS_SQL,
-    "popular_polls": POPULAR_POLLS_SQL,
-    "top_buyers": TOP_BUYERS_SQL,
-    "most_favourited_books": MOST_FAVOURITED_BOOKS_SQL,
-    "silent_members": SILENT_MEMBERS_SQL,
-    "user_stats": USER_STATS_SQL,
-}
-NIGHTLY_REPORTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in _REPORT_SQL.items()
-)

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from builders import T0, change, d, make_tables
-from conftest import rows_of
+from comparing import rows_of
 from shelfspark.operators import challenges
 from shelfspark.operators.challenges import enrolment_windows, stored_completions
 from shelfspark.operators.completions import apply_change_batch, replay_completions

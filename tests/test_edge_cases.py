@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from builders import T0, change, d, make_tables, ts, user
-from conftest import rows_of
+from comparing import rows_of
 from shelfspark.operators import catalogue, challenges, community, graph, polls, sales, shelves
 
 

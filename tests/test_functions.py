@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from shelfspark.functions import month_start, normal_email, utc_date
 from shelfspark.functions.prefix import neighbour_value, running_sum
 

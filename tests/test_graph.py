@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from shelfspark.operators import graph, polls, shelves
 from shelfspark.sources.tables import Tables
@@ -65,7 +66,7 @@ def test_pagerank_matches_power_iteration(spark, tiny):
 
 
 def test_approximate_counts_stay_within_five_percent(spark, small):
-    from conftest import duck_rows
+    from comparing import duck_rows
     for query, sql in [(shelves.approx_distinct_readers, shelves.APPROX_DISTINCT_READERS_EXACT_SQL),
                        (polls.approx_poll_voters, polls.APPROX_POLL_VOTERS_EXACT_SQL)]:
         _, exact = duck_rows(small, sql)
@@ -83,3 +84,16 @@ def test_pagerank_warm_start_reaches_the_same_ranks(spark, tiny):
     assert set(warm) == set(coldmap)
     for uid, rank in coldmap.items():
         assert abs(warm[uid] - rank) <= 1e-7 * rank
+
+
+def test_a_long_randomly_numbered_chain_is_one_community(spark):
+    order = np.random.default_rng(7).permutation(1200).tolist()
+    follows = spark.createDataFrame([(a, b, None) for a, b in zip(order, order[1:])],
+                                    "follower_uid long, followed_uid long, followed_at timestamp")
+    got = graph.follower_communities(spark, Tables.of(spark, follows=follows)).collect()
+    assert {(r.community, r.size) for r in got} == {(0, 1200)} and len(got) == 1200
+
+
+def test_ranks_that_have_not_settled_are_not_returned(spark, tiny):
+    with pytest.raises(RuntimeError, match="still change"):
+        graph.reader_influence_rank(spark, tiny, max_iter=2)

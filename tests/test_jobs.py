@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import rows_of
+from comparing import rows_of
 from shelfspark.operators import challenges, community
 from shelfspark.operators.challenges import merge_completions, stored_completions
 from shelfspark.plans import incremental, nightly, sql

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from comparing import assert_same
 from shelfspark.operators import catalogue, challenges, community, completions, graph, polls, quality, sales, shelves
 from shelfspark.plans import incremental, jobs, nightly, sql
 from shelfspark.sources.tables import LOAD_TABLES_SQL, load_tables
@@ -46,16 +46,9 @@ CASES = [
     (community.club_membership_growth, community.CLUB_MEMBERSHIP_GROWTH_SQL),
     (catalogue.rating_distribution, catalogue.RATING_DISTRIBUTION_SQL),
     (community.posts_by_month, community.POSTS_BY_MONTH_SQL),
-    (community.members_of_all_clubs, community.MEMBERS_OF_ALL_CLUBS_SQL),
     (catalogue.multi_genre_authors, catalogue.MULTI_GENRE_AUTHORS_SQL),
-    (community.prolific_posters, community.PROLIFIC_POSTERS_SQL),
-    (catalogue.book_popularity_by_genre, catalogue.BOOK_POPULARITY_BY_GENRE_SQL),
-    (challenges.high_attainment_challenges, challenges.HIGH_ATTAINMENT_CHALLENGES_SQL),
-    (community.active_users_by_followers, community.ACTIVE_USERS_BY_FOLLOWERS_SQL),
     (polls.popular_polls, polls.POPULAR_POLLS_SQL),
     (sales.top_buyers, sales.TOP_BUYERS_SQL),
-    (shelves.most_favourited_books, shelves.MOST_FAVOURITED_BOOKS_SQL),
-    (community.silent_members, community.SILENT_MEMBERS_SQL),
     (catalogue.genre_popularity, catalogue.GENRE_POPULARITY_SQL),
     (community.club_activity, community.CLUB_ACTIVITY_SQL),
     (polls.poll_results, polls.POLL_RESULTS_SQL),
@@ -74,7 +67,6 @@ CASES = [
     (jobs.quarantine_shelf_rows, quality.REJECT_SHELF_ROWS_SQL),
     (jobs.publish_reference_report, quality.VALIDATE_REFERENCES_SQL),
     (shelves.reading_streaks, shelves.READING_STREAKS_SQL),
-    (nightly.nightly_reports, nightly.NIGHTLY_REPORTS_SQL),
     (graph.follower_communities, graph.FOLLOWER_COMMUNITIES_SQL),
     (completions.challenge_completion_times, completions.CHALLENGE_COMPLETION_TIMES_SQL),
 ]

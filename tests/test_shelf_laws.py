@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from shelfspark.operators import community, shelves
 from shelfspark.operators.shelves import change_marks, entries_of, last_changes, shelf_state_from
 from shelfspark.sources.tables import Tables

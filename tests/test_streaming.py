@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from shelfspark.operators import challenges, shelves
 from shelfspark.sources.tables import Tables
 from shelfspark.streaming import shelf_stream
