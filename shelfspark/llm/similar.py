@@ -25,6 +25,8 @@ PERCENT = 75
 FURTHER_ORDERS = (11, 23)
 # Runs of up to this many texts sharing a token are paired in full at once; see candidate_rows.
 SHORT_RUN = 8
+# How many of a set's runs tell whether a pair was already given in an earlier run.
+LEADING_RUNS = 16
 # Passes that join the clear cases before all open pairs are compared.
 EARLY_PASSES = 2
 # At most this many shingles are ranked as common, and so come last in every order.
@@ -248,6 +250,26 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
                     public(F.coalesce("least", "doc")).alias("component")))
 
 
+def _apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a long run and lie in different components.
+
+    Sets that share one first token mostly share dozens. Each member brings the first few runs of
+    its set, and a pair is given only in the lowest run that both name there; a pair without such
+    a run is given in every run that it shares. ``shared`` is set high enough for any pair, since
+    runs are not counted here.
+    """
+    members = stored(members)
+    leads = members.groupBy("a").agg(F.slice(F.array_sort(F.collect_list("run")), 1, LEADING_RUNS).alias("lead"))
+    members = stored(members.join(leads, "a").select(
+        "run", "root_a", "a", "size", F.filter("lead", lambda run: run < F.col("run")).alias("before")))
+    others = members.toDF("run", "root_b", "b", "size_b", "before_b")
+    return (members.join(others, "run")
+            .filter("a < b and root_a <> root_b")
+            .filter(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+            .filter(~F.arrays_overlap("before", "before_b"))
+            .withColumn("shared", F.col("size").cast("bigint")))
+
+
 def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between set codes that join all similar sets.
 
@@ -276,16 +298,16 @@ def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) ->
         ends = members.groupBy("run").agg(*(f(F.struct("root_a", "a", "size")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
         ends = ends.filter("low.root_a < high.root_a")
         if last:
-            members = stored(members.join(ends.select("run"), "run"))
-            across = members.join(members.toDF("run", "root_b", "b", "size_b"), "run").filter("a < b and root_a <> root_b")
+            across = _apart(members.join(ends.select("run"), "run"), percent)
         else:
             other = F.when(F.col("root_a") == F.col("low.root_a"), F.col("high")).otherwise(F.col("low"))
             across = members.join(ends, "run").withColumn("other", other).select(
                 *(F.when(F.col("a") < F.col("other.a"), x).otherwise(y).alias(n) for x, y, n in (
                     (F.col("a"), F.col("other.a"), "a"), (F.col("other.a"), F.col("a"), "b"),
-                    (F.col("size"), F.col("other.size"), "size"), (F.col("other.size"), F.col("size"), "size_b"))))
+                    (F.col("size"), F.col("other.size"), "size"), (F.col("other.size"), F.col("size"), "size_b"))),
+                F.lit(1).cast("bigint").alias("shared"))
         pairs = (rooted(rooted(short, "a"), "b").filter("root_a <> root_b").select(*pair, "shared")
-                 .unionAll(across.select(*pair, F.lit(1).cast("bigint")))
+                 .unionAll(across.select(*pair, "shared"))
                  .groupBy(*pair).agg(F.sum("shared").alias("shared"))
                  .filter(F.col("shared") >= tokens_needed(F.col("size"), F.col("size_b"), percent))
                  .filter(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
