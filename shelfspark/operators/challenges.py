@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.shelves import SHELF_STATE_SQL, read_entries
+from shelfspark.operators.shelves import SHELF_STATE_SQL, read_entries, read_entries_in
 from shelfspark.sources.tables import Tables, tables
 
 
@@ -26,18 +26,20 @@ LIST_CHALLENGES_SQL = "SELECT did, goal, end_date FROM challenges ORDER BY did"
 
 
 def stored_completions(t: Tables) -> DataFrame:
-    """Stored completions: distinct (did, uid, achieved) of enrolments with an achieved value."""
-    return (t.enrolments.filter(F.col("achieved").isNotNull())
-            .select("did", "uid", F.col("achieved").cast("int").alias("achieved")).distinct())
+    """Stored completions: distinct (did, uid, achieved) of enrolments with an achieved value.
+
+    A maintained table handed over with ``t.preset(completions=...)`` takes their place.
+    """
+    return t.derived("completions", lambda tt: (
+        tt.enrolments.filter(F.col("achieved").isNotNull())
+        .select("did", "uid", F.col("achieved").cast("int").alias("achieved")).distinct()))
 
 
 def completed_challenges(spark: SparkSession, source: "str | Tables", uid: int | None = None) -> DataFrame:
     """One user's stored completions (did, achieved); ``uid`` defaults to the lowest enrolled uid."""
     t = tables(spark, source)
-    enr = t.enrolments
-    who = enr.agg(F.min("uid")).scalar() if uid is None else F.lit(uid)
-    return (enr.filter((F.col("uid") == who) & F.col("achieved").isNotNull())
-            .select("did", "achieved").distinct())
+    who = t.enrolments.agg(F.min("uid")).scalar() if uid is None else F.lit(uid)
+    return stored_completions(t).filter(F.col("uid") == who).select("did", "achieved").distinct()
 
 
 COMPLETED_CHALLENGES_SQL = """
@@ -208,17 +210,21 @@ def challenge_participants(spark: SparkSession, source: "str | Tables", did: int
     """Everyone enrolled in one challenge with progress, stored completion and goal status.
 
     ``did`` defaults to the lowest did with enrolments. Progress is computed for that challenge's
-    enrolments only: the did filter reaches the enrolments scan before the reads are joined.
+    enrolments only, from the shelf changes of its participants' bookcases.
     """
     t = tables(spark, source)
     enr = t.enrolments
     which = enr.agg(F.min("did")).scalar() if did is None else F.lit(did)
     mine = enr.filter(F.col("did") == which)
-    people = mine.groupBy("did", "uid").agg(
-        F.min("start_date").alias("start_date"), F.max("achieved").alias("stored"))
+    kept = (stored_completions(t).filter(F.col("did") == which)
+            .groupBy(F.col("uid").alias("_uid")).agg(F.max("achieved").alias("stored")))
+    people = (mine.groupBy("did", "uid").agg(F.min("start_date").alias("start_date"))
+              .join(kept, F.col("uid").eqNullSafe(F.col("_uid")), "left").drop("_uid"))
     windows = people.select("did", "uid", "start_date").join(
         t.challenges.select("did", "end_date", "goal"), "did")
-    prog = progress_from(windows, read_entries(t)).select("uid", F.col("achieved").alias("progress"))
+    cases = t.bookcases.select("eid", "uid").join(mine.select("uid"), "uid", "left_semi")
+    reads = read_entries_in(t, cases)
+    prog = progress_from(windows, reads).select("uid", F.col("achieved").alias("progress"))
     goal = t.challenges.select("did", "goal")
     return (people.join(prog, "uid", "left").join(goal, "did", "left")
             .select("uid", "start_date",
@@ -250,9 +256,7 @@ def high_attainment_challenges(spark: SparkSession, source: "str | Tables",
     """
     t = tables(spark, source)
     exact_ratio = F.lit(Decimal(str(ratio)))
-    pairs = (t.enrolments.filter(F.col("achieved").isNotNull())
-             .select("did", "uid", "achieved").distinct())
-    per_did = pairs.groupBy("did").agg(
+    per_did = stored_completions(t).groupBy("did").agg(
         F.count_distinct("uid").alias("participants"),
         F.sum("achieved").alias("total"), F.count(F.lit(1)).alias("n"))
     clubs = t.clubs.select(F.col("gid"), F.col("name").alias("club"))

@@ -88,12 +88,12 @@ FROM o LEFT JOIN pv ON pv.pid = o.pid
 """
 
 
-def approx_poll_voters(spark: SparkSession, source: "str | Tables", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct voters per poll (HyperLogLog++, merged map-side)."""
+def approx_poll_voters(spark: SparkSession, source: "str | Tables", lg_k: int = 14) -> DataFrame:
+    """Estimated distinct voters per poll (HyperLogLog sketch of 2^``lg_k`` cells, merged map-side)."""
     t = tables(spark, source)
     votes = t.votes.select("option_id", "uid")
     return (poll_options(t).join(votes, "option_id").groupBy("pid")
-            .agg(F.greatest(F.approx_count_distinct("uid", rsd), F.lit(1)).cast("bigint").alias("voters")))
+            .agg(F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)), F.lit(1)).cast("bigint").alias("voters")))
 
 
 APPROX_POLL_VOTERS_EXACT_SQL = """

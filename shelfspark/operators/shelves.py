@@ -74,6 +74,19 @@ def read_entries(t: Tables) -> DataFrame:
     return owned_entries(t, READ_SHELF).select("eid", "isbn", "added_on", "uid")
 
 
+def read_entries_in(t: Tables, cases: DataFrame) -> DataFrame:
+    """Read-shelf entries of a few bookcases, joined to ``cases`` (eid and further columns).
+
+    The change log is reduced to these bookcases before it is aggregated; a preset shelf state is
+    filtered instead.
+    """
+    if t.is_preset("shelf_state"):
+        entries = state(t)
+    else:
+        entries = shelf_state_from(t.shelf_changes.join(cases.select("eid"), "eid", "left_semi"))
+    return entries.filter(F.col("shelf") == F.lit(READ_SHELF)).join(cases, "eid")
+
+
 # ---------------------------------------------------------------------------------------------
 # Shelf state tables
 
@@ -192,8 +205,7 @@ def books_read(spark: SparkSession, source: "str | Tables", uid: int | None = No
     cases = t.bookcases.select("eid", "uid")
     who = cases.agg(F.min("uid")).scalar() if uid is None else F.lit(uid)
     mine = cases.filter(F.col("uid") == who).select("eid")
-    return (state(t).filter(F.col("shelf") == F.lit(READ_SHELF))
-            .join(mine, "eid")
+    return (read_entries_in(t, mine)
             .select("eid", "isbn", "shelf", "added_on")
             .orderBy(F.asc_nulls_last("added_on"), "eid", "isbn"))
 
@@ -269,20 +281,20 @@ def most_favourited_books(spark: SparkSession, source: "str | Tables", more_than
     """Books on the favourites shelf of more than ``more_than`` bookcases, with their owners' names.
 
     A bookcase has one owner, so favourites are first counted per (book, owner name), which
-    collapses each name to one row, and then per book: the bookcase counts add up and the
-    non-null names form the list. One pass over the shelf state, no self-join. The list is the
-    requested output, so its length is the length of the answer.
+    collapses each name to one row, and then per book. Names are gathered only for books that are
+    known and on enough shelves, so the lists built are those of the answer.
     """
     t = tables(spark, source)
     owners = t.bookcases.select("eid", "uid").join(t.users.select("uid", "name"), "uid")
     favs = (state(t).filter(F.col("shelf") == F.lit(FAVOURITES_SHELF))
             .join(owners, "eid").select("isbn", "eid", "name"))
     per_name = favs.groupBy("isbn", "name").agg(F.count_distinct("eid").alias("cases"))
-    per_book = (per_name.groupBy("isbn")
-                .agg(F.sum("cases").alias("favourite_bookcases"),
-                     F.array_sort(F.collect_list("name")).alias("names"))
-                .filter(F.col("favourite_bookcases") > F.lit(more_than)))
-    return (per_book.join(t.books.select("isbn", "title"), "isbn")
+    chosen = (per_name.groupBy("isbn").agg(F.sum("cases").alias("favourite_bookcases"))
+              .filter(F.col("favourite_bookcases") > F.lit(more_than))
+              .join(t.books.select("isbn", "title"), "isbn"))
+    names = (per_name.join(chosen.select("isbn"), "isbn", "left_semi")
+             .groupBy("isbn").agg(F.array_sort(F.collect_list("name")).alias("names")))
+    return (chosen.join(names, "isbn")
             .select("title", F.col("favourite_bookcases").cast("bigint"),
                     F.when(F.size("names") > 0, F.array_join("names", ", ")).alias("favourited_by"))
             .orderBy(F.desc("favourite_bookcases"), "title"))
@@ -330,8 +342,8 @@ GROUP BY 1, 2 HAVING count(DISTINCT a.uid) >= 5
 """
 
 
-def approx_distinct_readers(spark: SparkSession, source: "str | Tables", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct owners per book on the read shelf (HyperLogLog++, ``rsd`` error).
+def approx_distinct_readers(spark: SparkSession, source: "str | Tables", lg_k: int = 14) -> DataFrame:
+    """Estimated distinct owners per book on the read shelf (HyperLogLog sketch of 2^``lg_k`` cells).
 
     The sketch is merged map-side, so a book held by a third of all bookcases costs one small
     register array per task instead of a shuffle of its readers.
@@ -339,7 +351,7 @@ def approx_distinct_readers(spark: SparkSession, source: "str | Tables", rsd: fl
     t = tables(spark, source)
     reads = read_entries(t).filter(F.col("isbn").isNotNull())
     return reads.groupBy("isbn").agg(
-        F.greatest(F.approx_count_distinct("uid", rsd), F.lit(1)).cast("bigint").alias("readers"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)), F.lit(1)).cast("bigint").alias("readers"))
 
 
 APPROX_DISTINCT_READERS_EXACT_SQL = f"""

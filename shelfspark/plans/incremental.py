@@ -30,7 +30,7 @@ from shelfspark.operators.shelves import (
     state,
 )
 from shelfspark.plans.jobs import open_store
-from shelfspark.schemas import SHELF_STATE_DDL, USER_STATS_DDL
+from shelfspark.schemas import COMPLETIONS_DDL, SHELF_STATE_DDL, USER_STATS_DDL
 from shelfspark.session import stored
 from shelfspark.sources.store import TableStore
 from shelfspark.sources.tables import Tables, tables
@@ -46,7 +46,9 @@ def _cutoff(df: DataFrame, col: str, cutoff) -> "F.Column":
 
 def refresh_user_stats(spark: SparkSession, source: "str | Tables", cutoff=None,
                        store: "TableStore | str | None" = None) -> DataFrame:
-    """Refresh the stored user_stats for users touched by posts or memberships since ``cutoff``.
+    """Refresh the stored user_stats for users touched since ``cutoff``.
+
+    Touched are users with newer posts or memberships, new users, and users with a new name.
 
     The stored table is read from ``store``; when the store holds none yet, it is first built
     from the rows before the cutoff (null times count as before). Touched users are recomputed
@@ -65,8 +67,12 @@ def refresh_user_stats(spark: SparkSession, source: "str | Tables", cutoff=None,
                             memberships=t.memberships.filter(before("joined_at")))
         st.publish({"user_stats": user_stats_from(old)})
         stored = st.read("user_stats", USER_STATS_DDL)
+    known = stored.select(F.col("uid").alias("_uid"), F.col("name").alias("_name"))
+    unknown = t.users.join(
+        known, (F.col("uid") == F.col("_uid")) & F.col("name").eqNullSafe(F.col("_name")), "left_anti")
     touched = (t.posts.filter(~before("posted_at")).select("uid")
                .unionByName(t.memberships.filter(~before("joined_at")).select("uid"))
+               .unionByName(unknown.select("uid"))
                .filter(F.col("uid").isNotNull()).distinct())
 
     def only(df: DataFrame) -> DataFrame:
@@ -106,8 +112,9 @@ def append_read_books(spark: SparkSession, source: "str | Tables", requests: Dat
                       store: "TableStore | str | None" = None) -> DataFrame:
     """Put requested books on the read shelf and publish the new shelf state with completions.
 
-    ``requests`` holds (eid, isbn) rows; ``base`` is the shelf state to append to (default: the
-    current one) and ``completions`` the stored completions (default: those in enrolments).
+    ``requests`` holds (eid, isbn) rows. ``base`` is the shelf state to append to and
+    ``completions`` the stored completions. Both default to the latest ones in ``store``, so
+    appends add up and only the new rows are written; a new store starts from the tables.
     Requests are validated (:func:`check_read_requests`); rejected ones are quarantined with
     their reason, accepted ones added as (eid, isbn, 'Lidos', read_date), read_date defaulting
     to today's UTC date. The owners of accepted requests get their completions recomputed over
@@ -116,8 +123,13 @@ def append_read_books(spark: SparkSession, source: "str | Tables", requests: Dat
     """
     t = tables(spark, source)
     st = open_store(spark, store, "add_read_books")
-    # The base feeds validation, the new state and the owners' reads: store it once.
-    base = stored(state(t) if base is None else base)
+    held = st.read("shelf_state", SHELF_STATE_DDL) if base is None else None
+    if held is not None:
+        base = held
+        completions = st.read("completions", COMPLETIONS_DDL) if completions is None else completions
+    else:
+        # The base feeds validation, the new state and the owners' reads: store it once.
+        base = stored(state(t) if base is None else base)
     checked = check_read_requests(t, base, requests).persist()
     day = F.current_date() if read_date is None else (
         read_date if isinstance(read_date, F.Column) else F.lit(read_date).cast("date"))
@@ -132,8 +144,9 @@ def append_read_books(spark: SparkSession, source: "str | Tables", requests: Dat
     fresh = completions_from(progress_from(windows, reads), t.challenges)
     merged = merge_completions(stored_completions(t) if completions is None else completions, fresh)
     try:
-        st.publish({"shelf_state": new_state, "completions": merged,
-                    "rejected_requests": checked.filter(F.col("reason").isNotNull())}, parallelism=3)
+        st.publish({"shelf_state": new_state if held is None else accepted, "completions": merged,
+                    "rejected_requests": checked.filter(F.col("reason").isNotNull())},
+                   parallelism=3, appended=None if held is None else {"shelf_state"})
     finally:
         checked.unpersist()
     return st.read("shelf_state", SHELF_STATE_DDL)

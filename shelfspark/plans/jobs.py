@@ -84,9 +84,16 @@ def _quarantine(spark: SparkSession, checked: DataFrame, rejected_cols: list[str
 
 def quarantine_shelf_rows(spark: SparkSession, source: "str | Tables",
                           store: "TableStore | str | None" = None) -> DataFrame:
-    """Split insert/update shelf changes into accepted rows and rejected (seq, reason) rows."""
-    checked = quality.shelf_row_checks(tables(spark, source)).select(
-        "seq", "op", "eid", "isbn", "shelf", "added_on", "changed_at", "reason")
+    """Split shelf changes into accepted rows and rejected (seq, reason) inserts and updates.
+
+    Deletes pass unchecked: without them, a state built from the accepted rows would bring deleted
+    entries back.
+    """
+    t = tables(spark, source)
+    columns = ["seq", "op", "eid", "isbn", "shelf", "added_on", "changed_at", "reason"]
+    deletes = (t.shelf_changes.filter(F.col("op") == F.lit("delete")).distinct()
+               .withColumn("reason", F.lit(None).cast("string")))
+    checked = quality.shelf_row_checks(t).select(*columns).unionByName(deletes.select(*columns))
     return _quarantine(spark, checked, ["seq", "reason"], store, "reject_shelf_rows")
 
 
@@ -116,7 +123,7 @@ def publish_reference_report(spark: SparkSession, source: "str | Tables",
     try:
         st.publish({
             "violations": quality.reference_counts(spark, dangling),
-            "quarantine": dangling.repartition("table", "column"),
+            "quarantine": dangling.repartitionByRange("table", "column", "value"),
         }, parallelism=2, partition_by={"quarantine": ["table", "column"]})
     finally:
         dangling.unpersist()

@@ -70,6 +70,7 @@ class Tables:
         self.strict = strict
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
+        self._preset: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -100,11 +101,16 @@ class Tables:
 
         Lookups and reports on a preset shelf state read that table instead of aggregating the
         whole change log. Known keys: ``shelf_state`` (eid, isbn, shelf, added_on),
-        ``user_stats`` and ``challenge_progress`` (did, uid, achieved).
+        ``user_stats``, ``challenge_progress`` and ``completions`` (both did, uid, achieved).
         """
         self._derived.update(derived)
+        self._preset.update(derived)
         return self
 
+    def is_preset(self, key: str) -> bool:
+        """Whether a derived table was supplied by :meth:`preset`."""
+        return key in self._preset
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
             return self.table(name)
