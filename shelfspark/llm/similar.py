@@ -26,11 +26,13 @@ FURTHER_ORDERS = (11, 23)
 # Runs of up to this many texts sharing a token are paired in full at once; see candidate_rows.
 SHORT_RUN = 8
 # How many of a set's runs tell whether a pair was already given in an earlier run.
-LEADING_RUNS = 16
+LEADING_RUNS = 8
 # Passes that join the clear cases before all open pairs are compared.
 EARLY_PASSES = 2
 # At most this many shingles are ranked as common, and so come last in every order.
 COMMON = 200_000
+# 64-bit words of a parity map; see parity_map.
+MAP_WORDS = 8
 _LAST_KEY = 2**63 - 1
 
 
@@ -49,6 +51,22 @@ def set_code(shingles: np.ndarray) -> np.int64:
     return mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))]))[0].astype(np.int64)
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """A map of fixed size whose bits tell if an odd number of the set's shingles fall on them.
+
+    A shingle that two sets share changes both maps alike. So the maps differ in no more bits than
+    there are shingles in just one of the sets.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * MAP_WORDS)).astype(np.int64), minlength=64 * MAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def maps_allow_link(map_a: Column, size_a: Column, map_b: Column, size_b: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough, given in how many bits their parity maps differ."""
+    differing = sum(F.bit_count(map_a[k].bitwiseXOR(map_b[k])) for k in range(MAP_WORDS))
+    return (100 + percent) * (size_a + size_b - differing) >= 2 * percent * (size_a + size_b)
+
+
 def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     """How many first tokens of a set must hold one of any set similar enough."""
     return size + (-percent * size // 100) + 1
@@ -233,12 +251,13 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     texts = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_KEY)).alias("doc"), F.col(text).alias("text"))
 
     def coded(batch: pa.RecordBatch):
-        sets = [(set_code(s), len(s)) for _, s in shingle_sets(batch.column("text"), width)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array([c for c, _ in sets]), pa.array([n for _, n in sets])],
-                                         names=["doc", "code", "n_shingles"])
+        codes, sizes, maps = zip(*((set_code(s), len(s), parity_map(s)) for _, s in shingle_sets(batch.column("text"), width)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(codes), pa.array(sizes), pa.array(maps, pa.list_(pa.int64()))],
+                                         names=["doc", "code", "n_shingles", "map"])
 
-    sets = stored(texts.mapInArrow(per_batch(coded), "doc bigint, code bigint, n_shingles bigint"))
-    reps = stored(sets.filter("n_shingles > 0").groupBy("code").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n")))
+    sets = stored(texts.mapInArrow(per_batch(coded), "doc bigint, code bigint, n_shingles bigint, map array<bigint>"))
+    reps = stored(sets.filter("n_shingles > 0").groupBy("code").agg(
+        F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("map").alias("map")))
     links = similar_sets(texts, reps, width, percent)
     roots = components(links).select(F.col("node").alias("code"), "root")
     named = (reps.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code")).select("code", "root", "doc"))
@@ -250,24 +269,29 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
                     public(F.coalesce("least", "doc")).alias("component")))
 
 
-def _apart(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a long run and lie in different components.
+def _apart(members: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a long run, lie in different components and may be similar.
 
     Sets that share one first token mostly share dozens. Each member brings the first few runs of
     its set, and a pair is given only in the lowest run that both name there; a pair without such
-    a run is given in every run that it shares. ``shared`` is set high enough for any pair, since
-    runs are not counted here.
+    a run is given in every run that it shares. Parity maps rule out most pairs that are not
+    similar, so variants of one text that lie far apart do not all meet. ``shared`` is set high
+    enough for any pair, since runs are not counted here.
     """
     members = stored(members)
     leads = members.groupBy("a").agg(F.slice(F.array_sort(F.collect_list("run")), 1, LEADING_RUNS).alias("lead"))
-    members = stored(members.join(leads, "a").select(
-        "run", "root_a", "a", "size", F.filter("lead", lambda run: run < F.col("run")).alias("before")))
-    others = members.toDF("run", "root_b", "b", "size_b", "before_b")
-    return (members.join(others, "run")
-            .filter("a < b and root_a <> root_b")
-            .filter(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-            .filter(~F.arrays_overlap("before", "before_b"))
-            .withColumn("shared", F.col("size").cast("bigint")))
+    leads = leads.join(reps.select(F.col("code").alias("a"), "map"), "a")
+    members = members.join(leads, "a").select(
+        "run", "root_a", "a", "size", F.filter("lead", lambda run: run < F.col("run")).alias("before"), "map")
+    # Both sides keep their column names, so that Spark shuffles the members once for both.
+    one, other = (lambda c: F.col(f"one.{c}")), (lambda c: F.col(f"other.{c}"))
+    return (members.alias("one").join(members.alias("other"), one("run") == other("run"))
+            .filter((one("a") < other("a")) & (one("root_a") != other("root_a")))
+            .filter(100 * F.least(one("size"), other("size")) >= percent * F.greatest(one("size"), other("size")))
+            .filter(maps_allow_link(one("map"), one("size"), other("map"), other("size"), percent))
+            .filter(~F.arrays_overlap(one("before"), other("before")))
+            .select(one("a").alias("a"), other("a").alias("b"), one("size").alias("size"), other("size").alias("size_b"),
+                    one("size").cast("bigint").alias("shared")))
 
 
 def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
@@ -298,7 +322,7 @@ def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) ->
         ends = members.groupBy("run").agg(*(f(F.struct("root_a", "a", "size")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
         ends = ends.filter("low.root_a < high.root_a")
         if last:
-            across = _apart(members.join(ends.select("run"), "run"), percent)
+            across = _apart(members.join(ends.select("run"), "run"), reps, percent)
         else:
             other = F.when(F.col("root_a") == F.col("low.root_a"), F.col("high")).otherwise(F.col("low"))
             across = members.join(ends, "run").withColumn("other", other).select(

@@ -75,6 +75,22 @@ def jaccard_groups(rows):
     return result
 
 
+def test_parity_maps_rule_out_distant_sets_only(spark):
+    random = np.random.default_rng(5)
+    rows, linked = [], []
+    for size, changed in [(n, int(n * share)) for n in (1, 8, 150, 2000) for share in (0, 0.1, 0.14, 0.16, 0.3, 1)]:
+        a = np.unique(random.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate((a[changed:], random.integers(0, 2**63, changed, dtype=np.uint64))))
+        both = len(np.intersect1d(a, b))
+        linked.append(100 * both >= 75 * (len(a) + len(b) - both))
+        rows.append((len(rows), similar.parity_map(a).tolist(), len(a), similar.parity_map(b).tolist(), len(b)))
+    table = spark.createDataFrame(rows, "i int, a array<bigint>, n int, b array<bigint>, m int")
+    allowed = table.select("i", similar.maps_allow_link(*(F.col(c) for c in ("a", "n", "b", "m")), 75)).collect()
+    allowed = [x for _, x in sorted(allowed)]
+    assert all(kept for kept, link in zip(allowed, linked) if link)
+    assert not allowed[16] and not allowed[17]
+
+
 def test_similar_texts_match_comparing_all_pairs(docs):
     want = jaccard_groups([(r.doc_id, r.text) for r in docs.collect()])
     assert Counter(map(tuple, similar.similar_texts(docs).collect())) == want
