@@ -185,16 +185,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
 
     Only texts that stand for a set in some pair send their shingles; a bitmap of fixed size, made
     from hashes of their keys, drops most others before the shuffle, and the join drops the rest.
-    The pairs form a grid of blocks by both codes, so a set with many partners is sent once to
-    each block of its row and column, not once per partner. The grid grows with the number of sets.
+    The pairs form half a grid of blocks by both codes, so a set with many partners is sent once to
+    each block that its side of the grid meets, not once per partner. The grid grows with the
+    shingles to compare.
     """
     of = lambda side: reps.select(F.col("code").alias(side), F.col("doc").alias(f"doc_{side}"), F.col("n").alias(f"n_{side}"))
     known = pairs.join(of("a"), "a").join(of("b"), "b")
     nodes = stored(known.select(F.col("a").alias("code"), F.col("doc_a").alias("doc"), F.col("n_a").alias("n"))
                    .unionAll(known.select("b", "doc_b", "n_b")).distinct())
     side = 8 + (nodes.agg(F.sum("n")).first()[0] or 0) // 10_000_000
-    spot_in = lambda code: F.pmod(F.xxhash64(code), F.lit(side))
-    placed = pairs.withColumn("block", spot_in("a") * side + spot_in("b"))
+    spots = [F.pmod(F.xxhash64(code), F.lit(side)) for code in ("a", "b")]
+    placed = pairs.withColumn("block", F.least(*spots) * side + F.greatest(*spots))
     cell = F.col("block").alias("cell")
     wanted = (placed.select(cell, F.col("a").alias("code")).unionAll(placed.select(cell, "b")).distinct()
               .join(nodes.select("code", "doc"), "code"))
