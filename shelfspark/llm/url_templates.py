@@ -35,11 +35,13 @@ def path_templates(paths: DataFrame, depth: int = 4, least_share: float = 0.02,
                    apart: float = 2.0) -> DataFrame:
     """Add ``template`` to rows of distinct ``host`` and ``path`` with counts ``n``, ``known`` and ``bad``.
 
-    The tree of a host is generalised level by level. A segment becomes ``*`` if it holds a digit, or
-    is rarer under its parent than ``least_count`` or ``least_share``. A frequent segment is merged
-    into ``*`` too if its share of bad pages lies within ``apart`` standard errors of its siblings',
-    or if neither has labelled pages. Segments below ``depth`` are one ``**``. Only counts per
-    segment are gathered, so a host of any size is split over many tasks.
+    The tree of a host is generalised level by level. Segments that hold a digit become ``#``. Words
+    merge only with siblings labelled alike: into ``?`` if none of their pages is labelled, into
+    ``*`` if all are. A word whose pages are labelled in part keeps its name, so labels of one word
+    never judge the pages of another. So does a word with ``least_count`` pages and ``least_share``
+    of its parent's, if only it or only its siblings have labels, or if its share of bad pages lies
+    more than ``apart`` standard errors from theirs. Segments below ``depth`` are one ``**``. Only
+    counts per segment are gathered, so a host of any size is split over many tasks.
     """
     rows = paths.withColumn("template", F.lit("")).withColumn("segments", F.split(F.ltrim(F.col("path"), F.lit("/")), "/"))
     for level in range(depth):
@@ -52,11 +54,14 @@ def path_templates(paths: DataFrame, depth: int = 4, least_share: float = 0.02,
         error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), F.col("known")) + F.try_divide(F.lit(1.0), rest_known)))
         gap = F.abs(F.try_divide(F.col("bad"), F.col("known")) - F.try_divide(rest_bad, rest_known))
         differs = F.when((F.col("known") > 0) & (rest_known > 0), gap > apart * error).otherwise((F.col("known") > 0) != (rest_known > 0))
-        literal = (~F.col("segment").rlike("[0-9]") & (F.col("n") >= least_count) & (F.col("n") >= least_share * F.col("all_n")) & differs)
-        names = each.join(every, ["host", "template"]).select("host", "template", "segment", literal.alias("literal"))
-        step = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        frequent = (F.col("n") >= least_count) & (F.col("n") >= least_share * F.col("all_n"))
+        in_part = (F.col("known") > 0) & (F.col("known") < F.col("n"))
+        name = (F.when(F.col("segment").rlike("[0-9]"), "#").when(in_part | (frequent & differs), F.col("segment"))
+                .when(F.col("known") > 0, "*").otherwise("?"))
+        names = each.join(every, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
+        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), "name"))
         rows = stored(rows.join(names, ["host", "template", "segment"], "left")
-                      .withColumn("template", F.concat("template", step)).drop("literal", "segment"))
+                      .withColumn("template", F.concat("template", step)).drop("name", "segment"))
     deeper = F.when(F.size("segments") > depth, "/**").otherwise("")
     return rows.withColumn("template", F.concat("template", deeper)).drop("segments")
 

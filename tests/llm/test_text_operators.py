@@ -253,6 +253,14 @@ def test_template_of_mostly_blocked_pages_is_blocked(spark):
     assert [r.verdict for r in got] == ["block"]
 
 
+def test_rare_blocked_words_do_not_block_their_siblings(spark):
+    urls = [f"http://{host}.com/{word}/{i}" for host, blocked in (("small", 3), ("large", 6)) for word, n in
+            (("de", blocked), ("fr", 2), ("it", 400 * (host == "large")), ("2024", 2)) for i in range(n)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_templates.judge_urls(pages, ["page_id"], rules=[("com", "/de/", "block")]).collect()
+    assert len(got) == len(urls) and all((r.verdict == "block") == r.path.startswith("/de/") for r in got)
+
+
 def test_main_text_leaves_page_furniture_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header>Site</header>
       <div id="cookie-notice">We use cookies</div><nav><ul><li><a href=x>Home</a><li>News</ul></nav>
