@@ -40,11 +40,14 @@ def path_templates(paths: DataFrame, depth: int = 4, least_share: float = 0.02,
     ``*`` if all are. A word whose pages are labelled in part keeps its name, so labels of one word
     never judge the pages of another. So does a word with ``least_count`` pages and ``least_share``
     of its parent's, if only it or only its siblings have labels, or if its share of bad pages lies
-    more than ``apart`` standard errors from theirs. Segments below ``depth`` are one ``**``. Only
-    counts per segment are gathered, so a host of any size is split over many tasks.
+    more than ``apart`` standard errors from theirs. This goes on for ``depth`` levels, and then until
+    no template with deeper segments holds both labelled and other pages; what is left below is one
+    ``**``. Only counts per segment are gathered, so a host of any size is split over many tasks.
     """
     rows = paths.withColumn("template", F.lit("")).withColumn("segments", F.split(F.ltrim(F.col("path"), F.lit("/")), "/"))
-    for level in range(depth):
+    level = 0
+    while level < depth or not (rows.filter(F.size("segments") > level).groupBy("host", "template")
+                                .agg(*(F.sum(c).alias(c) for c in ("n", "known"))).filter("known > 0 and known < n").isEmpty()):
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
         each = rows.filter("segment is not null").groupBy("host", "template", "segment").agg(
             *(F.sum(c).cast("double").alias(c) for c in ("n", "known", "bad")))
@@ -62,7 +65,8 @@ def path_templates(paths: DataFrame, depth: int = 4, least_share: float = 0.02,
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), "name"))
         rows = stored(rows.join(names, ["host", "template", "segment"], "left")
                       .withColumn("template", F.concat("template", step)).drop("name", "segment"))
-    deeper = F.when(F.size("segments") > depth, "/**").otherwise("")
+        level += 1
+    deeper = F.when(F.size("segments") > level, "/**").otherwise("")
     return rows.withColumn("template", F.concat("template", deeper)).drop("segments")
 
 

@@ -261,6 +261,13 @@ def test_rare_blocked_words_do_not_block_their_siblings(spark):
     assert len(got) == len(urls) and all((r.verdict == "block") == r.path.startswith("/de/") for r in got)
 
 
+def test_branches_far_down_a_path_are_judged_apart(spark):
+    pages = spark.createDataFrame([(i, f"http://h.com/a/b/c/d/e/{('bad', 'good')[i % 2]}/{i // 2}/x") for i in range(60)], "page_id long, url string")
+    rules = [("h.com", f"/a/b/c/d/e/bad/{k}/", "block") for k in range(10, 30)]
+    got = url_templates.judge_urls(pages, ["page_id"], rules=rules).collect()
+    assert len(got) == 60 and all((r.verdict == "block") == ("/bad/" in r.path) for r in got)
+
+
 def test_main_text_leaves_page_furniture_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header>Site</header>
       <div id="cookie-notice">We use cookies</div><nav><ul><li><a href=x>Home</a><li>News</ul></nav>
