@@ -27,28 +27,46 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 ENCLOSING = frozenset("table ul ol dl article section body html main div".split())
 # Elements that are never part of an article.
-ASIDE = frozenset("nav footer aside form button dialog menu head".split())
-# Words in class, id or role that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
-    r"alert|menu|nav|navbar|navigation|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|replies|respond|discussion|disqus|"
-    r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup|modal|widget|toolbar|pagination|skip)"
-    r"(?:$|[\s_-])", re.I)
+ASIDE = frozenset("nav footer aside button dialog menu head".split())
+# Names in class, id or role that mark page furniture: words of FURNITURE or FOREIGN, alone or joined to others and to PLACES.
+FURNITURE = frozenset(
+    "notice alert menu nav navbar navigation breadcrumb breadcrumbs sidebar side footer header masthead share sharing social related "
+    "recommended newsletter subscribe signup login popup modal widget toolbar pagination skip".split())
+# Words that never name a frame around the article.
+FOREIGN = frozenset("comment comments replies respond discussion disqus ad ads advert adverts advertisement advertising sponsor "
+                    "sponsored promo promotion banner cookie cookies consent gdpr".split())
+PLACES = frozenset(
+    "site page main global top bottom left right primary secondary inner outer area section box bar block list item items link links "
+    "button buttons icon icons form wrap wrapper container content group panel slot unit google gpt div post posts entry article "
+    "articles stories blog user reader thread mobile desktop sticky fixed wp to us".split())
 CONTENT = frozenset("html body main article h1 h2 h3 h4 h5 h6 p".split())
 
 
 class Node:
     """An element with its characters, tags, and those of them in links."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "doubtful")
 
     def __init__(self, tag: str, parent: "Node | None"):
         self.tag, self.parent, self.parts = tag, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.doubtful = False
 
 
-def _furniture(tag: str, attributes: str, node: Node) -> bool:
+def _named_furniture(attributes: str) -> bool | None:
+    """Whether a class, id or role names furniture; None if it may also be a frame around the article."""
+    found = False
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        words = {w for w in re.split("[-_]+", name) if w and not w.isdigit()}
+        if words <= FURNITURE | FOREIGN | PLACES and not words <= PLACES and not ("header" in words and words & {"post", "entry", "article"}):
+            if words & FOREIGN:
+                return True
+            found = None
+    return found
+
+
+def _furniture(tag: str, attributes: str, node: Node) -> bool | None:
     if tag in ASIDE:
         return True
     if tag in CONTENT:
@@ -59,7 +77,41 @@ def _furniture(tag: str, attributes: str, node: Node) -> bool:
                 return False
             node = node.parent
         return True
-    return bool(attributes) and any(FURNITURE.search(" ".join(m)) for m in _NAMES.findall(attributes))
+    named = _named_furniture(attributes) if attributes else False
+    return None if tag == "form" and named is False else named
+
+
+def _without_doubtful(nodes: list[Node]) -> list[Node]:
+    """Take out doubtful elements, save those that hold most of the page's text outside links.
+
+    On a page with ``article`` or ``main``, one must also lie around or within the element.
+    """
+    if not any(n.doubtful for n in nodes):
+        return nodes
+    plain = {id(n): 0 for n in nodes}
+    for node in reversed(nodes):
+        plain[id(node)] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.parent and node.tag != "a":
+            plain[id(node.parent)] += plain[id(node)]
+    around = {id(n) for n in nodes if n.tag in ("article", "main")}
+    within = set(around)
+    for node in reversed(nodes):
+        if id(node) in around:
+            around.add(id(node.parent))
+    most, gone, kept, cut = plain[id(nodes[0])] / 2, set(), [], {}
+    for node in nodes:
+        if id(node.parent) in within:
+            within.add(id(node))
+        if id(node.parent) in gone:
+            gone.add(id(node))
+        elif node.doubtful and (plain[id(node)] <= most or around and id(node) not in around | within):
+            gone.add(id(node))
+            cut[id(node.parent)] = node.parent
+        else:
+            kept.append(node)
+    for node in cut.values():
+        node.parts = [p for p in node.parts if id(p) not in gone]
+    return kept
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -96,16 +148,19 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             node = node.parent
         if tag in VOID:
             here.parts.append(" " if tag == "br" else "\n" if tag == "hr" else "")
-        elif tag not in ("html", "body") and _furniture(tag, token[4], here):
-            hidden = [tag]
         elif tag != "html":
+            furniture = tag != "body" and _furniture(tag, token[4], here)
+            if furniture:
+                hidden = [tag]
+                continue
             node = Node(tag, here)
+            node.doubtful = furniture is None
             here.parts.append(node)
             nodes.append(node)
             here = node
     if at < len(page) and not hidden:
         here.parts.append(html.unescape(page[at:]))
-    return root, nodes
+    return root, _without_doubtful(nodes)
 
 
 def measure(root: Node, nodes: list[Node]) -> None:
@@ -181,7 +236,9 @@ def extract_main_text(pages: DataFrame, keep: list[str], html_column: str = "htm
     """The ``keep`` columns and the ``text`` of every page's article.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are set aside by element and by class, id or role. For every other element the composite text
+    are set aside by element and by whole names in class, id or role; forms and elements with such a
+    name stay if they hold most of the page's text outside links, unless the name means adverts,
+    notices on cookies or reader comments. For every other element the composite text
     density is measured; the element whose children's densities sum up highest is the article. The
     lowest density on its path up to the body is the threshold by which parts beside that path
     belong to it as well. Nothing inside is dropped or shortened. Character references are decoded

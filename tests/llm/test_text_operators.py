@@ -281,6 +281,16 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("frame", [
+    "<div class='content has-sidebar'>{}{}</div>", "<div class='layout no-sidebar'>{}{}</div>", "<div class='sidebar-wrapper'>{}{}</div>",
+    "<div class=elementor-widget-container>{}</div><div class=elementor-widget-container>{}</div>", "<form id=page>{}{}</form>"])
+def test_names_of_layouts_do_not_hide_the_article(frame):
+    parts = [" ".join(f"{word}{k}" for k in range(60)) for word in ("first", "second")]
+    page = ("<body><div class='site-header'>Site</div>" + frame.format(*(f"<p>{p}</p>" for p in parts))
+            + "<div class='widget widget_links'>Elsewhere</div><div id=comments>" + "<p>I disagree at length.</p>" * 200 + "</div>")
+    assert main_text.main_text(page).split("\n") == parts
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_vectors, "LEAF", 16)
     random = np.random.default_rng(6)
