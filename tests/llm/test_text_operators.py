@@ -226,6 +226,20 @@ def test_toxic_words_are_recognised_in_unseen_texts(spark):
     assert right >= 190 and all(0 <= s <= 1 for s in scores.values()) and scores[600] == scores[601] < 0.5
 
 
+def test_only_texts_within_the_word_limit_are_collected(spark, monkeypatch):
+    table = spark.createDataFrame([(i, "word " * (5000 if i == 7 else 20), "en", i % 2) for i in range(60)], "doc_id long, text string, lang string, toxic int")
+    sizes, collect = [], type(table).collect
+
+    def watched(frame):
+        rows = collect(frame)
+        sizes.extend(len(r.tokens) // (4 + 4 * len(toxicity.PREFIXES)) for r in rows if "tokens" in frame.columns)
+        return rows
+
+    monkeypatch.setattr(type(table), "collect", watched)
+    toxicity.train(table, table.select("doc_id", "toxic"), max_words=1000, buckets=1 << 10)
+    assert sizes == [20] * 50
+
+
 def test_one_class_or_no_labels_still_score(spark):
     table = spark.createDataFrame([(1, "a", "en")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
