@@ -23,7 +23,9 @@ MIN_BYTES = 100
 ANCHOR = 32
 # Bits of the filter that holds the anchors found more than once.
 FILTER_BITS = 27
-_LAST_KEY = 2**63 - 1
+# Stretches that a task remembers at a time, to send equal ones once.
+REMEMBERED = 1 << 17
+_FIRST_KEY, _LAST_KEY = -2**63, 2**63 - 1
 
 
 def earlier_and_lower(values: np.ndarray) -> np.ndarray:
@@ -138,9 +140,26 @@ def _repeated_anchors(texts: DataFrame, length: int, parts: int) -> np.ndarray:
     return bitmap
 
 
+def _seen_earlier(seen: dict[bytes, tuple[int, int, int]], text: bytes, place: tuple[int, int, int]) -> int | None:
+    """The document of an equal stretch before ``place`` (doc, code, start); null if none is known.
+
+    ``seen`` keeps the earliest place of each stretch. One in the same text counts as before all documents.
+    """
+    known = seen.get(text)
+    if known and known < place:
+        if known[0] < place[0]:
+            return known[0]
+        return _FIRST_KEY if known[1] == place[1] else None
+    if len(seen) >= REMEMBERED:
+        seen.clear()
+    seen[text] = place
+    return None
+
+
 def _matched(table: pa.Table, length: int) -> pa.Table:
     """The byte ranges of one part's texts that are covered by strings which start earlier."""
-    rows = zip(*(np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]).tolist()
+    gone = np.frombuffer(b"".join(x.as_py() for x in table.column("gone")), np.int64).reshape(-1, 4)
+    rows = zip(*(np.frombuffer(b"".join(x.as_py() for x in table.column(c)), t).tolist()
                  for c, t in (("anchor", np.uint32), ("doc", np.int64), ("code", np.int64), ("start", np.uint32), ("count", np.uint16))))
     stretches, at, blob = [], 0, b"".join(x.as_py() for x in table.column("bytes"))
     for anchor, doc, code, start, count in rows:
@@ -183,43 +202,67 @@ def _matched(table: pa.Table, length: int) -> pa.Table:
             open_ += [(*place, text) for text, place in first.items()]
             waiting += sum(len(text) - length + 1 for text in first)
     order_open()
-    code, start, end = zip(*spans) if spans else ((), (), ())
-    return pa.table({"code": pa.array(code, pa.int64()), "start": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64())})
+    found = np.array([(*x, _FIRST_KEY) for x in spans], np.int64).reshape(-1, 4)
+    return pa.table(dict(zip(("code", "start", "end", "behind"), np.concatenate((gone, found)).T.copy())))
 
 
 def repeated_ranges(texts: DataFrame, length: int = MIN_BYTES) -> DataFrame:
-    """Byte ranges (``code``, ``start``, ``end``) of distinct texts that repeat something earlier.
+    """Byte ranges (``code``, ``start``, ``end``) of distinct texts that repeat document ``behind``.
+
+    A range counts only if ``behind`` comes before the first document with that text.
 
     ``texts`` has ``doc`` (the order of texts), ``code`` (equal for equal texts) and ``text``. Two
     passes run over them: the first finds anchors that occur more than once, the second sends the
-    bytes around those anchors to the part that orders them. Anchors are filtered by a bitmap of
+    bytes around those anchors to the part that orders them. Of equal stretches a task sends only
+    those that come before all it has met, so a very common passage does not fill a part. Anchors are filtered by a bitmap of
     fixed size; if it fills up, more bytes are sent, and the result stays the same.
     """
     sent = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length, 64))
     parts = max(64, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2)
 
-    def around(batch: pa.RecordBatch):
-        batch = _distinct(batch)
+    def around(batches):
+        seen: dict[bytes, tuple[int, int, int]] = {}
+        for batch in batches:
+            if batch.num_rows:
+                yield from sent_of(_distinct(batch), seen)
+
+    def sent_of(batch: pa.RecordBatch, seen: dict):
         docs, codes = batch.column("doc").to_numpy(), batch.column("code").to_numpy()
         for row, data, offsets in blocks(batch.column("text")):
             anchor, start, count = anchors(data, offsets, length)
             spot = (anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             some = np.flatnonzero(sent.value[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)
-            part = (mix(anchor[some]) % np.uint64(parts)).astype(np.int32)
-            some = some[np.argsort(part, kind="stable")]
-            part = np.sort(part)
-            names, begin = np.unique(part, return_index=True)
             text = data.tobytes()
             of = np.searchsorted(offsets, start, "right") - 1
-            columns = (anchor.astype(np.uint32), docs[row + of], codes[row + of], (start - offsets[of]).astype(np.uint32), count.astype(np.uint16))
+            inner = start - offsets[of]
+            kept, stretches, gone = [], {}, []
+            for i, at, size, *place in zip(*(x.tolist() for x in (some, start[some], count[some] + length - 1, docs[row + of[some]],
+                                                                 codes[row + of[some]], inner[some]))):
+                stretch = text[at:at + size]
+                behind = _seen_earlier(seen, stretch, tuple(place))
+                if behind is None:
+                    kept.append(i)
+                    stretches[i] = stretch
+                else:
+                    gone.append((place[1], place[2], place[2] + size, behind))
+            some = np.array(kept, np.int64)
+            part = (mix(anchor[some]) % np.uint64(parts)).astype(np.int32)
+            some = some[np.argsort(part, kind="stable")]
+            names, begin = np.unique(np.sort(part), return_index=True)
+            columns = (anchor.astype(np.uint32), docs[row + of], codes[row + of], inner.astype(np.uint32), count.astype(np.uint16))
             cuts = [some[a:b] for a, b in zip(begin, [*begin[1:], len(some)])]
+            # Ranges already known may pass through any part; the block's first text picks one.
+            if gone:
+                names = np.append(names, np.int32(int(codes[row]) % parts))
+                cuts.append(some[:0])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int32()), *(pa.array([c[x].tobytes() for x in cuts], pa.binary()) for c in columns),
-                 pa.array([b"".join(text[start[i]:start[i] + count[i] + length - 1] for i in x) for x in cuts], pa.binary())],
-                names=["part", "anchor", "doc", "code", "start", "count", "bytes"])
+                 pa.array([b"".join(stretches[i] for i in x.tolist()) for x in cuts], pa.binary()),
+                 pa.array([b""] * (len(cuts) - bool(gone)) + [np.array(gone, np.int64).tobytes()] * bool(gone), pa.binary())],
+                names=["part", "anchor", "doc", "code", "start", "count", "bytes", "gone"])
 
-    return (texts.mapInArrow(per_batch(around), "part int, anchor binary, doc binary, code binary, start binary, count binary, bytes binary")
-            .groupBy("part").applyInArrow(lambda table: _matched(table, length), "code bigint, start bigint, end bigint"))
+    return (texts.mapInArrow(around, "part int, anchor binary, doc binary, code binary, start binary, count binary, bytes binary, gone binary")
+            .groupBy("part").applyInArrow(lambda table: _matched(table, length), "code bigint, start bigint, end bigint, behind bigint"))
 
 
 def without_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
@@ -235,10 +278,11 @@ def without_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text:
     """
     texts = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_KEY)).alias("doc"),
                         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("code"), F.col(text).alias("text"))
-    ranges = (repeated_ranges(texts, length).groupBy("code")
-              .agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    ranges = (repeated_ranges(texts, length).groupBy("code", "start", "end").agg(F.min("behind").alias("behind"))
+              .groupBy("code").agg(F.collect_list(F.struct("start", "end", "behind")).alias("ranges")))
     first = texts.groupBy("code").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    marks = stored(ranges.join(first.drop("n"), "code", "full"))
+    marks = stored(ranges.join(first.drop("n"), "code", "full").withColumn(
+        "ranges", F.filter("ranges", lambda r: F.col("first").isNull() | (r["behind"] == _FIRST_KEY) | (r["behind"] < F.col("first")))))
 
     def cut(batch: pa.RecordBatch):
         out = []

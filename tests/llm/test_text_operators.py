@@ -137,6 +137,25 @@ def test_repeats_are_cut_like_a_scan_of_all_strings(docs):
     assert Counter((*r[:4], bytes(r.kept)) for r in got) == cut_plainly([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_a_common_passage_is_sent_few_times_and_cut_everywhere(spark, monkeypatch):
+    passage = " ".join(f"shared{k}" for k in range(30))
+    rows = [(i, f"{i * 7919} own start {passage} own end {i}") for i in range(400)]
+    rows += [(i + 1000, rows[i * 37 % 400][1]) for i in range(200)] + [(-i, rows[i][1]) for i in range(390, 400)]
+    np.random.default_rng(7).shuffle(rows)
+    rows = [(int(i), str(t)) for i, t in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    met, matched = spark.sparkContext.accumulator(0), repeats._matched
+
+    def counted(part, length):
+        met.add(sum(len(x.as_py()) // 4 for x in part.column("anchor")))
+        return matched(part, length)
+
+    monkeypatch.setattr(repeats, "_matched", counted)
+    got = repeats.without_repeats(table, ["doc_id"]).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert Counter((*r[:4], bytes(r.kept)) for r in got) == cut_plainly(rows)
+    assert 0 < met.value < 3000
+
+
 def test_longest_previous_factors_match_all_earlier_rows():
     strings = np.random.default_rng(3).integers(0, 2, (200, 12), np.uint8) + 97
     shared = lambda a, b: int(np.argmax(np.append(a != b, True)))
