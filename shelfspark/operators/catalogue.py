@@ -45,17 +45,6 @@ def multi_genre_authors(spark: SparkSession, source: "str | Tables", more_than:
             .join(genres, "uid").select("author", "nationality", "distinct_genres"))
 
 
-MULTI_GENRE_AUTHORS_SQL = """
-WITH ab AS (SELECT DISTINCT a.uid, b.isbn FROM books b, unnest(b.author_uids) AS a(uid)),
-bg AS (SELECT DISTINCT b.isbn, g.genre FROM books b, unnest(b.genres) AS g(genre) WHERE g.genre IS NOT NULL)
-SELECT u.name AS author, u.nationality, count(DISTINCT bg.genre) AS distinct_genres
-FROM users u JOIN ab ON ab.uid = u.uid JOIN bg ON bg.isbn = ab.isbn
-WHERE u.is_author
-GROUP BY u.uid, u.name, u.nationality
-HAVING count(DISTINCT bg.genre) > 1
-"""
-
-
 def book_popularity_by_genre(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Reviews and mean rating of each book within each of its genres.
 

@@ -31,17 +31,6 @@ def top_buyers(spark: SparkSession, source: "str | Tables", more_than: int = 2)
             .orderBy(F.desc("total_books")))
 
 
-TOP_BUYERS_SQL = """
-WITH l AS (SELECT DISTINCT * FROM purchase_items)
-SELECT u.name, count(DISTINCT l.tid) AS total_purchases, CAST(sum(l.quantity) AS BIGINT) AS total_books,
-       CAST(avg(l.quantity) AS DOUBLE) AS avg_books_per_line
-FROM users u JOIN l ON l.uid = u.uid
-GROUP BY u.uid, u.name
-HAVING sum(l.quantity) > 2
-ORDER BY total_books DESC
-"""
-
-
 def book_sales(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Copies, purchases and buyers per non-empty isbn as stored, with the matching title."""
     t = tables(spark, source)

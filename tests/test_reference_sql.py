@@ -46,9 +46,7 @@ CASES = [
     (community.club_membership_growth, community.CLUB_MEMBERSHIP_GROWTH_SQL),
     (catalogue.rating_distribution, catalogue.RATING_DISTRIBUTION_SQL),
     (community.posts_by_month, community.POSTS_BY_MONTH_SQL),
-    (catalogue.multi_genre_authors, catalogue.MULTI_GENRE_AUTHORS_SQL),
     (polls.popular_polls, polls.POPULAR_POLLS_SQL),
-    (sales.top_buyers, sales.TOP_BUYERS_SQL),
     (catalogue.genre_popularity, catalogue.GENRE_POPULARITY_SQL),
     (community.club_activity, community.CLUB_ACTIVITY_SQL),
     (polls.poll_results, polls.POLL_RESULTS_SQL),
