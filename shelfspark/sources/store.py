@@ -81,18 +81,7 @@ class TableStore:
         raises before the commit, so nothing of the attempt becomes visible.
         """
         attempt = self.begin(version)
-        layout = partition_by or {}
-
-        def write(item: tuple[str, DataFrame]) -> None:
-            name, df = item
-            attempt.write(name, df, layout.get(name))
-
-        if parallelism > 1 and len(frames) > 1:
-            with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                list(pool.map(write, frames.items()))
-        else:
-            for item in frames.items():
-                write(item)
+        attempt.write_all(frames, parallelism, partition_by)
         return attempt.commit(appended)
 
     def paths(self, name: str) -> list[str]:
@@ -146,6 +135,13 @@ class Attempt:
         writer.parquet(self.path(table))
         self.written.append(table)
 
+    def write_all(self, frames: dict[str, DataFrame], parallelism: int = 1,
+                  partition_by: "dict[str, list[str]] | None" = None) -> None:
+        """Write several tables, ``parallelism`` of them at a time."""
+        layout = partition_by or {}
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda item: self.write(*item, layout.get(item[0])), frames.items()))
+
     def read(self, table: str, schema: str | T.StructType | None = None) -> DataFrame:
         """A table written in this attempt, read back as a plain batch DataFrame."""
         reader = self.store.spark.read if schema is None else self.store.spark.read.schema(schema)
@@ -154,10 +150,9 @@ class Attempt:
     def commit(self, appended: "set[str] | None" = None) -> int:
         """Make every table written in this attempt visible at once."""
         spark = self.store.spark
-        commit = spark.createDataFrame(
-            [(self.version, self.name, sorted(self.written), sorted(appended or ()))],
-            "version BIGINT, attempt STRING, tables ARRAY<STRING>, appended ARRAY<STRING>",
-        ).withColumn("committed_at", F.current_timestamp())
-        commit.select(*[f.name for f in COMMIT_SCHEMA.fields]).coalesce(1).write.mode("append") \
-            .parquet(f"{self.store.root}/commits")
+        names = lambda tables: F.array(*map(F.lit, sorted(tables))).cast("array<string>")
+        commit = spark.range(0, 1, 1, 1).select(
+            F.lit(self.version).cast("bigint").alias("version"), F.lit(self.name).alias("attempt"), names(self.written).alias("tables"),
+            F.current_timestamp().alias("committed_at"), names(appended or ()).alias("appended"))
+        commit.write.mode("append").parquet(f"{self.store.root}/commits")
         return self.version

@@ -5,8 +5,21 @@ from __future__ import annotations
 import pytest
 
 from comparing import assert_same
-from shelfspark.operators import catalogue, challenges, community, completions, graph, polls, quality, sales, shelves
-from shelfspark.plans import incremental, jobs, nightly, sql
+from shelfspark.operators import (
+    catalogue,
+    challenges,
+    community,
+    completions,
+    discovery,
+    graph,
+    overlap,
+    polls,
+    quality,
+    readers,
+    sales,
+    shelves,
+)
+from shelfspark.plans import incremental, jobs, populate, sql
 from shelfspark.sources.tables import LOAD_TABLES_SQL, load_tables
 from shelfspark.streaming import shelf_stream
 
@@ -66,6 +79,13 @@ CASES = [
     (jobs.publish_reference_report, quality.VALIDATE_REFERENCES_SQL),
     (shelves.reading_streaks, shelves.READING_STREAKS_SQL),
     (graph.follower_communities, graph.FOLLOWER_COMMUNITIES_SQL),
+    (discovery.home_feed, discovery.HOME_FEED_SQL),
+    (discovery.recommend_books, discovery.RECOMMEND_BOOKS_SQL),
+    (discovery.similar_readers, discovery.SIMILAR_READERS_SQL),
+    (overlap.club_reading_overlap, overlap.CLUB_READING_OVERLAP_SQL),
+    (readers.reader_retention, readers.READER_RETENTION_SQL),
+    (readers.year_in_books, readers.YEAR_IN_BOOKS_SQL),
+    (populate.populate_tables, populate.POPULATE_TABLES_SQL),
     (completions.challenge_completion_times, completions.CHALLENGE_COMPLETION_TIMES_SQL),
 ]
 
