@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from shelfspark.functions import is_blank
 from shelfspark.functions.prefix import neighbour_value
 from shelfspark.operators.completions import SEQ_BUCKET_BITS
-from shelfspark.sources.tables import Tables, tables
+from shelfspark.sources.tables import Tables, row_json, tables
 
 
 def _first_reason(checks: list[tuple[str, "F.Column"]]):
@@ -196,6 +196,19 @@ def dangling_references(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def dangling_rows(t: Tables, dangling: DataFrame) -> DataFrame:
+    """(table, column, value, row) of every stored row with a dangling value; ``row`` is the whole row as JSON."""
+    parts = []
+    for table, column, _, _ in REFERENCES:
+        rows = t.table(table)
+        several = isinstance(rows.schema[column].dataType, ArrayType)
+        value = F.explode(F.array_distinct(column).cast("array<string>")) if several else F.col(column).cast("string")
+        bad = dangling.filter((F.col("table") == F.lit(table)) & (F.col("column") == F.lit(column))).select(F.col("value").alias("_value"))
+        parts.append(rows.select("*", value.alias("_value")).join(bad, "_value")
+                     .select(F.lit(table).alias("table"), F.lit(column).alias("column"), F.col("_value").alias("value"), row_json(rows).alias("row")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def validate_references(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per reference between raw tables, the number of values pointing at nothing (0 if none)."""
     return reference_counts(spark, dangling_references(tables(spark, source)))

@@ -115,15 +115,15 @@ def quarantine_votes(spark: SparkSession, source: "str | Tables",
 
 def publish_reference_report(spark: SparkSession, source: "str | Tables",
                              store: "TableStore | str | None" = None) -> DataFrame:
-    """Write the per-reference violation counts, and the offending values with their occurrences
-    in a quarantine laid out as one folder per reference (table=.../column=...)."""
+    """Write the per-reference violation counts, and the offending rows, whole and with the value that
+    points at nothing, in a quarantine laid out as one folder per reference (table=.../column=...)."""
     t = tables(spark, source)
     st = open_store(spark, store, "validate_references")
     dangling = quality.dangling_references(t).persist()
     try:
         st.publish({
             "violations": quality.reference_counts(spark, dangling),
-            "quarantine": dangling.repartitionByRange("table", "column", "value"),
+            "quarantine": quality.dangling_rows(t, dangling),
         }, parallelism=2, partition_by={"quarantine": ["table", "column"]})
     finally:
         dangling.unpersist()

@@ -2,9 +2,9 @@
 
 Layout below ``root``::
 
-    data/<version>-<attempt>/<table>/   Parquet files of one table of one version
-    commits/                            Parquet commit log: version, attempt, tables, appended,
-                                        committed_at
+    data/<table>/run=<version>-<attempt>/   Parquet files of one table of one version
+    commits/                                Parquet commit log: version, attempt, tables, appended,
+                                            committed_at
 
 A version is written into a fresh attempt folder and becomes visible only when its commit row is
 appended, which Spark's file committer makes all-or-nothing. Readers take the latest committed
@@ -105,7 +105,7 @@ class TableStore:
                 picked.append(row.attempt)
             else:
                 picked = [row.attempt]
-        return [f"{self.root}/data/{a}/{name}" for a in picked]
+        return [f"{self.root}/data/{name}/run={a}" for a in picked]
 
     def read(self, name: str, schema: str | T.StructType | None = None) -> DataFrame | None:
         """The table ``name`` as of the latest commit holding it, or None."""
@@ -113,7 +113,10 @@ class TableStore:
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        if len(paths) == 1:
+            return reader.parquet(*paths)
+        # Runs laid out by a column share this folder; without it Spark takes them for unrelated tables.
+        return reader.option("basePath", f"{self.root}/data/{name}").parquet(*paths).drop("run")
 
 
 class Attempt:
@@ -126,7 +129,7 @@ class Attempt:
         self.written: list[str] = []
 
     def path(self, table: str) -> str:
-        return f"{self.store.root}/data/{self.name}/{table}"
+        return f"{self.store.root}/data/{table}/run={self.name}"
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("errorifexists")

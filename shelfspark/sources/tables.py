@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.schemas import TABLE_NAMES, schema_of
@@ -27,21 +28,39 @@ def _read_parquet(spark: SparkSession, root: str, name: str, schema=None) -> Dat
             raise first from None
 
 
+def stored_columns(spark: SparkSession, file: str) -> set[str]:
+    """The column names in one Parquet file's footer."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return {field.getName() for field in reader.getFileMetaData().getSchema().getFields()}
+    finally:
+        reader.close()
+
+
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
     """Fail unless every file of the table has exactly the declared columns and types.
 
-    The footers of all files are merged in a distributed job; conflicting types across files
-    already fail there, and the merged result must equal the declaration field by field.
+    The footers of all files are merged in a distributed job, which shows columns too many and types
+    that differ. A column that some file lacks does not show there, so the names in each footer are
+    compared as well.
     """
     declared = schema_of(name)
-    stored = _read_parquet_merged(spark, root, name).schema
+    merged = _read_parquet_merged(spark, root, name)
     want = [(f.name, f.dataType) for f in declared.fields]
-    have = [(f.name, f.dataType) for f in stored.fields]
+    have = [(f.name, f.dataType) for f in merged.schema.fields]
     if sorted(want, key=lambda x: x[0]) != sorted(have, key=lambda x: x[0]):
         raise SchemaMismatch(
-            f"table {name}: stored schema {stored.simpleString()} differs from declared "
+            f"table {name}: stored schema {merged.schema.simpleString()} differs from declared "
             f"{declared.simpleString()}"
         )
+    files = merged.inputFiles()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, columns in zip(files, pool.map(lambda f: stored_columns(spark, f), files)):
+            if missing := set(declared.names) - columns:
+                raise SchemaMismatch(f"table {name}: {file} lacks {', '.join(sorted(missing))}")
 
 
 def _read_parquet_merged(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -129,9 +148,14 @@ _CANONICAL_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T
                    "timeZone": "UTC"}
 
 
-def row_digest(df: DataFrame):
+def row_json(df: DataFrame) -> Column:
+    """The whole row as canonical JSON."""
+    return F.to_json(F.struct(*df.columns), _CANONICAL_JSON)
+
+
+def row_digest(df: DataFrame) -> Column:
     """SHA-256 of the row's canonical JSON: equal rows share it, distinct rows differ."""
-    return F.sha2(F.to_json(F.struct(*df.columns), _CANONICAL_JSON), 256)
+    return F.sha2(row_json(df), 256)
 
 
 def load_tables(spark: SparkSession, source: "str | Tables") -> DataFrame:

@@ -6,7 +6,8 @@ Each micro-batch runs in ``foreachBatch`` as one statement over tables kept in a
 
 * ``shelf_marks``: change marks (eid, isbn, shelf, seq, deleted, added_on). The shelf state is
   the highest seq per key over all runs, so repeats and late rows with a lower seq change
-  nothing, and no row is dropped for lateness (there is no watermark).
+  nothing, and no row is dropped for lateness (there is no watermark). Marks lie in folders by a
+  hash of eid, and a batch reads only the folders of the bookcases it needs.
 * one derived table per job, also kept as runs: additive per-book deltas for the read counts,
   and versioned rows for enrolment progress (replaced per touched owner) and for completions
   (upserted per key).
@@ -23,7 +24,7 @@ from __future__ import annotations
 import posixpath
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.challenges import (
@@ -35,10 +36,12 @@ from shelfspark.operators.challenges import (
 from shelfspark.operators.shelves import READ_SHELF, SHELF_KEY, change_marks, entries_of, last_changes
 from shelfspark.schemas import schema_of
 from shelfspark.session import new_run_dir
-from shelfspark.sources.store import TableStore
+from shelfspark.sources.store import Attempt, TableStore
 from shelfspark.sources.tables import Tables, tables
 
-MARKS_DDL = "eid BIGINT, isbn STRING, shelf STRING, seq BIGINT, deleted BOOLEAN, added_on DATE"
+MARKS_DDL = "eid BIGINT, isbn STRING, shelf STRING, seq BIGINT, deleted BOOLEAN, added_on DATE, bucket INT"
+# Folders that the marks are dealt to. Marks already stored are found by this number: never change it for them.
+BUCKETS = 64
 READ_DELTAS_DDL = "isbn STRING, delta BIGINT"
 PROGRESS_ROWS_DDL = "uid BIGINT, version BIGINT, did BIGINT, achieved BIGINT"
 COMPLETION_ROWS_DDL = "did BIGINT, uid BIGINT, version BIGINT, achieved INT"
@@ -67,6 +70,16 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFram
     return df.join(keys, [df[c].eqNullSafe(keys[c]) for c in cols], "left_semi")
 
 
+def bucket_of(eid: str = "eid") -> Column:
+    """The folder that holds a bookcase's marks."""
+    return F.pmod(F.xxhash64(eid), F.lit(BUCKETS)).cast("int")
+
+
+def write_marks(attempt: Attempt, marks: DataFrame) -> None:
+    """Write marks by bucket, each bucket in one file of the run."""
+    attempt.write("shelf_marks", marks.withColumn("bucket", bucket_of()).repartition("bucket"), ["bucket"])
+
+
 class Batch:
     """What one micro-batch sees: the tables, the stored marks, and the batch's own marks.
 
@@ -80,7 +93,12 @@ class Batch:
         self.store = store
         self.version = version
         self.marks = marks
-        self.stored_marks = store.read("shelf_marks", MARKS_DDL) or _empty(t.spark, MARKS_DDL)
+        self.all_marks = store.read("shelf_marks", MARKS_DDL) or _empty(t.spark, MARKS_DDL)
+
+    def stored_marks(self, cases: DataFrame) -> DataFrame:
+        """Stored marks in the buckets of the given bookcases (eid); the other folders are not read."""
+        wanted = [row.bucket for row in cases.select(bucket_of().alias("bucket")).distinct().collect()]
+        return self.all_marks.filter(F.col("bucket").isin(wanted))
 
     def firing_owners(self) -> DataFrame:
         """Owners of the batch's inserts and updates onto the read shelf of known bookcases."""
@@ -89,16 +107,16 @@ class Batch:
 
     def last_before(self, keys: DataFrame) -> DataFrame:
         """Last change per key, before this batch, for the given (eid, isbn, shelf) keys."""
-        return last_changes(_null_safe_semi(self.stored_marks, keys, SHELF_KEY))
+        return last_changes(_null_safe_semi(self.stored_marks(keys), keys, SHELF_KEY))
 
     def last_after(self, keys: DataFrame) -> DataFrame:
         """Last change per key, including this batch, for the given keys."""
-        return last_changes(_null_safe_semi(self.stored_marks.unionByName(self.marks), keys, SHELF_KEY))
+        return last_changes(_null_safe_semi(self.stored_marks(keys).unionByName(self.marks), keys, SHELF_KEY))
 
     def owner_reads(self, owners: DataFrame) -> DataFrame:
         """Read-shelf entries (eid, isbn, added_on, uid) of the owners, including this batch."""
         cases = self.t.bookcases.select("eid", "uid").join(owners, "uid", "left_semi")
-        marks = (self.stored_marks.unionByName(self.marks).filter(F.col("shelf") == F.lit(READ_SHELF))
+        marks = (self.stored_marks(cases).unionByName(self.marks).filter(F.col("shelf") == F.lit(READ_SHELF))
                  .join(cases.select("eid"), "eid", "left_semi"))
         return entries_of(last_changes(marks)).join(cases, "eid")
 
@@ -132,7 +150,7 @@ class ShelfChangeJob:
                 # Versions only grow, so this batch was committed before a restart.
                 return
             attempt = store.begin(batch_id)
-            attempt.write("shelf_marks", change_marks(batch.distinct()))
+            write_marks(attempt, change_marks(batch.distinct()))
             b = Batch(t, store, attempt.read("shelf_marks", MARKS_DDL), batch_id)
             if self.table:
                 attempt.write(self.table, self.delta(b))
@@ -147,11 +165,11 @@ class ShelfChangeJob:
         marks = store.read("shelf_marks", MARKS_DDL)
         if marks is None:
             return
-        frames = {"shelf_marks": last_changes(marks)}
+        attempt = store.begin(store.latest()[0])
+        write_marks(attempt, last_changes(marks))
         if self.table:
-            frames[self.table] = self.compacted(store.read(self.table, self.ddl) or _empty(store.spark, self.ddl))
-        latest = store.latest()
-        store.publish(frames, version=latest[0] if latest else 0)
+            attempt.write(self.table, self.compacted(store.read(self.table, self.ddl) or _empty(store.spark, self.ddl)))
+        attempt.commit()
 
     def compacted(self, runs: DataFrame) -> DataFrame:
         return COMPACTIONS[self.table](runs)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import os
 import tempfile
 
 import pytest
 
+from builders import T0, make_tables, user
+from shelfspark.plans.jobs import publish_reference_report
 from shelfspark.sources.store import TableStore
-from shelfspark.sources.tables import SchemaMismatch, Tables, load_tables
+from shelfspark.sources.tables import SchemaMismatch, Tables, check_schema, load_tables
 
 
 def test_publish_is_all_or_nothing(spark):
@@ -38,9 +42,28 @@ def test_load_tables_fails_on_a_mismatched_file(spark, tiny):
         load_tables(spark, root)
 
 
+def test_load_tables_fails_if_one_file_lacks_a_column(spark, tiny):
+    root = tempfile.mkdtemp(prefix="shelfspark-bad-")
+    users = Tables(spark, tiny).users
+    users.write.parquet(f"{root}/users.parquet")
+    check_schema(spark, root, "users")
+    users.drop("nationality").write.mode("append").parquet(f"{root}/users.parquet")
+    with pytest.raises(SchemaMismatch, match="nationality"):
+        load_tables(spark, root)
+
+
+def test_reference_quarantine_keeps_whole_rows(spark):
+    clubs = [dict(gid=1, name="c", created_at=T0)]
+    posts = [dict(pid=5, uid=1, kind="note", posted_at=T0, club_ids=[1, 8, 9, 9], body="b")]
+    t = make_tables(spark, users=[user(1)], clubs=clubs, posts=posts, memberships=[dict(uid=1, gid=7, joined_at=T0)] * 2)
+    root = tempfile.mkdtemp(prefix="shelfspark-refs-")
+    publish_reference_report(spark, t, store=root)
+    rows = [(r.table, r.column, r.value, json.loads(r.row)) for r in TableStore(spark, root).read("quarantine").collect()]
+    assert sorted(r[:3] for r in rows) == [("memberships", "gid", "7")] * 2 + [("posts", "club_ids", "8"), ("posts", "club_ids", "9")]
+    assert all(r[3]["gid"] == 7 if r[0] == "memberships" else r[3]["body"] == "b" and r[3]["club_ids"] == [1, 8, 9, 9] for r in rows)
+
+
 def test_reference_quarantine_has_a_folder_per_reference(spark, odd):
-    import os
-    from shelfspark.plans.jobs import publish_reference_report
     root = tempfile.mkdtemp(prefix="shelfspark-refs-")
     counts = {(r.table, r.column): r.missing for r in publish_reference_report(spark, odd, store=root).collect()}
     quarantine = TableStore(spark, root).paths("quarantine")[0]

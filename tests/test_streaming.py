@@ -98,10 +98,26 @@ def test_replayed_batch_is_applied_once(spark, tiny):
     assert st.latest() == latest
 
 
+def test_a_small_batch_reads_only_its_own_buckets(spark, tiny):
+    run = tempfile.mkdtemp(prefix="shelfspark-run-")
+    st, q = SHELF_STATE_JOB.run(spark, tiny, f"{run}/tables", f"{run}/ckpt")
+    q.awaitTermination()
+    t = Tables(spark, tiny)
+    case = t.shelf_changes.select("eid").limit(1)
+    batch = shelf_stream.Batch(t, st, shelves.change_marks(t.shelf_changes.limit(0)), 1)
+    bucket = case.select(shelf_stream.bucket_of()).first()[0]
+    found = batch.stored_marks(case)
+    assert {r[0] for r in found.select(F.regexp_extract(F.input_file_name(), "bucket=([0-9]+)/", 1)).distinct().collect()} == {str(bucket)}
+    assert "PartitionFilters: [isnotnull(bucket" in found._jdf.queryExecution().toString()
+    assert found.join(case, "eid").count() == t.shelf_changes.distinct().join(case, "eid").count()
+
+
 def test_stream_completions_keeps_stored_rows(spark, tiny):
     out = shelf_stream.stream_completions(spark, tiny)
     stored = challenges.stored_completions(Tables(spark, tiny))
-    assert out.join(stored, ["did", "uid"], "left_anti").count() >= 0
+    goals = Tables(spark, tiny).challenges.select("did", "goal")
+    new = out.join(stored, ["did", "uid", "achieved"], "left_anti").join(goals, "did").collect()
+    assert new and all(r.achieved >= r.goal for r in new)
     assert stored.join(out, ["did", "uid"], "left_anti").count() == 0
     assert out.groupBy("did", "uid").count().filter("count > 1").count() == 0
 
