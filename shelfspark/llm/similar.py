@@ -61,6 +61,22 @@ def parity_map(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_map(shingles: np.ndarray) -> bytes:
+    """A parity map with at least as many bits as the set has shingles, so that it tells large sets apart too."""
+    bits = 64 * MAP_WORDS
+    while bits < len(shingles):
+        bits *= 2
+    return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """In how many bits two wide maps differ; the longer one is folded to the length of the shorter."""
+    a, b = sorted((np.frombuffer(x, np.uint8) for x in (one, other)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def maps_allow_link(map_a: Column, size_a: Column, map_b: Column, size_b: Column, percent: int) -> Column:
     """Whether two sets can be similar enough, given in how many bits their parity maps differ."""
     differing = sum(F.bit_count(map_a[k].bitwiseXOR(map_b[k])) for k in range(MAP_WORDS))
@@ -180,6 +196,18 @@ def candidate_rows(blobs: DataFrame, percent: int) -> DataFrame:
     return blobs.groupBy("bucket").applyInArrow(runs, schema)
 
 
+def _near(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose wide parity maps allow a link. A map takes an eighth of a byte or two per shingle, a set eight."""
+    of = lambda side: reps.select(F.col("code").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"wide_{side}"))
+
+    def allowed(batch: pa.RecordBatch):
+        total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        differing = np.array([differing_bits(a.as_buffer(), b.as_buffer()) for a, b in zip(batch.column("wide_a"), batch.column("wide_b"))])
+        yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (total - differing) >= 2 * percent * total))
+
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(per_batch(allowed), "a bigint, b bigint")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width: int, percent: int) -> DataFrame:
     """The pairs of sets that are similar enough.
 
@@ -252,13 +280,14 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     texts = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_KEY)).alias("doc"), F.col(text).alias("text"))
 
     def coded(batch: pa.RecordBatch):
-        codes, sizes, maps = zip(*((set_code(s), len(s), parity_map(s)) for _, s in shingle_sets(batch.column("text"), width)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(codes), pa.array(sizes), pa.array(maps, pa.list_(pa.int64()))],
-                                         names=["doc", "code", "n_shingles", "map"])
+        codes, sizes, maps, wide = zip(*((set_code(s), len(s), parity_map(s), wide_map(s)) for _, s in shingle_sets(batch.column("text"), width)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc"), pa.array(codes), pa.array(sizes), pa.array(maps, pa.list_(pa.int64())), pa.array(wide, pa.binary())],
+            names=["doc", "code", "n_shingles", "map", "wide"])
 
-    sets = stored(texts.mapInArrow(per_batch(coded), "doc bigint, code bigint, n_shingles bigint, map array<bigint>"))
+    sets = stored(texts.mapInArrow(per_batch(coded), "doc bigint, code bigint, n_shingles bigint, map array<bigint>, wide binary"))
     reps = stored(sets.filter("n_shingles > 0").groupBy("code").agg(
-        F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("map").alias("map")))
+        F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("map").alias("map"), F.first("wide").alias("wide")))
     links = similar_sets(texts, reps, width, percent)
     roots = components(links).select(F.col("node").alias("code"), "root")
     named = (reps.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code")).select("code", "root", "doc"))
@@ -342,6 +371,7 @@ def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) ->
             pairs = sides.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
         pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         compared = compared.unionAll(pairs)
+        pairs = stored(_near(pairs, reps, percent))
         if not pairs.isEmpty():
             links = links.unionAll(stored(_verified(pairs, texts, reps, common, width, percent)))
             roots = components(links) if not last else roots
