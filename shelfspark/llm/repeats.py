@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.filters import key_bitmap, possible, spot
 from shelfspark.llm.words import _BYTE_CODES, _PLACE, blocks, mix, per_batch
 from shelfspark.session import stored
 
@@ -23,6 +24,8 @@ MIN_BYTES = 100
 ANCHOR = 32
 # Bits of the filter that holds the anchors found more than once.
 FILTER_BITS = 27
+# Bytes of text per part of either pass; there are at least LEAST_PARTS.
+PART_BYTES, LEAST_PARTS = 1 << 23, 64
 # Stretches that a task remembers at a time, to send equal ones once.
 REMEMBERED = 1 << 17
 _FIRST_KEY, _LAST_KEY = -2**63, 2**63 - 1
@@ -92,19 +95,24 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return codes[at[new]], starts[new], np.diff(np.append(new, len(at)))
 
 
-def _distinct(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The first row of each text in a batch, by key."""
+def _distinct(batch: pa.RecordBatch, firsts: np.ndarray) -> pa.RecordBatch:
+    """The first row of each text in a batch, by key, without rows that are known to be later copies."""
+    batch = possible(batch, firsts)
+    if not batch.num_rows:
+        return batch
     order = np.lexsort((batch.column("doc").to_numpy(), batch.column("code").to_numpy()))
     codes = batch.column("code").to_numpy()[order]
     return batch.take(pa.array(order[np.concatenate(([True], codes[1:] != codes[:-1]))]))
 
 
-def _repeated_anchors(texts: DataFrame, length: int, parts: int) -> np.ndarray:
+def _repeated_anchors(texts: DataFrame, firsts, length: int, parts: int) -> np.ndarray:
     """A bitmap of fixed size with the hashes of all anchors that occur more than once."""
     share = (1 << FILTER_BITS) // parts
 
     def found(batch: pa.RecordBatch):
-        batch = _distinct(batch)
+        batch = _distinct(batch, firsts.value)
+        if not batch.num_rows:
+            return
         codes = batch.column("code").to_numpy()
         hashes, texts = [], []
         for row, data, offsets in blocks(batch.column("text")):
@@ -134,7 +142,7 @@ def _repeated_anchors(texts: DataFrame, length: int, parts: int) -> np.ndarray:
 
     bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     rows = (texts.mapInArrow(per_batch(found), "part int, hashes binary, texts binary")
-            .groupBy("part").applyInArrow(repeated, "part int, bits binary"))
+            .repartition(parts, "part").groupBy("part").applyInArrow(repeated, "part int, bits binary"))
     for part, bits in rows.collect():
         bitmap[part * share // 8:][:share // 8] = np.frombuffer(bits, np.uint8)
     return bitmap
@@ -206,25 +214,34 @@ def _matched(table: pa.Table, length: int) -> pa.Table:
     return pa.table(dict(zip(("code", "start", "end", "behind"), np.concatenate((gone, found)).T.copy())))
 
 
-def repeated_ranges(texts: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+def repeated_ranges(texts: DataFrame, first: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     """Byte ranges (``code``, ``start``, ``end``) of distinct texts that repeat document ``behind``.
 
     A range counts only if ``behind`` comes before the first document with that text.
 
-    ``texts`` has ``doc`` (the order of texts), ``code`` (equal for equal texts) and ``text``. Two
+    ``texts`` has ``doc`` (the order of texts), ``code`` (equal for equal texts) and ``text``; ``first`` has
+    the first ``doc`` of each code and its ``bytes``. Later copies of whole texts are left out, as
+    far as a bitmap of fixed size tells them; the number of parts follows the bytes of the others. Two
     passes run over them: the first finds anchors that occur more than once, the second sends the
     bytes around those anchors to the part that orders them. Of equal stretches a task sends only
     those that come before all it has met, so a very common passage does not fill a part. Anchors are filtered by a bitmap of
     fixed size; if it fills up, more bytes are sent, and the result stays the same.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length, 64))
-    parts = max(64, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2)
+    context = texts.sparkSession.sparkContext
+    texts = texts.withColumn("spot", spot("doc", 1 << FILTER_BITS))
+    firsts = context.broadcast(key_bitmap(first, "first", 1 << FILTER_BITS))
+    parts = LEAST_PARTS
+    total = first.agg(F.sum("bytes")).first()[0] or 0
+    while parts * PART_BYTES < total:
+        parts *= 2
+    sent = context.broadcast(_repeated_anchors(texts, firsts, length, parts))
 
     def around(batches):
         seen: dict[bytes, tuple[int, int, int]] = {}
         for batch in batches:
+            batch = _distinct(batch, firsts.value)
             if batch.num_rows:
-                yield from sent_of(_distinct(batch), seen)
+                yield from sent_of(batch, seen)
 
     def sent_of(batch: pa.RecordBatch, seen: dict):
         docs, codes = batch.column("doc").to_numpy(), batch.column("code").to_numpy()
@@ -262,7 +279,7 @@ def repeated_ranges(texts: DataFrame, length: int = MIN_BYTES) -> DataFrame:
                 names=["part", "anchor", "doc", "code", "start", "count", "bytes", "gone"])
 
     return (texts.mapInArrow(around, "part int, anchor binary, doc binary, code binary, start binary, count binary, bytes binary, gone binary")
-            .groupBy("part").applyInArrow(lambda table: _matched(table, length), "code bigint, start bigint, end bigint, behind bigint"))
+            .repartition(parts, "part").groupBy("part").applyInArrow(lambda table: _matched(table, length), "code bigint, start bigint, end bigint, behind bigint"))
 
 
 def without_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
@@ -278,10 +295,12 @@ def without_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text:
     """
     texts = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_KEY)).alias("doc"),
                         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("code"), F.col(text).alias("text"))
-    ranges = (repeated_ranges(texts, length).groupBy("code", "start", "end").agg(F.min("behind").alias("behind"))
+    first = stored(texts.groupBy("code").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"),
+                                             F.max(F.octet_length("text")).alias("bytes")))
+    ranges = (repeated_ranges(texts, first, length).groupBy("code", "start", "end").agg(F.min("behind").alias("behind"))
               .groupBy("code").agg(F.collect_list(F.struct("start", "end", "behind")).alias("ranges")))
-    first = texts.groupBy("code").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    marks = stored(ranges.join(first.drop("n"), "code", "full").withColumn(
+    copied = first.filter("n > 1").select("code", "first")
+    marks = stored(ranges.join(copied, "code", "full").withColumn(
         "ranges", F.filter("ranges", lambda r: F.col("first").isNull() | (r["behind"] == _FIRST_KEY) | (r["behind"] < F.col("first")))))
 
     def cut(batch: pa.RecordBatch):

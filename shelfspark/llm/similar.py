@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.components import components
+from shelfspark.llm.filters import key_bitmap, possible, spot
 from shelfspark.llm.words import ASCII_LOWER, blocks, mix, per_batch, split
 from shelfspark.session import stored
 
@@ -33,6 +34,8 @@ EARLY_PASSES = 2
 COMMON = 200_000
 # 64-bit words of a parity map; see parity_map.
 MAP_WORDS = 8
+# Bits of the filter that holds the texts whose sets are compared.
+NEEDED_BITS = 1 << 23
 _LAST_KEY = 2**63 - 1
 
 
@@ -228,19 +231,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
     wanted = (placed.select(cell, F.col("a").alias("code")).unionAll(placed.select(cell, "b")).distinct()
               .join(nodes.select("code", "doc"), "code"))
 
-    bits = 1 << 23
-    spot = F.pmod(F.xxhash64("doc"), F.lit(bits))
-    needed = np.zeros(bits // 8, np.uint8)
-    for number, bitmap in (nodes.groupBy(F.bitmap_bucket_number(spot + 1).alias("number"))
-                           .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot + 1)).alias("bitmap")).collect()):
-        needed[(number - 1) * len(bitmap):][:len(bitmap)] = np.frombuffer(bitmap, np.uint8)
-    sent = texts.sparkSession.sparkContext.broadcast(needed)
+    sent = texts.sparkSession.sparkContext.broadcast(key_bitmap(nodes, "doc", NEEDED_BITS))
 
     def shingled(batch: pa.RecordBatch):
-        spots = batch.column("spot").to_numpy()
-        chosen = np.flatnonzero(sent.value[spots >> 3] >> (spots & 7).astype(np.uint8) & 1)
-        if len(chosen):
-            batch = batch.take(pa.array(chosen))
+        batch = possible(batch, sent.value)
+        if batch.num_rows:
             sets = [s for _, s in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array([set_code(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())],
@@ -258,7 +253,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, reps: DataFrame, common, width
                     links.append((a, b))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    sets = (texts.withColumn("spot", spot).mapInArrow(per_batch(shingled), "doc bigint, code bigint, shingles binary")
+    sets = (texts.withColumn("spot", spot("doc", NEEDED_BITS)).mapInArrow(per_batch(shingled), "doc bigint, code bigint, shingles binary")
             .join(wanted, ["code", "doc"]).select("cell", "code", "shingles"))
     return placed.groupBy("block").cogroup(sets.groupBy("cell")).applyInArrow(compared, "a bigint, b bigint")
 
