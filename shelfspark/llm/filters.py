@@ -13,6 +13,22 @@ def spot(key: str, bits: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(bits))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str, bits: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those where it can't be.
+
+    Both sides are told apart where they lie: the bitmap's pieces, ``bits`` / 8 bytes in all, go to every task.
+    """
+    at = spot(key, bits) + 1
+    pieces = F.broadcast(keys.groupBy(F.bitmap_bucket_number(at).alias("_number"))
+                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_piece")))
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring(F.col("_piece"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.expr("shiftright(_byte, _bit) & 1") == 1, F.lit(False))
+    marked = (rows.withColumn("_number", F.bitmap_bucket_number(at)).join(pieces, "_number", "left")
+              .withColumn("_byte", byte).withColumn("_bit", (place % 8).cast("int")))
+    return tuple(marked.filter(some).select(*rows.columns) for some in (found, ~found))
+
+
 def key_bitmap(keys: DataFrame, key: str, bits: int) -> np.ndarray:
     """The bits of all keys, packed. A bit that is not set rules its keys out; one that is set may belong to others."""
     at = spot(key, bits) + 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.filters import key_bitmap, possible, spot
+from shelfspark.llm.filters import key_bitmap, possible, split_by_keys, spot
 from shelfspark.llm.words import _BYTE_CODES, _PLACE, blocks, mix, per_batch
 from shelfspark.session import stored
 
@@ -24,6 +24,8 @@ MIN_BYTES = 100
 ANCHOR = 32
 # Bits of the filter that holds the anchors found more than once.
 FILTER_BITS = 27
+# Bits of the filter that holds the texts with something to cut.
+MARKED_BITS = 1 << 23
 # Bytes of text per part of either pass; there are at least LEAST_PARTS.
 PART_BYTES, LEAST_PARTS = 1 << 23, 64
 # Stretches that a task remembers at a time, to send equal ones once.
@@ -326,8 +328,12 @@ def without_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text:
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(text).alias("text"),
                        F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_KEY)).alias("doc"),
                        F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("code"))
-    joined = rows.join(marks, "code", "left").select(
+    # Most texts repeat nothing. They are told apart first, so that they are not shuffled.
+    touched, others = split_by_keys(rows, marks, "code", MARKED_BITS)
+    joined = touched.join(marks, "code", "left").select(
         "row", "text", "ranges", F.coalesce(F.col("doc") > F.col("first"), F.lit(False)).alias("copy"))
+    joined = joined.unionByName(others.select("row", "text", F.lit(None).cast(joined.schema["ranges"].dataType).alias("ranges"),
+                                              F.lit(False).alias("copy")))
     kind = joined.schema["row"].dataType.simpleString()
     return joined.mapInArrow(per_batch(cut), f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
