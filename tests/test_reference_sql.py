@@ -6,20 +6,23 @@ import pytest
 
 from comparing import assert_same
 from shelfspark.operators import (
+    baskets,
     catalogue,
     challenges,
     community,
     completions,
     discovery,
     graph,
+    journeys,
     overlap,
     polls,
     quality,
     readers,
     sales,
+    search,
     shelves,
 )
-from shelfspark.plans import incremental, jobs, populate, sql
+from shelfspark.plans import incremental, jobs, populate, sql, upkeep
 from shelfspark.sources.tables import LOAD_TABLES_SQL, load_tables
 from shelfspark.streaming import shelf_stream
 
@@ -87,6 +90,12 @@ CASES = [
     (readers.year_in_books, readers.YEAR_IN_BOOKS_SQL),
     (populate.populate_tables, populate.POPULATE_TABLES_SQL),
     (completions.challenge_completion_times, completions.CHALLENGE_COMPLETION_TIMES_SQL),
+    (journeys.reading_funnel, journeys.READING_FUNNEL_SQL),
+    (journeys.reading_cascades, journeys.READING_CASCADES_SQL),
+    (baskets.also_bought, baskets.ALSO_BOUGHT_SQL),
+    (upkeep.publish_search_index, search.BOOK_SEARCH_INDEX_SQL),
+    (upkeep.repair_shelf_isbns, upkeep.REPAIR_SHELF_ISBNS_SQL),
+    (upkeep.erase_users, upkeep.ERASE_USERS_SQL),
 ]
 
 
