@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.words import per_batch
 
+# Attributes up to the end of a tag. A tag that a new one interrupts is cut there, so no search runs on to the end of the page.
+_ATTRIBUTES = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|title|textarea|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|</?[a-z!?][^>]*>", re.S | re.I)
+    rf"|<(script|style|noscript|template|svg|iframe|title|textarea|select|object)\b(?:{_ATTRIBUTES}>|[^<>]*+>).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*+)({_ATTRIBUTES})>"
+    r"|</?[a-z!?][^<>]*+>?", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -118,6 +121,16 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     """The tree of a page without its furniture, and all nodes, parents first."""
     root = Node("html", None)
     nodes, here, hidden, at = [root], root, [], 0
+    # How many elements of each kind are open, so that a tag without a partner costs no search.
+    opened, covered = Counter(), Counter()
+
+    def close(node: Node) -> Node:
+        last = here
+        while last is not node.parent:
+            opened[last.tag] -= 1
+            last = last.parent
+        return last
+
     for token in _TOKEN.finditer(page):
         if token.start() > at and not hidden:
             here.parts.append(html.unescape(page[at:token.start()]))
@@ -129,34 +142,41 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             if tag not in VOID:
                 if not token[2]:
                     hidden.append(tag)
-                elif tag in hidden:
-                    while hidden.pop() != tag:
-                        pass
+                    covered[tag] += 1
+                elif covered[tag]:
+                    while covered[tag] and hidden:
+                        last = hidden.pop()
+                        covered[last] -= 1
+                        if last == tag:
+                            break
             continue
         if token[2]:
-            node = here
-            while node and node.tag != tag:
-                node = node.parent
-            if node and node is not root:
-                here = node.parent
+            if opened[tag]:
+                node = here
+                while node.tag != tag:
+                    node = node.parent
+                here = close(node)
             continue
         ends = ENDS.get(tag, frozenset() if tag in INLINE else {"p"})
-        node = here
-        while node and node.tag not in ENCLOSING:
-            if node.tag in ends:
-                here = node.parent
-            node = node.parent
+        if any(opened[kind] for kind in ends):
+            node = here
+            while node and node.tag not in ENCLOSING:
+                up = node.parent
+                if node.tag in ends:
+                    here = close(node)
+                node = up
         if tag in VOID:
             here.parts.append(" " if tag == "br" else "\n" if tag == "hr" else "")
         elif tag != "html":
             furniture = tag != "body" and _furniture(tag, token[4], here)
             if furniture:
-                hidden = [tag]
+                hidden, covered = [tag], Counter([tag])
                 continue
             node = Node(tag, here)
             node.doubtful = furniture is None
             here.parts.append(node)
             nodes.append(node)
+            opened[tag] += 1
             here = node
     if at < len(page) and not hidden:
         here.parts.append(html.unescape(page[at:]))
@@ -194,10 +214,18 @@ def main_text(page: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     least = min((n.density for n in path if n.density > 0), default=0.0)
-    chosen = {id(best)}
+    chosen, left_out = {id(best)}, set()
+    # The outermost article around the densest element, else its main element, belongs to the text as a whole.
+    frames = [n for n in path if n.tag == "article"] or [n for n in path if n.tag == "main"]
+    within = bool(frames)
     for below, node in zip(path, path[1:]):
-        chosen |= {id(p) for p in node.parts if isinstance(p, Node) and p is not below
-                   and (p.density >= least or re.fullmatch("h[1-6]", p.tag))}
+        within = within and below is not frames[-1]
+        beside = [p for p in node.parts if isinstance(p, Node) and p is not below]
+        if within:
+            left_out |= {id(p) for p in beside if p.tag not in INLINE | CONTENT and 2 * p.link_chars > p.chars}
+        else:
+            chosen |= {id(p) for p in beside if p.density >= least or re.fullmatch("h[1-6]", p.tag)}
+    chosen |= {id(n) for n in frames[-1:]}
 
     lines, open_ = [], []
 
@@ -220,6 +248,8 @@ def main_text(page: str | None) -> str:
                         end_block()
                     open_.append(piece)
         else:
+            if id(part) in left_out:
+                continue
             inside = inside or id(part) in chosen
             block = part.tag not in INLINE
             if block:
@@ -239,9 +269,10 @@ def extract_main_text(pages: DataFrame, keep: list[str], html_column: str = "htm
     are set aside by element and by whole names in class, id or role; forms and elements with such a
     name stay if they hold most of the page's text outside links, unless the name means adverts,
     notices on cookies or reader comments. For every other element the composite text
-    density is measured; the element whose children's densities sum up highest is the article. The
-    lowest density on its path up to the body is the threshold by which parts beside that path
-    belong to it as well. Nothing inside is dropped or shortened. Character references are decoded
+    density is measured; the element whose children's densities sum up highest is the article. An
+    ``article`` or ``main`` around it is taken as a whole, save for blocks beside it that are mostly links.
+    Elsewhere, the lowest density on its path up to the body is the threshold by which parts beside that
+    path belong to it as well. Nothing inside is dropped or shortened. Character references are decoded
     and white space in a block becomes one space. A null or empty page, or one without text, gives
     an empty text; broken mark-up is read as far as it goes. Equal pages give equal texts.
     """

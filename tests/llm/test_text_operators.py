@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -324,6 +325,29 @@ def test_names_of_layouts_do_not_hide_the_article(frame):
     assert main_text.main_text(page).split("\n") == parts
 
 
+@pytest.mark.parametrize("before,after", [
+    ("<div>short</div>", ""), ("", "<section>short</section>"), ("<p>short</p>", ""), ("", "<p>short</p>"), ("", "<ul><li>short</ul>"),
+    ("", "<table><tr><td>short</table>"), ("short", ""), ("", "<p><a href=x>short</a></p>")])
+def test_short_parts_of_an_article_stay(before, after):
+    long = [" ".join(f"{word}{k}" for k in range(80)) for word in ("first", "second", "third")]
+    page = ("<body><article>" + before + "<div>" + "".join(f"<p>{p}</p>" for p in long) + "</div>" + after
+            + "<ul><li><a href=1>More of this</a><li><a href=2>More of that</a></ul></article></body>")
+    assert main_text.main_text(page).split("\n") == ["short"] * bool(before) + long + ["short"] * bool(after)
+
+
+def test_density_tells_an_article_from_lists_of_links():
+    story = [" ".join(f"{word}{k}" for k in range(40)) for word in ("one", "two", "three")]
+    links = "<div>" + "".join(f"<div><a href={k}>Another story with number {k}</a></div>" for k in range(60)) + "</div>"
+    assert main_text.main_text(f"<body>{links}<div>{''.join(f'<p>{p}</p>' for p in story)}</div>{links}").split("\n") == story
+
+
+@pytest.mark.parametrize("piece", ["<b ", "<b>", "</b ", "<b x='", "<script ", "<div>", "</i><b>", "<nav><b></i>", "<!-", '<a b="<" '])
+def test_unclosed_tags_take_linear_time(piece):
+    start = time.perf_counter()
+    main_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 30
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_vectors, "LEAF", 16)
     random = np.random.default_rng(6)
