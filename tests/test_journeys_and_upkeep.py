@@ -63,7 +63,7 @@ def test_baskets_of_every_size_match_a_plain_count(spark, least):
 
 
 def test_words_ignore_case_accents_and_punctuation(spark):
-    assert search.words_of("Ficção, FICCAO «İΟΔΟΣ» x_y 3º") == ["3", "ficcao", "iοδοσ", "x", "y", "º"]
+    assert search.words_of("Ficção, FICCAO «İΟΔΟΣ» x_y 3º") == ["3º", "ficcao", "iοδοσ", "x", "y"]
     assert search.words_of(None) == search.words_of(" -- ") == []
     t = make_tables(spark, books=[dict(isbn="A", title="Ficção e mar", genres=[], author_uids=[]), dict(isbn="B", title="Mar", genres=[], author_uids=[])],
                     posts=[dict(pid=1, uid=1, kind="review", posted_at=T0, club_ids=[], isbn="B", body="ficcao! Ficção?"),
