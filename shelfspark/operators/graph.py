@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.hubs import PAIRS_PER_TASK, join_hubs
 from shelfspark.session import ensure_checkpoint_dir, stored
 from shelfspark.sources.tables import Tables, tables
 
@@ -76,11 +77,11 @@ WHERE a.follower_uid < a.followed_uid
 """
 
 
-def follow_reach_two_hops(spark: SparkSession, source: "str | Tables") -> DataFrame:
+def follow_reach_two_hops(spark: SparkSession, source: "str | Tables", pairs_per_part: int = PAIRS_PER_TASK) -> DataFrame:
     """Per follower: users followed directly, and users reached through one or two follows.
 
-    The two-hop paths are one join of the edge list with itself on the middle user; adaptive
-    execution splits the partitions of the few users followed by a large share of the graph.
+    The two-hop paths are one join of the edge list with itself on the middle user; a user in the
+    middle of more than ``pairs_per_part`` paths is split over several tasks.
     Every reached pair is reduced to distinct (uid, target) before counting. The distinct edge
     list feeds four branches, so it is stored once.
     """
@@ -89,9 +90,9 @@ def follow_reach_two_hops(spark: SparkSession, source: "str | Tables") -> DataFr
     followers = (t.follows.filter(F.col("follower_uid").isNotNull())
                  .select(F.col("follower_uid").alias("uid")).distinct())
     direct = e.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("direct"))
-    second = (e.alias("a").join(e.alias("b"), F.col("a.dst") == F.col("b.src"))
-              .select(F.col("a.src").alias("uid"), F.col("b.dst").alias("target"))
-              .filter(F.col("uid") != F.col("target")))
+    second = (join_hubs(e.select(F.col("src").alias("uid"), F.col("dst").alias("middle")),
+                        e.select(F.col("src").alias("middle"), F.col("dst").alias("target")), "middle", pairs_per_part)
+              .select("uid", "target").filter(F.col("uid") != F.col("target")))
     reached = (e.select(F.col("src").alias("uid"), F.col("dst").alias("target")).unionByName(second)
                .distinct().groupBy("uid").agg(F.count(F.lit(1)).alias("reach")))
     return (followers.join(direct, "uid", "left").join(reached, "uid", "left")
@@ -115,6 +116,21 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _partitioned(df: DataFrame, key: str) -> DataFrame:
+    """A checkpoint that later joins on ``key`` read as it lies, without another shuffle.
+
+    Spark forgets how a checkpoint is partitioned if the plan behind it was adaptive.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    df = stored(df)
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _checkpointed(df.repartition(key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 class _Iterate:
     """Keeps each iteration's result as a reliable checkpoint in the shared checkpoint folder.
 
@@ -217,9 +233,8 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
              .unionByName(t.follows.select(F.col("followed_uid").alias("uid")))
              .filter(F.col("uid").isNotNull()).distinct())
     out_deg = e.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("deg"))
-    graph = _checkpointed(e.join(out_deg.withColumnRenamed("uid", "src"), "src")
-                          .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-                          .repartition("src"))
+    graph = _partitioned(e.join(out_deg.withColumnRenamed("uid", "src"), "src")
+                         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), "src")
     start = _checkpointed(nodes.join(out_deg, "uid", "left")
                           .select("uid", F.col("deg").isNull().alias("dangling")))
     first = start.agg(F.count(F.lit(1)).alias("n"),

@@ -1,4 +1,4 @@
-"""Upkeep of the raw tables: repair book numbers, erase accounts, and write the search index."""
+"""Upkeep of the platform's tables: repaired book numbers, erased accounts, the search index and expected ratings."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.operators.ratings import predicted_ratings, rating_effects, reviews_of, suggested_books
 from shelfspark.operators.search import book_search_index
 from shelfspark.plans.jobs import open_store
 from shelfspark.schemas import TABLE_NAMES, schema_of
@@ -126,3 +127,25 @@ r AS (
 SELECT name AS "table", count(*) FILTER (gone) AS removed, count(*) FILTER (changed) AS changed, count(*) FILTER (NOT gone) AS remaining
 FROM r GROUP BY name
 """
+
+
+def predict_ratings(spark: SparkSession, source: "str | Tables", since: str = "2026-01-01 00:00:00+00:00",
+                    store: "TableStore | str | None" = None) -> DataFrame:
+    """Learn from reviews before ``since`` how readers rate and how books are rated; predict the later reviews.
+
+    Writes the predictions together with ten books for every reviewer that they have not reviewed. Without
+    earlier reviews, the middle of the scale is expected and nothing is suggested.
+    """
+    reviews = reviews_of(tables(spark, source))
+    moment = F.lit(since).cast("timestamp")
+    past, later = reviews.filter(F.col("posted_at") < moment), reviews.filter(F.col("posted_at") >= moment)
+    found = rating_effects(past)
+    if found is None:
+        predictions = later.select("pid", "uid", "isbn", "rating", F.lit(3.0).alias("predicted"))
+        suggestions = spark.createDataFrame([], "uid bigint, rank int, isbn string, predicted double")
+    else:
+        least, most = past.agg(F.min("rating"), F.max("rating")).first()
+        predictions, suggestions = predicted_ratings(later, found, least, most), suggested_books(found)
+    st = open_store(spark, store, "predict_ratings")
+    st.publish({"predictions": predictions, "suggestions": suggestions}, parallelism=2)
+    return st.read("predictions")

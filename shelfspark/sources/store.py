@@ -22,7 +22,6 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,10 +43,10 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except AnalysisException:
+        log = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
+        if not log.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(log):
             return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
 
     def latest(self) -> tuple[int, str, list[str]] | None:
         """(version, attempt, tables) of the newest commit, or None when nothing is published."""

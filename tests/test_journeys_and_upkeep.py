@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from builders import T0, change, make_tables, ts, user
 from comparing import rows_of
-from shelfspark.operators import baskets, journeys, search
+from shelfspark.operators import baskets, graph, journeys, ratings, search
 from shelfspark.plans import upkeep
 from shelfspark.sources.store import TableStore
 from shelfspark.sources.tables import Tables
@@ -100,3 +101,45 @@ def test_erased_users_leave_nothing_behind(spark, tmp_path):
     assert {r.isbn: r.author_uids for r in st.read("books").collect()} == {"A": [3, None, 3], "B": [2]}
     left = Tables.of(spark, **{name: st.read(name) for name in report})
     assert all(r.removed == r.changed == 0 for r in upkeep.erase_users(spark, left, [1, 77]).collect())
+
+
+def review(pid, uid, isbn, rating, at="2025-01-01"):
+    return dict(pid=pid, uid=uid, kind="review", posted_at=ts(at), club_ids=[], isbn=isbn, rating=rating)
+
+
+def test_adjusted_ratings_solve_the_least_squares(spark):
+    draw = random.Random(2)
+    posts = [review(i, 0 if i % 3 else draw.randrange(12), f"b{min(draw.randrange(20), 9)}", draw.randint(1, 5)) for i in range(150)]
+    got = {r.isbn: r for r in ratings.adjusted_book_ratings(spark, make_tables(spark, posts=posts + [review(999, 1, "b1", None), review(998, 1, None, 3)]), 2.0).collect()}
+    books, people = sorted({p["isbn"] for p in posts}), sorted({p["uid"] for p in posts})
+    rows = np.zeros((len(posts), len(books) + len(people)))
+    for i, p in enumerate(posts):
+        rows[i, books.index(p["isbn"])] = rows[i, len(books) + people.index(p["uid"])] = 1
+    stars = np.array([p["rating"] for p in posts], float)
+    best = np.linalg.solve(rows.T @ rows + 2 * np.eye(rows.shape[1]), rows.T @ (stars - stars.mean()))
+    assert set(got) == set(books)
+    for i, isbn in enumerate(books):
+        mine = stars[rows[:, i] == 1]
+        assert (got[isbn].reviews, got[isbn].mean_rating, got[isbn].adjusted_rating) == pytest.approx((len(mine), mine.mean(), stars.mean() + best[i]), abs=1e-8)
+
+
+def test_equal_ratings_need_no_adjustment(spark):
+    t = make_tables(spark, posts=[review(i, i % 3, f"b{i % 4}", 4) for i in range(20)])
+    assert {r.adjusted_rating for r in ratings.adjusted_book_ratings(spark, t).collect()} == {4.0}
+    assert ratings.adjusted_book_ratings(spark, make_tables(spark)).isEmpty()
+
+
+def test_predictions_learn_from_earlier_reviews_only(spark, tmp_path):
+    past = [review(10 * u + b, u, f"b{b:02d}", 5 if b < 3 else 2) for u in range(5) for b in range(9) if (u + b) % 4]
+    later = [review(900, 0, "b00", 1, "2026-01-01"), review(901, 0, "b08", 5, "2026-02-01"), review(902, 77, "new", 5, "2026-02-01")]
+    st = TableStore(spark, str(tmp_path))
+    got = {r.pid: r.predicted for r in upkeep.predict_ratings(spark, make_tables(spark, posts=past + later), store=st).collect()}
+    mean = sum(p["rating"] for p in past) / len(past)
+    assert 5 >= got[900] > got[902] == pytest.approx(mean) and mean > got[901] >= 2
+    reviewed = {(p["uid"], p["isbn"]) for p in past}
+    suggested = [(r.uid, r.isbn) for r in st.read("suggestions").collect()]
+    assert sorted(suggested) == sorted((u, f"b{b:02d}") for u in range(5) for b in range(9) if (u, f"b{b:02d}") not in reviewed)
+
+
+def test_two_hop_reach_is_the_same_with_split_users(spark, tiny):
+    assert rows_of(graph.follow_reach_two_hops(spark, tiny, 50)) == rows_of(graph.follow_reach_two_hops(spark, tiny))
