@@ -158,14 +158,15 @@ SELECT eid, isbn, shelf, added_on FROM (
 def compact_shelf_changes(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """The change log reduced to its last change per (eid, isbn, shelf), deletes kept as markers.
 
-    Rows keep all their stored columns. The maximum seq per key is found with a hash aggregate,
-    then the log is semi-joined back on seq (unique per stored row), so no sort is needed.
+    Rows keep all their stored columns. The log is dealt out by key once and each task goes through its
+    part in key order, so it holds no table of keys; most keys have a single change, and merging them
+    before the shuffle would save nothing.
     """
     t = tables(spark, source)
-    changes = t.shelf_changes
-    last_seq = changes.groupBy(*SHELF_KEY).agg(F.max("seq").alias("seq")).select("seq")
-    return changes.join(last_seq, "seq", "left_semi").distinct().select(
-        "seq", "op", "eid", "isbn", "shelf", "added_on", "changed_at")
+    last = F.max_by(F.struct("op", "added_on", "changed_at"), "seq").alias("last")
+    kept = t.shelf_changes.repartition(*SHELF_KEY).groupBy(*SHELF_KEY).agg(F.max("seq").alias("seq"), last)
+    return kept.filter(F.col("seq").isNotNull()).select(
+        "seq", "last.op", "eid", "isbn", "shelf", "last.added_on", "last.changed_at")
 
 
 COMPACT_SHELF_CHANGES_SQL = """

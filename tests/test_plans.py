@@ -52,3 +52,8 @@ def test_shelf_state_aggregates_partially_and_read_shelf_filter_reaches_the_scan
     plan = plan_text(challenges.challenge_progress(spark, tiny))
     assert "partial_max_by" in plan
     assert "EqualTo(shelf,Lidos)" in plan
+
+
+def test_the_log_is_compacted_in_one_shuffle_without_a_join(spark, tiny):
+    plan = plan_text(shelves.compact_shelf_changes(spark, tiny))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
