@@ -159,20 +159,28 @@ def prolific_posters(spark: SparkSession, source: "str | Tables", more_than: int
             .orderBy(F.desc("total_posts")))
 
 
-def user_stats_from(t: Tables) -> DataFrame:
-    """Per users row: reviews, discussions, all posts and distinct clubs (0 when none)."""
-    per_post = t.posts.groupBy("uid", "pid").agg(
-        F.max((F.col("kind") == F.lit("review")).cast("int")).alias("review"),
-        F.max((F.col("kind") == F.lit("discussion")).cast("int")).alias("discussion"))
-    posts = per_post.groupBy("uid").agg(
+def user_stats_from(t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """Per users row: reviews, discussions, all posts and distinct clubs (0 when none).
+
+    ``only`` (distinct uid) limits the work to some users. Posts and memberships are counted in one
+    pass, so a task sorts few tables at a time.
+    """
+    kind = lambda name: F.coalesce(F.col("kind") == F.lit(name), F.lit(False)).cast("int")
+    posts = t.posts.select("uid", F.lit(1).alias("post"), F.col("pid").alias("id"), kind("review").alias("review"),
+                           kind("discussion").alias("discussion"))
+    clubs = t.memberships.filter(F.col("gid").isNotNull()).select(
+        "uid", F.lit(0).alias("post"), F.col("gid").alias("id"), F.lit(0).alias("review"), F.lit(0).alias("discussion"))
+    once = (posts.unionByName(clubs).groupBy("uid", "post", "id")
+            .agg(F.max("review").alias("review"), F.max("discussion").alias("discussion")))
+    totals = once.groupBy("uid").agg(
         F.sum("review").alias("total_reviews"), F.sum("discussion").alias("total_discussions"),
-        F.count(F.lit(1)).alias("total_posts"))
-    clubs = (t.memberships.filter(F.col("gid").isNotNull()).select("uid", "gid").distinct()
-             .groupBy("uid").agg(F.count(F.lit(1)).alias("total_clubs")))
-    out = t.users.select("uid", "name").join(posts, "uid", "left").join(clubs, "uid", "left")
-    return out.select("uid", "name",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ["total_reviews", "total_discussions", "total_posts", "total_clubs"]])
+        F.sum("post").alias("total_posts"), F.sum(1 - F.col("post")).alias("total_clubs"))
+    users = t.users.select("uid", "name")
+    if only is not None:
+        users, totals = users.join(only, "uid", "left_semi"), totals.join(only, "uid", "left_semi")
+    return users.join(totals, "uid", "left").select(
+        "uid", "name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                         for c in ["total_reviews", "total_discussions", "total_posts", "total_clubs"]])
 
 
 def user_stats(spark: SparkSession, source: "str | Tables") -> DataFrame:

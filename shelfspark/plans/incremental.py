@@ -61,26 +61,21 @@ def refresh_user_stats(spark: SparkSession, source: "str | Tables", cutoff=None,
     def before(c: str):
         return F.col(c).isNull() | (F.col(c) < T)
 
-    stored = st.read("user_stats", USER_STATS_DDL)
-    if stored is None:
+    held = st.read("user_stats", USER_STATS_DDL)
+    if held is None:
         old = t.with_tables(posts=t.posts.filter(before("posted_at")),
                             memberships=t.memberships.filter(before("joined_at")))
         st.publish({"user_stats": user_stats_from(old)})
-        stored = st.read("user_stats", USER_STATS_DDL)
-    known = stored.select(F.col("uid").alias("_uid"), F.col("name").alias("_name"))
+        held = st.read("user_stats", USER_STATS_DDL)
+    known = held.select(F.col("uid").alias("_uid"), F.col("name").alias("_name"))
     unknown = t.users.join(
         known, (F.col("uid") == F.col("_uid")) & F.col("name").eqNullSafe(F.col("_name")), "left_anti")
-    touched = (t.posts.filter(~before("posted_at")).select("uid")
-               .unionByName(t.memberships.filter(~before("joined_at")).select("uid"))
-               .unionByName(unknown.select("uid"))
-               .filter(F.col("uid").isNotNull()).distinct())
-
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(touched, "uid", "left_semi")
-
-    fresh = user_stats_from(t.with_tables(users=only(t.users), posts=only(t.posts),
-                                          memberships=only(t.memberships)))
-    merged = stored.join(touched, "uid", "left_anti").unionByName(fresh)
+    # Every step below reads the touched users, so they are found once.
+    touched = stored(t.posts.filter(~before("posted_at")).select("uid")
+                     .unionByName(t.memberships.filter(~before("joined_at")).select("uid"))
+                     .unionByName(unknown.select("uid"))
+                     .filter(F.col("uid").isNotNull()).distinct())
+    merged = held.join(touched, "uid", "left_anti").unionByName(user_stats_from(t, touched))
     st.publish({"user_stats": merged})
     return st.read("user_stats", USER_STATS_DDL)
 

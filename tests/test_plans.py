@@ -57,3 +57,7 @@ def test_shelf_state_aggregates_partially_and_read_shelf_filter_reaches_the_scan
 def test_the_log_is_compacted_in_one_shuffle_without_a_join(spark, tiny):
     plan = plan_text(shelves.compact_shelf_changes(spark, tiny))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_user_totals_are_counted_in_one_pass(spark, tiny):
+    assert plan_text(community.user_stats(spark, tiny)).count("Join") == 1
