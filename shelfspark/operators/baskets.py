@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +15,36 @@ from shelfspark.sources.tables import Tables, tables
 def also_bought(spark: SparkSession, source: "str | Tables", min_purchases: int = 3) -> DataFrame:
     """For every set of books in a basket, each further book that ``min_purchases`` purchases hold with it.
 
-    Frequent sets of any size come from FP-growth, which shares the purchases out by their rarest books;
-    only the list of books bought often enough reaches the driver. Each frequent set then gives a row per
-    book in it, with the rest of the set as the basket. ``confidence`` is the share of the basket's purchases that
-    also hold the book. Repeated lines, quantities and prices do not matter.
+    Sets grow by one book at a time. A purchase offers a larger set only where it holds two frequent
+    sets that differ in their last book, as every part of a frequent set is frequent. All steps are shuffles of
+    single sets, so neither a task nor the driver holds the purchases or the list of frequent books.
+    Each frequent set then gives a row per book in it, with the rest of the set as the basket. ``confidence`` is
+    the share of the basket's purchases that also hold the book. Repeated lines, quantities and prices do not matter.
     """
     t = tables(spark, source)
-    purchases = stored(t.purchase_items.filter(non_empty("isbn")).groupBy("tid").agg(F.collect_set("isbn").alias("items")).select("items"))
-    # Halfway below the wanted count, so that rounding a share of all purchases cannot miss it.
-    share = min(1.0, (min_purchases - 0.5) / max(purchases.count(), 1))
-    found = FPGrowth(minSupport=share).fit(purchases).freqItemsets.filter(F.col("freq") >= min_purchases)
-    sets = stored(found.select(F.array_sort("items").alias("basket"), "freq"))
+    # A set is its last book and the sorted books before it.
+    held = stored(t.purchase_items.filter(non_empty("isbn")).select("tid", F.array().cast("array<string>").alias("head"), "isbn").distinct())
+    found: list[DataFrame] = []
+    while True:
+        frequent = stored(held.groupBy("head", "isbn").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= min_purchases))
+        found.append(frequent.select(F.concat("head", F.array("isbn")).alias("basket"), "freq"))
+        if frequent.isEmpty():
+            break
+        held = stored(longer_sets(held.join(frequent.select("head", "isbn"), ["head", "isbn"], "left_semi")))
+    sets = reduce(DataFrame.unionByName, found)
     offers = (sets.filter(F.size("basket") > 1).select(F.explode("basket").alias("isbn"), "basket", F.col("freq").alias("purchases"))
               .withColumn("basket", F.array_remove("basket", F.col("isbn"))))
     return offers.join(sets, "basket").select("basket", "isbn", "purchases", (F.col("purchases") / F.col("freq")).alias("confidence"))
 
 
+def longer_sets(held: DataFrame) -> DataFrame:
+    """Per purchase (tid), the sets one book larger whose two parts without one of the last two books it holds."""
+    ends = held.groupBy("tid", "head").agg(F.array_sort(F.collect_list("isbn")).alias("ends")).filter(F.size("ends") > 1)
+    return (ends.select("tid", "head", "ends", F.posexplode("ends").alias("at", "isbn"))
+            .select("tid", F.concat("head", F.array("isbn")).alias("head"),
+                    F.explode(F.slice("ends", F.col("at") + 2, F.size("ends"))).alias("isbn")))
+
+
 # Sets grow by one later book at a time, each with the purchases that hold it.
 ALSO_BOUGHT_SQL = """
 WITH RECURSIVE one AS (SELECT isbn, list(DISTINCT tid) AS tids FROM purchase_items WHERE isbn <> '' GROUP BY isbn HAVING count(DISTINCT tid) >= 3),

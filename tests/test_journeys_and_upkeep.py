@@ -63,6 +63,12 @@ def test_baskets_of_every_size_match_a_plain_count(spark, least):
     assert baskets.also_bought(spark, make_tables(spark)).isEmpty()
 
 
+def test_sets_grow_only_from_parts_that_share_all_but_the_last_book(spark):
+    held = spark.createDataFrame([(1, ["A"], "B"), (1, ["A"], "C"), (1, ["B"], "C"), (1, ["A"], "D"), (2, ["A"], "B")],
+                                 "tid long, head array<string>, isbn string")
+    assert set(rows_of(baskets.longer_sets(held))) == {(1, ("A", "B"), "C"), (1, ("A", "B"), "D"), (1, ("A", "C"), "D")}
+
+
 def test_words_ignore_case_accents_and_punctuation(spark):
     assert search.words_of("Ficção, FICCAO «İΟΔΟΣ» x_y 3º") == ["3º", "ficcao", "iοδοσ", "x", "y"]
     assert search.words_of(None) == search.words_of(" -- ") == []
