@@ -179,20 +179,19 @@ def _values(t: Tables, table: str, column: str) -> DataFrame:
 def dangling_references(t: Tables) -> DataFrame:
     """(table, column, value, occurrences) of every stored value that points at nothing.
 
-    Each referencing column is first counted per value, with map-side partial aggregation, so a
-    value repeated across a third of a table travels as one row. References sharing a target
-    are then unioned and anti-joined once with the target's distinct keys.
+    The values of all references that share a target are counted in one aggregate, partly before the
+    shuffle, so a value repeated across a third of a table travels as one row per task. The counts
+    are then anti-joined with the target's distinct keys.
     """
     by_target: dict[tuple[str, str], list[DataFrame]] = {}
     for table, column, target, tcol in REFERENCES:
-        vals = (_values(t, table, column).groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
-                .select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value", "occurrences"))
-        by_target.setdefault((target, tcol), []).append(vals)
+        by_target.setdefault((target, tcol), []).append(
+            _values(t, table, column).select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value"))
     parts = []
     for (target, tcol), vals in by_target.items():
         keys = _values(t, target, tcol).distinct()
-        parts.append(reduce(DataFrame.unionByName, vals).join(keys, "value", "left_anti")
-                     .withColumn("value", F.col("value").cast("string")))
+        counted = reduce(DataFrame.unionByName, vals).groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+        parts.append(counted.join(keys, "value", "left_anti").select("table", "column", F.col("value").cast("string"), "occurrences"))
     return reduce(DataFrame.unionByName, parts)
 
 

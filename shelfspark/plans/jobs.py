@@ -119,12 +119,12 @@ def publish_reference_report(spark: SparkSession, source: "str | Tables",
     points at nothing, in a quarantine laid out as one folder per reference (table=.../column=...)."""
     t = tables(spark, source)
     st = open_store(spark, store, "validate_references")
-    dangling = quality.dangling_references(t).persist()
-    try:
-        st.publish({
-            "violations": quality.reference_counts(spark, dangling),
-            "quarantine": quality.dangling_rows(t, dangling),
-        }, parallelism=2, partition_by={"quarantine": ["table", "column"]})
-    finally:
-        dangling.unpersist()
+    # One folder per reference: each of the searches for its rows reads only its own values, whose size is known.
+    path = new_run_dir(spark, "dangling_values")
+    quality.dangling_references(t).write.partitionBy("table", "column").parquet(path)
+    dangling = spark.read.schema("value STRING, occurrences BIGINT, table STRING, column STRING").parquet(path)
+    st.publish({
+        "violations": quality.reference_counts(spark, dangling),
+        "quarantine": quality.dangling_rows(t, dangling),
+    }, parallelism=2, partition_by={"quarantine": ["table", "column"]})
     return st.read("violations")

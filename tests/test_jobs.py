@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from builders import change, make_tables, ts, user
 from comparing import rows_of
 from shelfspark.operators import challenges, community, shelves
 from shelfspark.operators.challenges import merge_completions, stored_completions
 from shelfspark.plans import incremental, jobs, nightly, sql
+from shelfspark.session import work_root
 from shelfspark.sources.store import TableStore
 from shelfspark.sources.tables import Tables
 
@@ -97,3 +99,12 @@ def test_approximate_counts_hold_for_many_small_groups_and_a_large_one(spark):
     for row in shelves.approx_distinct_readers(spark, t).collect():
         exact = 50_000 if row.isbn == "1000" else 20
         assert abs(row.readers - exact) <= exact * 0.05
+
+
+def test_dangling_values_are_stored_per_reference(spark):
+    t = make_tables(spark, purchase_items=[dict(tid=1, uid=7, isbn="", unit_price_cents=1), dict(tid=2, uid=7, isbn=None, unit_price_cents=1)])
+    folders = lambda: set(Path(work_root(spark).removeprefix("file:")).glob("shelfspark/dangling_values/*/table=*/column=*"))
+    before = folders()
+    got = {(r.table, r.column): r.missing for r in jobs.publish_reference_report(spark, t).collect()}
+    assert {k: n for k, n in got.items() if n} == {("purchase_items", "uid"): 2, ("purchase_items", "isbn"): 1}
+    assert sorted(f"{x.parent.name}/{x.name}" for x in folders() - before) == ["table=purchase_items/column=isbn", "table=purchase_items/column=uid"]
