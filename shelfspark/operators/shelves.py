@@ -302,7 +302,7 @@ def most_favourited_books(spark: SparkSession, source: "str | Tables", more_than
 
 
 def co_read_books(spark: SparkSession, source: "str | Tables", min_readers: int = 5,
-                  split_size: int = 10_000) -> DataFrame:
+                  split_size: int = 10_000, pairs_per_task: int = 2_000_000) -> DataFrame:
     """Pairs of books read by at least ``min_readers`` common users.
 
     A pair can only qualify when both books have ``min_readers`` readers, so books below that
@@ -311,23 +311,27 @@ def co_read_books(spark: SparkSession, source: "str | Tables", min_readers: int
     reader once (isbn_a < isbn_b). A reader with more than ``split_size`` such books is salted:
     the left side is spread over ceil(n / split_size) salts by a hash of the book and the right
     side is copied to each salt, so that reader's pairs are produced by that many tasks, each
-    pairing at most about ``split_size`` books with the reader's list. The distinct (reader,
-    book) pairs feed three branches, so they are stored once.
+    pairing at most about ``split_size`` books with the reader's list. Few readers can give very many
+    pairs, so readers are dealt out by the number of pairs, about ``pairs_per_task`` to a task, which
+    bounds what a task counts in memory. The distinct (reader, book) pairs feed several branches, so
+    they are stored once.
     """
     t = tables(spark, source)
     reads = stored(read_entries(t).filter(non_empty("isbn")).select("uid", "isbn").distinct())
     frequent = (reads.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= F.lit(min_readers)).select("isbn"))
-    kept = reads.join(frequent, "isbn", "left_semi")
-    parts = (kept.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
-             .select("uid", F.greatest(F.ceil(F.col("n") / F.lit(split_size)), F.lit(1)).cast("int")
-                     .alias("parts")))
+    kept = stored(reads.join(frequent, "isbn", "left_semi"))
+    books = kept.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+    parts = books.select("uid", F.greatest(F.ceil(F.col("n") / F.lit(split_size)), F.lit(1)).cast("int").alias("parts"))
+    listed = books.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-listed // (2 * pairs_per_task)))
     salted = kept.join(parts, "uid")
     a = salted.select("uid", F.pmod(F.xxhash64("isbn"), F.col("parts")).cast("int").alias("salt"),
                       F.col("isbn").alias("isbn_a"))
     b = salted.select("uid", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("salt"),
                       F.col("isbn").alias("isbn_b"))
-    pairs = a.join(b, ["uid", "salt"]).filter(F.col("isbn_a") < F.col("isbn_b"))
+    pairs = (a.repartition(tasks, "uid", "salt").join(b.repartition(tasks, "uid", "salt"), ["uid", "salt"])
+             .filter(F.col("isbn_a") < F.col("isbn_b")))
     return (pairs.groupBy("isbn_a", "isbn_b").agg(F.count(F.lit(1)).alias("readers"))
             .filter(F.col("readers") >= F.lit(min_readers)))
 

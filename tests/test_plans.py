@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from comparing import rows_of
 from shelfspark.operators import catalogue, challenges, community, graph, polls, quality, sales, shelves
 from shelfspark.operators.completions import refresh_completions
 
@@ -61,3 +64,10 @@ def test_the_log_is_compacted_in_one_shuffle_without_a_join(spark, tiny):
 
 def test_user_totals_are_counted_in_one_pass(spark, tiny):
     assert plan_text(community.user_stats(spark, tiny)).count("Join") == 1
+
+
+def test_readers_are_dealt_out_by_their_number_of_pairs(spark, small):
+    few, many = (shelves.co_read_books(spark, small, pairs_per_task=n) for n in (10**9, 1000))
+    parts = [int(re.search(r"hashpartitioning\(uid#\d+L, salt#\d+, (\d+)\), REPARTITION_BY_NUM", plan_text(df))[1]) for df in (few, many)]
+    assert parts[0] == spark.sparkContext.defaultParallelism < parts[1]
+    assert rows_of(few) == rows_of(many)
