@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.words import SPACE, blocks, per_batch, split
+from shelfspark.session import stored
 
 # ASCII letters in lower case; every other ASCII character separates words, so "IDEA!!" is "idea".
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -65,6 +68,10 @@ class ToxicityModel:
 
     training: bool = False
 
+    def parameters(self) -> list[np.ndarray]:
+        """The arrays that training changes."""
+        return [self.embeddings, *self.filters, *self.shifts, self.output]
+
     def logits(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
         return self.features(tokens, first)[0] @ self.output + self.bias
 
@@ -81,16 +88,48 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _start(texts: list[np.ndarray], toxic: np.ndarray, buckets: int, dims: int, filters: int, seed: int) -> ToxicityModel:
-    """A fresh network whose first embedding component is each bucket's smoothed log odds of toxicity."""
+def summed(rows: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarray], piece: int = 1 << 13) -> np.ndarray:
+    """The sum of the vectors that ``total`` makes of each partition of ``rows``.
+
+    Vectors are added piece by piece on the executors; only their sum reaches the driver.
+    """
+    def pieces(batches: Iterator[pa.RecordBatch]):
+        vector = np.asarray(total(batches), np.float32)
+        cut = [vector[k:k + piece].tobytes() for k in range(0, len(vector), piece)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(cut)), pa.int32()), pa.array(cut, pa.binary())], names=["piece", "part"])
+
+    def add(table: pa.Table) -> pa.Table:
+        whole = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in table["part"])
+        return pa.table({"piece": table["piece"][:1], "part": pa.array([whole.tobytes()], pa.binary())})
+
+    schema = "piece int, part binary"
+    found = rows.mapInArrow(pieces, schema).groupBy("piece").applyInArrow(add, schema).collect()
+    return np.concatenate([np.zeros(0), *(np.frombuffer(r.part) for r in sorted(found))])
+
+
+def tokenised(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The hashed words of each text and the texts' labels, a block of texts at a time."""
+    for batch in batches:
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+        for row, data, offsets in blocks(batch.column("text"), 1 << 22):
+            tokens, first = token_buckets(data, offsets, buckets)
+            yield [tokens[a:b] for a, b in zip(first, first[1:])], toxic[row:row + len(offsets) - 1]
+
+
+def log_odds(seen: np.ndarray) -> np.ndarray:
+    """Each bucket's share in the smoothed log odds of toxicity; 0 for one that was never seen.
+
+    ``seen`` has a row for clean and one for toxic texts: how many hold each bucket, and how many there are.
+    """
+    clean, toxic = np.log(seen[:, :-1] + 1) - np.log(seen[:, -1:] + 2)
+    return (np.where(seen[:, :-1].any(0), toxic - clean, 0) / (1 + len(PREFIXES))).astype(np.float32)
+
+
+def _start(buckets: int, dims: int, filters: int, seed: int) -> ToxicityModel:
+    """A fresh network; the first embedding component is left to the log odds of toxicity."""
     random = np.random.default_rng(seed)
-    seen = np.zeros((2, buckets))
-    for tokens, label in zip(texts, toxic):
-        seen[int(label), np.unique(tokens)] += 1
-    odds = np.log((seen[1] + 1) / (toxic.sum() + 2)) - np.log((seen[0] + 1) / ((~toxic).sum() + 2))
-    known = seen.sum(0) > 0
     embeddings = random.normal(0, 0.1, (buckets, dims)).astype(np.float32)
-    embeddings[:, 0] = np.where(known, odds, 0) / (1 + len(PREFIXES))
+    embeddings[:, 0] = 0
     layers = [random.normal(0, 0.3, (w, dims, filters)).astype(np.float32) for w in WIDTHS]
     for weights in layers:
         weights[:, 0] = np.abs(weights[:, 0])
@@ -98,23 +137,31 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray, buckets: int, dims: int,
                          np.full(filters * len(WIDTHS), 0.1, np.float32))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, buckets: int = 1 << 16, dims: int = 8, filters: int = 8,
-        epochs: int = 4, batch: int = 64, rate: float = 0.02, seed: int = 3) -> ToxicityModel:
-    """Train on tokenised texts by gradient descent (Adam), with both classes weighing the same.
+def fit(model: ToxicityModel, parts: Iterable[tuple[list[np.ndarray], np.ndarray]], weights: np.ndarray,
+        epochs: int = 2, batch: int = 64, rate: float = 0.02, seed: int = 3) -> np.ndarray:
+    """Train ``model`` by gradient descent (Adam) on blocks of tokenised texts; returns the counts for `log_odds`.
 
-    Only the words where a filter's response is highest receive a gradient, as max pooling passes
-    on nothing else; so embeddings change in a few rows per step.
+    ``weights`` has the weight of a clean and of a toxic text. Each block is counted and then gone
+    through ``epochs`` times before the next, so that only one is held. The log odds of the texts met
+    so far are part of the embeddings while training and are taken out at the end. Only the words where a filter's response is
+    highest receive a gradient, as max pooling passes on nothing else; so embeddings change in a few
+    rows per step.
     """
-    toxic = np.asarray(toxic, bool)
-    model = _start(texts, toxic, buckets, dims, filters, seed)
     model.training = True
     random = np.random.default_rng(seed)
-    weight = np.where(toxic, len(toxic) / max(1, 2 * toxic.sum()), len(toxic) / max(1, 2 * (~toxic).sum()))
+    filters, dims = len(model.shifts[0]), model.embeddings.shape[1]
     dense = [*model.filters, *model.shifts, model.output]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in dense]
+    seen = np.zeros((2, len(model.embeddings) + 1))
     step = 0
-    for _ in range(epochs):
-        order = random.permutation(len(texts))
+    for texts, toxic in parts:
+        model.embeddings[:, 0] -= log_odds(seen)
+        for tokens, label in zip(texts, toxic.astype(int)):
+            seen[label, np.unique(tokens)] += 1
+            seen[label, -1] += 1
+        model.embeddings[:, 0] += log_odds(seen)
+        weight = weights[toxic.astype(int)]
+        order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
         for begin in range(0, len(order), batch):
             chosen = order[begin:begin + batch]
             tokens = np.concatenate([texts[i] for i in chosen])
@@ -140,105 +187,122 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, buckets: int = 1 << 16, dims
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+    model.embeddings[:, 0] -= log_odds(seen)
     model.training = False
-    return model
+    return seen
+
 
+def fit_parts(rows: DataFrame, model: ToxicityModel, weights: np.ndarray, **options) -> tuple[ToxicityModel, np.ndarray]:
+    """Train a copy of ``model`` on each partition of ``rows`` and average what they learnt by their numbers of texts.
 
-def calibrate(model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray, langs: list[str | None],
-              least: int = 30) -> None:
+    The log odds come from the counts over all partitions. Also returns the numbers of clean and toxic texts.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(model)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        own = deepcopy(sent.value)
+        seen = fit(own, tokenised(batches, len(own.embeddings)), weights, **options)
+        learnt = [(p - q).ravel() for p, q in zip(own.parameters(), sent.value.parameters())]
+        return np.concatenate([seen.ravel(), seen[:, -1].sum() * np.concatenate([*learnt, [own.bias]])])
+
+    found, model = summed(rows, total), deepcopy(model)
+    if not len(found):
+        return model, np.zeros(2)
+    size = 2 * (len(model.embeddings) + 1)
+    seen, mean = found[:size].reshape(2, -1), found[size:] / max(1, found[:size].reshape(2, -1)[:, -1].sum())
+    for p in model.parameters():
+        p += mean[:p.size].reshape(p.shape).astype(np.float32)
+        mean = mean[p.size:]
+    model.embeddings[:, 0] += log_odds(seen)
+    model.bias = float(mean[0])
+    return model, seen[:, -1]
+
+
+def calibrate(model: ToxicityModel, counts: list[tuple[str | None, float, int, int]], least: int = 30) -> None:
     """Centre the scores so that 0.5 separates the classes best, and set a threshold per language.
 
-    A cut lies midway in the gap between neighbouring texts that gives the fewest errors. A
-    language with fewer than ``least`` texts of either class uses the common cut.
+    ``counts`` has the numbers of clean and toxic texts per language and logit. A cut lies midway in
+    the gap between neighbouring logits that gives the fewest errors. A language with fewer than
+    ``least`` texts of either class uses the common cut.
     """
-    toxic = np.asarray(toxic, bool)
-
-    def cut(x: np.ndarray, y: np.ndarray) -> float:
-        order = np.argsort(x, kind="stable")
-        x, y = x[order], y[order]
-        errors = np.concatenate(([0], np.cumsum(y))) + np.concatenate((np.cumsum((~y)[::-1])[::-1], [0]))
-        errors = errors.astype(float)
-        errors[1:-1][x[1:] == x[:-1]] = np.inf
+    def by_logit(rows: Iterable[tuple[str | None, float, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        _, logits, clean, toxic = zip(*rows)
+        x, at = np.unique(logits, return_inverse=True)
+        return x, np.bincount(at, clean), np.bincount(at, toxic)
+
+    def cut(x: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+        errors = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
         low = np.flatnonzero(errors == errors.min())
         gaps = np.concatenate(([x[0] - 1], x, [x[-1] + 1]))
         at = low[np.argmax(gaps[low + 1] - gaps[low])]
         return float((gaps[at] + gaps[at + 1]) / 2)
 
-    if toxic.all() or not toxic.any():
-        model.thresholds = {None: 0.5}
-        return
-    common = cut(logits, toxic)
+    x, clean, toxic = by_logit(counts)
+    common = cut(x, clean, toxic)
+    away = np.abs(x - common)
+    order = np.argsort(away)
+    texts = np.cumsum((clean + toxic)[order])
     model.bias -= common
-    spread = np.median(np.abs(logits - common))
-    model.scale = 3 / max(float(spread), 1e-3)
+    model.scale = 3 / max(float(away[order][np.searchsorted(texts, texts[-1] / 2)]), 1e-3)
     model.thresholds = {None: 0.5}
-    for lang in {x for x in langs if x is not None}:
-        of = np.array([x == lang for x in langs])
-        if min(toxic[of].sum(), (~toxic[of]).sum()) >= least:
-            model.thresholds[lang] = float(sigmoid(np.array(model.scale * (cut(logits[of], toxic[of]) - common))))
+    for lang in {r[0] for r in counts if r[0] is not None}:
+        x, clean, toxic = by_logit(r for r in counts if r[0] == lang)
+        if min(clean.sum(), toxic.sum()) >= least:
+            model.thresholds[lang] = float(sigmoid(np.array(model.scale * (cut(x, clean, toxic) - common))))
+
 
+def count_logits(docs: DataFrame, known: DataFrame, key: str, model: ToxicityModel, least: int = 30) -> list[tuple[str | None, float, int, int]]:
+    """The numbers of clean and toxic texts per language and logit, to 1/256.
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_texts: int = 12_000,
-          max_words: int = 4_000_000, buckets: int = 1 << 16, seed: int = 3, **options) -> ToxicityModel:
-    """Fit and calibrate a model on the ``docs`` (key, text, lang) that ``labels`` (key, toxic) marks 0 or 1.
+    Languages with fewer than ``least`` texts of either class are counted together, as null. Only the
+    logits meet the labels, not the texts.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    The driver receives hashed words of a seeded sample: at most ``max_texts`` labelled texts, up to
-    half of them of each class, and at most ``max_words`` words in all. Words are counted first, and
-    only whole texts that fit are sent (copies of one text together). A fifth of the sample is kept for calibration. Null labels are left out; a document
+    def measured(batch: pa.RecordBatch):
+        logits = [sent.value.logits(*token_buckets(data, offsets, len(sent.value.embeddings)))
+                  for _, data, offsets in blocks(batch.column("text"), 1 << 19)]
+        steps = np.round(np.clip(np.concatenate(logits), -100, 100) * 256).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column("lang"), pa.array(steps)], names=[key, "lang", "step"])
+
+    toxic = F.col("toxic").cast("long")
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, lang string, step int"
+    counts = stored(docs.select(key, "lang", "text").mapInArrow(per_batch(measured), schema).join(known, key)
+                    .groupBy("lang", "step").agg(F.sum(1 - toxic).alias("clean"), F.sum(toxic).alias("toxic")))
+    large = (counts.groupBy("lang").agg(F.least(F.sum("clean"), F.sum("toxic")).alias("fewer"))
+             .filter(F.col("fewer") >= least).select(F.col("lang").alias("known")))
+    found = (counts.join(large, F.col("lang") == F.col("known"), "left").groupBy("known", "step")
+             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).collect())
+    return [(r.known, r.step / 256, r.clean, r.toxic) for r in found]
+
+
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", buckets: int = 1 << 16, dims: int = 8, filters: int = 8,
+          seed: int = 3, texts_per_part: int = 2000, **options) -> ToxicityModel:
+    """Fit and calibrate a model on all ``docs`` (key, text, lang) that ``labels`` (key, toxic) marks 0 or 1.
+
+    A copy of the network is trained on each partition of the labelled texts, and what the copies learnt
+    is averaged; word counts are summed over all of them, and the scores of all labelled texts give the
+    thresholds. The texts are dealt out by key, so that each partition has a fair share of both classes;
+    if they are too few for all cores, about ``texts_per_part`` go to a partition. The driver receives only sums of fixed size. Null labels are left out; a document
     labelled twice counts as toxic if it ever was. Labels of one class only, or none, give a model
     that scores every text alike.
     """
     known = (labels.filter(F.col("toxic").isNotNull() & F.col(key).isNotNull()).groupBy(key)
-             .agg((F.max("toxic") > 0).alias("toxic")).withColumn("draw", F.xxhash64(F.col(key), F.lit(seed))))
-    half = max_texts // 2
-    sample = known.filter("toxic").orderBy("draw", key).limit(half).unionAll(
-        known.filter("not toxic").orderBy("draw", key).limit(max_texts - half))
-    rows = docs.select(key, "text", "lang").join(F.broadcast(sample), key).select(
-        "lang", "toxic", "draw", F.xxhash64("text").alias("code"), "text")
-
-    def counted(batch: pa.RecordBatch):
-        counts = [np.diff(split(_FOLD[data], offsets, SPACE).first) for _, data, offsets in blocks(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("draw"), batch.column("code"), pa.array(np.concatenate(counts), pa.int64())],
-                                         names=["draw", "code", "words"])
-
-    fitting, words = [], 0
-    sizes = rows.mapInArrow(per_batch(counted), "draw bigint, code bigint, words bigint").groupBy("draw", "code").agg(F.sum("words").alias("words"))
-    for draw, code, count in sorted(sizes.collect()):
-        if words + count <= max_words:
-            fitting.append((draw, code))
-            words += count
-    rows = rows.join(F.broadcast(docs.sparkSession.createDataFrame(fitting, "draw bigint, code bigint")), ["draw", "code"], "left_semi")
-
-    def hashed(batch: pa.RecordBatch):
-        tokens = []
-        for _, data, offsets in blocks(batch.column("text")):
-            found, first = token_buckets(data, offsets, buckets)
-            tokens += [found[a:b].tobytes() for a, b in zip(first, first[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), batch.column("toxic"), batch.column("draw"), pa.array(tokens, pa.binary())],
-            names=["lang", "toxic", "draw", "tokens"])
-
-    texts, toxic, langs = [], [], []
-    sent = rows.mapInArrow(per_batch(hashed), "lang string, toxic boolean, draw bigint, tokens binary").collect()
-    for row in sorted(sent, key=lambda r: (r.draw, r.tokens)):
-        texts.append(np.frombuffer(row.tokens, np.int32).reshape(-1, 1 + len(PREFIXES)))
-        toxic.append(row.toxic)
-        langs.append(row.lang)
-    toxic = np.array(toxic, bool)
-    if toxic.all() or not toxic.any():
+             .agg((F.max("toxic") > 0).alias("toxic")))
+    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    texts = np.array([sizes.get(False, 0), sizes.get(True, 0)])
+    rows = docs.select(key, "text").join(known, key)
+    parts = max(1, int(texts.sum()) // texts_per_part)
+    # A table may be sorted by class; a copy that met one class only would learn nothing of use.
+    dealt = rows.repartition(parts, key) if parts < docs.sparkSession.sparkContext.defaultParallelism else rows.repartition(key)
+    rows = dealt.sortWithinPartitions(F.xxhash64(key, F.lit(seed)), F.xxhash64("text"))
+    model, classes = fit_parts(rows.select("toxic", "text"), _start(buckets, dims, filters, seed),
+                               texts.sum() / (2 * np.maximum(texts, 1)), seed=seed, **options)
+    if not classes.all():
         return ToxicityModel(np.zeros((1, 1), np.float32), [np.zeros((w, 1, 1), np.float32) for w in WIDTHS],
                              [np.zeros(1, np.float32) for _ in WIDTHS], np.zeros(len(WIDTHS), np.float32),
-                             bias=1.0 if len(toxic) and toxic.all() else -1.0)
-    held = np.arange(len(texts)) % 5 == 0
-    if toxic[held].all() or not toxic[held].any() or toxic[~held].all() or not toxic[~held].any():
-        held[:] = True
-        learn = np.arange(len(texts))
-    else:
-        learn = np.flatnonzero(~held)
-    model = fit([texts[i] for i in learn], toxic[learn], buckets=buckets, seed=seed, **options)
-    known = np.flatnonzero(held)
-    logits = np.concatenate([model.logits(texts[i], np.array([0, len(texts[i])])) for i in known])
-    calibrate(model, logits, toxic[known], [langs[i] for i in known])
+                             bias=1.0 if classes[1] else -1.0)
+    calibrate(model, count_logits(docs, known, key, model))
     return model
 
 

@@ -247,17 +247,37 @@ def test_toxic_words_are_recognised_in_unseen_texts(spark):
 
 
 def test_only_texts_within_the_word_limit_are_collected(spark, monkeypatch):
+    """No text is collected, so no limit is needed: the long one is learnt from like the others."""
     table = spark.createDataFrame([(i, "word " * (5000 if i == 7 else 20), "en", i % 2) for i in range(60)], "doc_id long, text string, lang string, toxic int")
-    sizes, collect = [], type(table).collect
+    collected, sums, collect, summed = [], [], type(table).collect, toxicity.summed
 
     def watched(frame):
-        rows = collect(frame)
-        sizes.extend(len(r.tokens) // (4 + 4 * len(toxicity.PREFIXES)) for r in rows if "tokens" in frame.columns)
-        return rows
+        collected.extend({"text", "tokens"} & set(frame.columns))
+        return collect(frame)
 
     monkeypatch.setattr(type(table), "collect", watched)
-    toxicity.train(table, table.select("doc_id", "toxic"), max_words=1000, buckets=1 << 10)
-    assert sizes == [20] * 50
+    monkeypatch.setattr(toxicity, "summed", lambda *of: sums.append(summed(*of)) or sums[-1])
+    toxicity.train(table, table.select("doc_id", "toxic"), buckets=1 << 10)
+    assert collected == [] and sums[0][[1 << 10, (2 << 10) + 1]].tolist() == [30, 30]
+
+
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    table = spark.range(13_000).selectExpr("id as doc_id", "concat('w', id % 50, ' x', id % 2) as text", "'en' as lang", "cast(id % 2 as int) as toxic")
+    sums, summed, counts, calibrate = [], toxicity.summed, [], toxicity.calibrate
+    monkeypatch.setattr(toxicity, "summed", lambda *of: sums.append(summed(*of)) or sums[-1])
+    monkeypatch.setattr(toxicity, "calibrate", lambda model, found: counts.extend(found) or calibrate(model, found))
+    toxicity.train(table, table.select("doc_id", "toxic"), buckets=1 << 10)
+    assert sums[0][[1 << 10, (2 << 10) + 1]].tolist() == [6500, 6500]
+    assert (sum(c[2] for c in counts), sum(c[3] for c in counts)) == (6500, 6500)
+
+
+def test_a_table_sorted_by_class_is_learnt_as_well(spark):
+    """The texts are made up; "grumf" stands for an insult."""
+    rows = [(i, f"w{i * 7 % 50} w{i * 11 % 50} " + ("grumf" if i >= 1200 else f"w{i % 50}"), "en", int(i >= 1200)) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train(table, table.select("doc_id", "toxic"), buckets=1 << 12, texts_per_part=100)
+    found = toxicity.score(table, model, ["toxic"]).groupBy("toxic").agg(F.avg((F.col("toxicity") >= 0.5).cast("int")).alias("marked"))
+    assert {r.toxic: round(r.marked, 1) for r in found.collect()} == {0: 0.0, 1: 1.0}
 
 
 def test_one_class_or_no_labels_still_score(spark):
