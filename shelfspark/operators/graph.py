@@ -7,6 +7,9 @@ shared checkpoint folder, so plans stay short and a lost executor recomputes at
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,19 +119,26 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partitioned(df: DataFrame, key: str) -> DataFrame:
-    """A checkpoint that later joins on ``key`` read as it lies, without another shuffle.
+# Rows of the edge list per task of an iteration; larger tables use all configured shuffle partitions.
+EDGES_PER_TASK = 25_000
+
+
+@contextmanager
+def _fixed_layout(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Checkpoints made inside remember how they are partitioned and sorted.
 
-    Spark forgets how a checkpoint is partitioned if the plan behind it was adaptive.
+    Later joins and aggregates on that key read them as they lie. Spark forgets the layout if the plan
+    behind a checkpoint was adaptive. Without that, small tables get few partitions by their ``rows``.
     """
-    conf = df.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.enabled")
-    df = stored(df)
-    conf.set("spark.sql.adaptive.enabled", "false")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    parts = min(int(kept["spark.sql.shuffle.partitions"]), rows // EDGES_PER_TASK + 1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
-        return _checkpointed(df.repartition(key))
+        yield
     finally:
-        conf.set("spark.sql.adaptive.enabled", adaptive)
+        for name, value in kept.items():
+            spark.conf.set(name, value)
 
 
 class _Iterate:
@@ -145,10 +155,11 @@ class _Iterate:
     def __init__(self):
         self.step = 0
 
-    def keep(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    def keep(self, df: DataFrame, *metrics, without: str = "") -> tuple[DataFrame, dict]:
+        """The checkpoint and its figures; a column that only the figures need is left out."""
         self.step += 1
         obs = Observation(f"iteration_{self.step}")
-        kept = df.observe(obs, *metrics).checkpoint(eager=True)
+        kept = df.observe(obs, *metrics).drop(without).checkpoint(eager=True)
         return kept, obs.get
 
 
@@ -211,16 +222,28 @@ SELECT uid, community, count(*) OVER (PARTITION BY community) AS size FROM c
 """
 
 
+def next_ranks(follows: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
+    """One step of PageRank: (uid, deg, old, rank) from (uid, deg, rank).
+
+    ``follows`` lies by ``src`` and ``ranks`` by ``uid``. So only what each user passes on is shuffled,
+    summed per target beforehand; the merge hints keep Spark from sending whole tables to every task.
+    """
+    shares = ranks.select(F.col("uid").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
+    passed = (follows.join(shares.hint("merge"), "src")
+              .groupBy(F.col("dst").alias("uid")).agg(F.sum("share").alias("c")))
+    return (ranks.withColumnRenamed("rank", "old").join(passed.hint("merge"), "uid", "left")
+            .select("uid", "deg", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+
+
 def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping: float = 0.85,
                           tol: float = 1e-9, max_iter: int = 500,
                           initial: DataFrame | None = None) -> DataFrame:
     """PageRank over the follow graph with uniform teleport and dangling mass spread evenly.
 
-    Each iteration is one job: the ranks are joined to the out-edges (stored partitioned by
-    source), contributions are summed per target and the teleport and dangling terms added.
-    Writing the iteration's checkpoint also observes the largest relative change and the next
-    dangling mass. Iterations stop when every score moved by less than ``tol``
-    relative to itself; a run that has not settled after ``max_iter`` iterations fails.
+    Each iteration is one job with one shuffle (:func:`next_ranks`): edges and ranks are stored by
+    user once and stay where they are. Writing the iteration's checkpoint also observes the largest
+    relative change and the next dangling mass. Iterations stop when every score moved by less than
+    ``tol`` relative to itself; a run that has not settled after ``max_iter`` iterations fails.
 
     ``initial`` (uid, rank), for example yesterday's result, is a warm start: nodes it lacks
     start at 1/N and the vector is rescaled to sum to 1. The fixed point does not depend on the
@@ -228,42 +251,34 @@ def reader_influence_rank(spark: SparkSession, source: "str | Tables", damping:
     """
     t = tables(spark, source)
     ensure_checkpoint_dir(spark)
-    e = edges(t)
     nodes = (t.follows.select(F.col("follower_uid").alias("uid"))
              .unionByName(t.follows.select(F.col("followed_uid").alias("uid")))
              .filter(F.col("uid").isNotNull()).distinct())
-    out_deg = e.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("deg"))
-    graph = _partitioned(e.join(out_deg.withColumnRenamed("uid", "src"), "src")
-                         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), "src")
-    start = _checkpointed(nodes.join(out_deg, "uid", "left")
-                          .select("uid", F.col("deg").isNull().alias("dangling")))
-    first = start.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.col("dangling").cast("double")).alias("d")).first()
-    n = first["n"]
-    if n == 0:
-        return start.select("uid", F.lit(0.0).alias("rank"))
-    if initial is None:
-        ranks = start.withColumn("rank", F.lit(1.0 / n))
-        dangling_mass = (first["d"] or 0.0) / n
-    else:
-        seeded = start.join(initial.select("uid", F.col("rank").alias("seed")), "uid", "left").withColumn(
-            "seed", F.coalesce(F.greatest(F.col("seed"), F.lit(0.0)), F.lit(1.0 / n)))
-        ranks = stored(seeded.withColumn(
-            "rank", F.col("seed") / seeded.agg(F.sum("seed")).scalar()).drop("seed"))
-        dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    it = _Iterate()
-    for _ in range(max_iter):
-        contrib = (graph.join(ranks.select(F.col("uid").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("uid")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.select("uid", "dangling", F.col("rank").alias("old"))
-               .join(contrib, "uid", "left")
-               .select("uid", "dangling", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        kept, stats = it.keep(new, F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("rel"),
-                              F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d"))
-        ranks = kept.drop("old")
-        dangling_mass = stats["d"] or 0.0
-        if stats["rel"] is not None and stats["rel"] < tol:
-            return ranks.select("uid", "rank")
+    with _fixed_layout(spark, t.follows.count()):
+        follows = _checkpointed(edges(t).repartition("src").sortWithinPartitions("src"))
+        out_deg = follows.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("deg"))
+        start = _checkpointed(nodes.join(out_deg.hint("merge"), "uid", "left"))
+        dangling = F.col("deg").isNull()
+        first = start.agg(F.count(F.lit(1)).alias("n"), F.count_if(dangling).alias("d")).first()
+        n = first["n"]
+        if n == 0:
+            return start.select("uid", F.lit(0.0).alias("rank"))
+        if initial is None:
+            ranks = start.withColumn("rank", F.lit(1.0 / n))
+            dangling_mass = first["d"] / n
+        else:
+            seeded = start.join(initial.select("uid", F.col("rank").alias("seed")).hint("merge"), "uid", "left").withColumn(
+                "seed", F.coalesce(F.greatest(F.col("seed"), F.lit(0.0)), F.lit(1.0 / n)))
+            ranks = stored(seeded.withColumn(
+                "rank", F.col("seed") / seeded.agg(F.sum("seed")).scalar()).drop("seed"))
+            dangling_mass = ranks.filter(dangling).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        it = _Iterate()
+        for _ in range(max_iter):
+            base = (1.0 - damping) / n + damping * dangling_mass / n
+            ranks, stats = it.keep(next_ranks(follows, ranks, base, damping),
+                                   F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("rel"),
+                                   F.sum(F.when(dangling, F.col("rank")).otherwise(0.0)).alias("d"), without="old")
+            dangling_mass = stats["d"] or 0.0
+            if stats["rel"] is not None and stats["rel"] < tol:
+                return ranks.select("uid", "rank")
     raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations; raise max_iter or tol")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shelfspark.operators import graph, polls, shelves
+from shelfspark.session import stored
 from shelfspark.sources.tables import Tables
 
 
@@ -97,3 +98,15 @@ def test_a_long_randomly_numbered_chain_is_one_community(spark):
 def test_ranks_that_have_not_settled_are_not_returned(spark, tiny):
     with pytest.raises(RuntimeError, match="still change"):
         graph.reader_influence_rank(spark, tiny, max_iter=2)
+
+
+def test_a_rank_step_shuffles_only_what_users_pass_on(spark):
+    follows = spark.createDataFrame([(a, b) for a in range(40) for b in (a + 1, a + 7)], "src long, dst long")
+    ranks = spark.range(50).selectExpr("id as uid", "if(id < 40, 2L, null) as deg", "0.02D as rank")
+    with graph._fixed_layout(spark, 100_000):
+        follows, ranks = (stored(df.repartition(key).sortWithinPartitions(key)) for df, key in ((follows, "src"), (ranks, "uid")))
+        step = graph.next_ranks(follows, ranks, 0.003, 0.85)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        got = {r.uid: r.rank for r in step.collect()}
+    assert plan.count("Exchange") == 1
+    assert got[0] == pytest.approx(0.003) and got[1] == pytest.approx(0.0115) and got[20] == pytest.approx(0.02)
