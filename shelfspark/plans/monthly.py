@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import is_blank, utc_date
+from shelfspark.functions.keymaps import may_match
 from shelfspark.operators.challenges import (
     _PROGRESS_CTE,
+    completions_from,
     enrolment_windows,
     merge_completions,
     progress_from,
@@ -46,26 +48,30 @@ def checked_requests(t: Tables, requests: DataFrame) -> DataFrame:
             .select("eid", "isbn", "read_on", "month", "uid", "reason"))
 
 
-def append_month(attempt: Attempt, requests: DataFrame, reads: DataFrame, windows: DataFrame, completions: DataFrame) -> None:
-    """Write what a month's checked requests add to ``reads``, and the completions of their owners."""
+def append_month(attempt: Attempt, requests: DataFrame, reads: DataFrame, windows: DataFrame, completions: DataFrame,
+                 challenges: DataFrame) -> None:
+    """Write what a month's checked requests add to ``reads``, and the completions of their owners.
+
+    Reads and windows of users who request nothing are dropped where they lie, so a month shuffles
+    about as much as its own users have read, not the whole state.
+    """
+    reads, windows = may_match(reads, requests, "uid"), may_match(windows, requests, "uid")
     already = reads.select("eid", "isbn", F.lit(True).alias("already"))
-    checked = (requests.join(already, ["eid", "isbn"], "left")
-               .withColumn("reason", F.coalesce("reason", F.when(F.col("already"), F.lit("already_read")))).persist())
+    # Stored and not cached: Spark caches every shuffle partition for itself, and each would be written as a file.
+    checked = stored(requests.join(already, ["eid", "isbn"], "left")
+                     .withColumn("reason", F.coalesce("reason", F.when(F.col("already"), F.lit("already_read")))))
     added = checked.filter(F.col("reason").isNull()).select("uid", "eid", "isbn", F.col("read_on").alias("added_on"))
     owners = added.select("uid").distinct()
-    books = reads.join(owners, "uid", "left_semi").unionByName(added)
+    # Not a semi-join: Spark would move it ahead of the filter above and shuffle all reads.
+    books = reads.join(owners, "uid").select(*added.columns).unionByName(added)
     # Merging reads the fresh rows twice.
-    fresh = (progress_from(windows, books).join(windows.select("did", "uid", "goal"), ["did", "uid"])
-             .filter(F.col("achieved") >= F.col("goal"))
-             .select("did", "uid", F.col("achieved").cast("int").alias("achieved")).persist())
+    fresh = stored(completions_from(progress_from(windows, books), challenges))
     attempt.write_all({
         "owner_reads": added,
         "shelf_state": added.select("eid", "isbn", F.lit(READ_SHELF).alias("shelf"), "added_on"),
         "rejected_requests": checked.filter(F.col("reason").isNotNull()).select("eid", "isbn", "reason"),
         "completions": merge_completions(completions, fresh),
     }, parallelism=4)
-    checked.unpersist()
-    fresh.unpersist()
 
 
 def monthly_read_appends(spark: SparkSession, source: "str | Tables", since: "str | dt.datetime" = FIRST_REQUEST,
@@ -114,7 +120,7 @@ def monthly_read_appends(spark: SparkSession, source: "str | Tables", since: "st
     for month, in waiting.select("month").distinct().orderBy("month").collect():
         attempt = st.begin(month)
         reads = spark.read.schema(OWNER_READS_DDL).parquet(*runs)
-        append_month(attempt, waiting.filter(F.col("month") == month), reads, windows, completions)
+        append_month(attempt, waiting.filter(F.col("month") == month), reads, windows, completions, t.challenges)
         attempt.commit(appended={"owner_reads", "shelf_state"})
         runs.append(attempt.path("owner_reads"))
         completions = attempt.read("completions", COMPLETIONS_DDL)

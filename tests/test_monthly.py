@@ -6,6 +6,7 @@ import pytest
 
 from builders import change, d, make_tables, ts, user
 from comparing import assert_same, rows_of
+from shelfspark.functions.keymaps import may_match
 from shelfspark.plans import monthly
 from shelfspark.sources.store import TableStore
 
@@ -60,3 +61,30 @@ def test_a_stopped_run_goes_on_with_the_missing_months(spark, tmp_path, monkeypa
     out = monthly.monthly_read_appends(spark, t, store=str(tmp_path))
     assert months == [7, 8, 8, 10]
     assert set(rows_of(out)) == {(1, 1, 3, 1), (2, 1, 4, None), (3, 5, 9, 9)}
+
+
+def test_a_month_writes_few_files(spark, tmp_path):
+    """Small months of many users do not leave a file per shuffle partition for the next month to read."""
+    users = range(1, 81)
+    t = make_tables(
+        spark, users=[user(u) for u in users], books=[dict(isbn="A", title="A", genres=[], author_uids=[])],
+        bookcases=[dict(eid=u, uid=u, label="x", created_at=ts("2024-01-01")) for u in users],
+        shelf_changes=[change(u, "insert", u, "A", changed_at=ts("2024-08-02")) for u in users],
+        challenges=[dict(did=1, title="c", goal=1, end_date=d("2024-12-31"))],
+        enrolments=[dict(did=1, uid=u, start_date=d("2024-07-01")) for u in users])
+    st = TableStore(spark, str(tmp_path))
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert set(rows_of(monthly.monthly_read_appends(spark, t, store=st))) == {(1, u, 1, None) for u in users}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len(st.read("completions").inputFiles()) < 10
+
+
+def test_rows_that_may_match_hold_every_known_key(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id as uid", "id % 7 as other")
+    kept = may_match(rows, spark.range(-50, 50).selectExpr("id * 40 as uid"), "uid")
+    uids = {r.uid for r in kept.collect()}
+    assert kept.columns == ["uid", "other"]
+    assert {40 * k for k in range(-50, 50)} <= uids and len(uids) < 200
