@@ -36,12 +36,14 @@ COMMON = 200_000
 MAP_WORDS = 8
 # Bits of the filter that holds the texts whose sets are compared.
 NEEDED_BITS = 1 << 23
+# Text is cut into blocks of this many bytes, whose words and letters take about 40 times that in memory.
+BLOCK_BYTES = 1 << 19
 _LAST_KEY = 2**63 - 1
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each row's distinct shingle codes in ascending order."""
-    for row, data, offsets in blocks(column):
+    for row, data, offsets in blocks(column, BLOCK_BYTES):
         words = split(ASCII_LOWER[data], offsets)
         codes, at = words.windows(words.codes(), width, whole_short=True)
         cuts = np.searchsorted(at, words.first)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -416,3 +418,15 @@ def test_digest_of_an_uncut_text_is_that_of_its_bytes(spark):
     table = spark.createDataFrame([(1, "ä" * 20)], "doc_id long, text string")
     row = repeats.without_repeats(table, ["doc_id"]).first()
     assert hashlib.sha256(bytes(row.kept)).digest() == hashlib.sha256(("ä" * 20).encode()).digest()
+
+
+def test_shingles_of_long_columns_need_little_memory():
+    """However many texts a batch holds, only a block of them is split into words at a time."""
+    column = pa.array([" ".join(f"word{(row * k) % 977}" for k in range(400)) for row in range(1500)])
+    tracemalloc.start()
+    try:
+        count = sum(1 for _ in similar.shingle_sets(column, 5))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 1500 and peak < 40_000_000
