@@ -8,6 +8,7 @@ sets are compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -321,13 +322,35 @@ def _apart(members: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
                     one("size").cast("bigint").alias("shared")))
 
 
+def _with_central(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each member of a long run with the central sets there, where these lie in another component.
+
+    The least changed variant of a text has the most first tokens in common with others, so it lies
+    in the most long runs (``weight``), and most variants are similar to it. Only sets of about one
+    size can be linked, so each run is looked at in overlapping bands of sizes. A band has two central
+    sets: the one of highest weight, and the best outside its component.
+    """
+    step = math.log(100 / min(percent, 99))
+    band = F.floor(F.log(F.col("size")) / step)
+    banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
+    best = F.max(F.struct("weight", "a", "size", F.col("root_a").alias("root")))
+    first = banded.groupBy("run", "band").agg(best.alias("first"))
+    banded = banded.join(first, ["run", "band"])
+    second = banded.filter("root_a <> first.root").groupBy("run", "band").agg(best.alias("second"))
+    pairs = (banded.join(second, ["run", "band"]).withColumn("other", F.explode(F.array("first", "second")))
+             .filter("root_a <> other.root"))
+    return pairs.select(*(F.when(F.col("a") < F.col("other.a"), x).otherwise(y).alias(n) for x, y, n in (
+        (F.col("a"), F.col("other.a"), "a"), (F.col("other.a"), F.col("a"), "b"),
+        (F.col("size"), F.col("other.size"), "size"), (F.col("other.size"), F.col("size"), "size_b"))))
+
+
 def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between set codes that join all similar sets.
 
-    The early passes compare each set only with the one of another component that shares most
-    first tokens with it; in a long run, just the members with the smallest and the largest
-    component are partners. This joins large groups with few comparisons. The last pass takes
-    every pair that is still apart and shares as many first tokens as similar sets must.
+    The early passes compare each set only with the one of another component that it meets most
+    often; in a long run, just the central sets are partners. This joins large groups with few
+    comparisons. The last pass takes every pair that is still apart and shares as many first tokens
+    as similar sets must.
     """
     context = texts.sparkSession.sparkContext
     common = context.broadcast(_common_shingles(texts, width))
@@ -337,6 +360,7 @@ def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) ->
     pair = ["a", "b", "size", "size_b"]
     short = stored(found.filter("b is not null").groupBy(*pair).agg(F.sum("shared").alias("shared")))
     long = found.filter("run is not null").select("run", "a", "size")
+    long = stored(long.join(long.groupBy("a").agg(F.count(F.lit(1)).alias("weight")), "a"))
     links = compared = short.select("a", "b").limit(0)
     roots = short.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)
 
@@ -345,23 +369,18 @@ def similar_sets(texts: DataFrame, reps: DataFrame, width: int, percent: int) ->
             known = roots.select(F.col("node").alias(side), F.col("root").alias("_root"))
             return rows.join(known, side, "left").withColumn(f"root_{side}", F.coalesce("_root", side)).drop("_root")
 
-        members = rooted(long, "a").select("run", "root_a", "a", "size")
-        ends = members.groupBy("run").agg(*(f(F.struct("root_a", "a", "size")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
-        ends = ends.filter("low.root_a < high.root_a")
+        members = rooted(long, "a").select("run", "root_a", "a", "size", "weight")
+        close = rooted(rooted(short, "a"), "b").filter("root_a <> root_b").select(*pair, "shared")
+        enough = F.col("shared") >= tokens_needed(F.col("size"), F.col("size_b"), percent)
         if last:
-            across = _apart(members.join(ends.select("run"), "run"), reps, percent)
+            ends = members.groupBy("run").agg(F.min("root_a").alias("low"), F.max("root_a").alias("high")).filter("low < high")
+            across = _apart(members.drop("weight").join(ends.select("run"), "run"), reps, percent)
+            pairs = close.unionAll(across.select(*pair, "shared")).groupBy(*pair).agg(F.sum("shared").alias("shared")).filter(enough)
         else:
-            other = F.when(F.col("root_a") == F.col("low.root_a"), F.col("high")).otherwise(F.col("low"))
-            across = members.join(ends, "run").withColumn("other", other).select(
-                *(F.when(F.col("a") < F.col("other.a"), x).otherwise(y).alias(n) for x, y, n in (
-                    (F.col("a"), F.col("other.a"), "a"), (F.col("other.a"), F.col("a"), "b"),
-                    (F.col("size"), F.col("other.size"), "size"), (F.col("other.size"), F.col("size"), "size_b"))),
-                F.lit(1).cast("bigint").alias("shared"))
-        pairs = (rooted(rooted(short, "a"), "b").filter("root_a <> root_b").select(*pair, "shared")
-                 .unionAll(across.select(*pair, "shared"))
-                 .groupBy(*pair).agg(F.sum("shared").alias("shared"))
-                 .filter(F.col("shared") >= tokens_needed(F.col("size"), F.col("size_b"), percent))
-                 .filter(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+            # A pair with a central set is met only in some of the runs that it shares, so its tokens are not counted.
+            met = close.filter(enough).unionAll(_with_central(members, percent).withColumn("shared", F.lit(1).cast("bigint")))
+            pairs = met.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+        pairs = (pairs.filter(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
                  .join(compared, ["a", "b"], "left_anti").select("a", "b", "shared"))
         if not last:
             sides = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))

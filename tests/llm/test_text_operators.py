@@ -113,6 +113,23 @@ def test_near_copies_in_a_large_group_lose_no_link(spark):
     assert Counter(map(tuple, got)) == jaccard_groups(rows)
 
 
+def test_variants_of_one_text_are_joined_by_few_comparisons(spark, monkeypatch):
+    # Made-up words: each variant changes three words elsewhere, so all are similar to the base but hardly to each other.
+    random, n = np.random.default_rng(5), 200
+    base = [f"w{i}" for i in range(200)]
+    rows = [(n, " ".join(base))]
+    for i in range(n):
+        words = list(base)
+        for at in random.choice(range(10, 190, 6), 3, replace=False):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    compared, near = [], similar._near
+    monkeypatch.setattr(similar, "_near", lambda pairs, *rest: compared.append(pairs.count()) or near(pairs, *rest))
+    got = similar.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component for r in got} == {0}
+    assert sum(compared) < 5 * n
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(2).permutation(500).tolist()
     links = [(a, b) for a, b in zip(order, order[1:])] + [(900, 901), (901, 900), (950, 950)]
