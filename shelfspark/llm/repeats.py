@@ -30,9 +30,22 @@ MARKED_BITS = 1 << 23
 PART_BYTES, LEAST_PARTS = 1 << 23, 64
 # Stretches that a task remembers at a time, to send equal ones once.
 REMEMBERED = 1 << 17
+# Anchors are looked for in blocks of this many bytes, which take about 65 times that in memory.
+BLOCK_BYTES = 1 << 19
+# Strings that are ordered at a time.
+ORDERED = 100_000
 _FIRST_KEY, _LAST_KEY = -2**63, 2**63 - 1
 
 
+def packed(data: bytes) -> bytes:
+    """Text as it is sent between tasks."""
+    return pa.Codec("zstd", 1).compress(data, asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> bytes:
+    return pa.Codec("zstd").decompress(data, size, asbytes=True)
+
+
 def earlier_and_lower(values: np.ndarray) -> np.ndarray:
     """For each index the nearest one before it with a smaller value, or -1."""
     before = np.arange(-1, len(values) - 1)
@@ -97,6 +110,17 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return codes[at[new]], starts[new], np.diff(np.append(new, len(at)))
 
 
+def anchors_by_block(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The same as :func:`anchors`, for some rows at a time."""
+    found, row = [], 0
+    while row < len(offsets) - 1:
+        to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        hashes, start, count = anchors(data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row], length)
+        found.append((hashes, start + offsets[row], count))
+        row = to
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _distinct(batch: pa.RecordBatch, firsts: np.ndarray) -> pa.RecordBatch:
     """The first row of each text in a batch, by key, without rows that are known to be later copies."""
     batch = possible(batch, firsts)
@@ -110,6 +134,8 @@ def _distinct(batch: pa.RecordBatch, firsts: np.ndarray) -> pa.RecordBatch:
 def _repeated_anchors(texts: DataFrame, firsts, length: int, parts: int) -> np.ndarray:
     """A bitmap of fixed size with the hashes of all anchors that occur more than once."""
     share = (1 << FILTER_BITS) // parts
+    # A part is named by the first bits of its hashes; the next 32 tell them apart there.
+    named = parts.bit_length() - 1
 
     def found(batch: pa.RecordBatch):
         batch = _distinct(batch, firsts.value)
@@ -118,12 +144,13 @@ def _repeated_anchors(texts: DataFrame, firsts, length: int, parts: int) -> np.n
         codes = batch.column("code").to_numpy()
         hashes, texts = [], []
         for row, data, offsets in blocks(batch.column("text")):
-            anchor, start, _ = anchors(data, offsets, length)
+            anchor, start, _ = anchors_by_block(data, offsets, length)
             hashes.append(anchor)
             of = np.searchsorted(offsets, start, "right") - 1
             texts.append(codes[row + of].astype(np.uint32) ^ (start - offsets[of]).astype(np.uint32))
         hashes, texts = np.concatenate(hashes), np.concatenate(texts)
         part = (hashes >> np.uint64(64 - FILTER_BITS)) // np.uint64(share)
+        hashes = (hashes << np.uint64(named) >> np.uint64(32)).astype(np.uint32)
         order = np.argsort(part, kind="stable")
         names, begin = np.unique(part[order], return_index=True)
         cuts = list(zip(begin, [*begin[1:], len(order)]))
@@ -134,12 +161,12 @@ def _repeated_anchors(texts: DataFrame, firsts, length: int, parts: int) -> np.n
     def repeated(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         hashes, texts = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)])
-                         for c, t in (("hashes", np.uint64), ("texts", np.uint32)))
+                         for c, t in (("hashes", np.uint32), ("texts", np.uint32)))
         order = np.lexsort((texts, hashes))
         hashes, texts = hashes[order], texts[order]
         again = hashes[1:][(hashes[1:] == hashes[:-1]) & (texts[1:] != texts[:-1])]
         bits = np.zeros(share, np.uint8)
-        bits[(again >> np.uint64(64 - FILTER_BITS)).astype(np.int64) - part * share] = 1
+        bits[again >> np.uint32(32 + named - FILTER_BITS)] = 1
         return pa.table({"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
@@ -171,7 +198,9 @@ def _matched(table: pa.Table, length: int) -> pa.Table:
     gone = np.frombuffer(b"".join(x.as_py() for x in table.column("gone")), np.int64).reshape(-1, 4)
     rows = zip(*(np.frombuffer(b"".join(x.as_py() for x in table.column(c)), t).tolist()
                  for c, t in (("anchor", np.uint32), ("doc", np.int64), ("code", np.int64), ("start", np.uint32), ("count", np.uint16))))
-    stretches, at, blob = [], 0, b"".join(x.as_py() for x in table.column("bytes"))
+    counts = (np.frombuffer(x.as_py(), np.uint16) for x in table.column("count"))
+    blob = b"".join(unpacked(x.as_py(), int(n.sum()) + len(n) * (length - 1)) for x, n in zip(table.column("bytes"), counts))
+    stretches, at = [], 0
     for anchor, doc, code, start, count in rows:
         to = at + count + length - 1
         stretches.append((anchor, doc, code, start, blob[at:to]))
@@ -206,7 +235,7 @@ def _matched(table: pa.Table, length: int) -> pa.Table:
             elif first[text] != (code, start):
                 spans.append((code, start, start + len(text)))
         if len(first) > 1:
-            if waiting > 300_000:
+            if waiting > ORDERED:
                 order_open()
                 waiting = 0
             open_ += [(*place, text) for text, place in first.items()]
@@ -216,13 +245,13 @@ def _matched(table: pa.Table, length: int) -> pa.Table:
     return pa.table(dict(zip(("code", "start", "end", "behind"), np.concatenate((gone, found)).T.copy())))
 
 
-def repeated_ranges(texts: DataFrame, first: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+def repeated_ranges(texts: DataFrame, first: DataFrame, firsts, length: int = MIN_BYTES) -> DataFrame:
     """Byte ranges (``code``, ``start``, ``end``) of distinct texts that repeat document ``behind``.
 
     A range counts only if ``behind`` comes before the first document with that text.
 
     ``texts`` has ``doc`` (the order of texts), ``code`` (equal for equal texts) and ``text``; ``first`` has
-    the first ``doc`` of each code and its ``bytes``. Later copies of whole texts are left out, as
+    the first ``doc`` of each code and its ``bytes``, and ``firsts`` is a broadcast bitmap of these. Later copies of whole texts are left out, as
     far as a bitmap of fixed size tells them; the number of parts follows the bytes of the others. Two
     passes run over them: the first finds anchors that occur more than once, the second sends the
     bytes around those anchors to the part that orders them. Of equal stretches a task sends only
@@ -231,7 +260,6 @@ def repeated_ranges(texts: DataFrame, first: DataFrame, length: int = MIN_BYTES)
     """
     context = texts.sparkSession.sparkContext
     texts = texts.withColumn("spot", spot("doc", 1 << FILTER_BITS))
-    firsts = context.broadcast(key_bitmap(first, "first", 1 << FILTER_BITS))
     parts = LEAST_PARTS
     total = first.agg(F.sum("bytes")).first()[0] or 0
     while parts * PART_BYTES < total:
@@ -248,7 +276,7 @@ def repeated_ranges(texts: DataFrame, first: DataFrame, length: int = MIN_BYTES)
     def sent_of(batch: pa.RecordBatch, seen: dict):
         docs, codes = batch.column("doc").to_numpy(), batch.column("code").to_numpy()
         for row, data, offsets in blocks(batch.column("text")):
-            anchor, start, count = anchors(data, offsets, length)
+            anchor, start, count = anchors_by_block(data, offsets, length)
             spot = (anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             some = np.flatnonzero(sent.value[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)
             text = data.tobytes()
@@ -276,7 +304,7 @@ def repeated_ranges(texts: DataFrame, first: DataFrame, length: int = MIN_BYTES)
                 cuts.append(some[:0])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int32()), *(pa.array([c[x].tobytes() for x in cuts], pa.binary()) for c in columns),
-                 pa.array([b"".join(stretches[i] for i in x.tolist()) for x in cuts], pa.binary()),
+                 pa.array([packed(b"".join(stretches[i] for i in x.tolist())) for x in cuts], pa.binary()),
                  pa.array([b""] * (len(cuts) - bool(gone)) + [np.array(gone, np.int64).tobytes()] * bool(gone), pa.binary())],
                 names=["part", "anchor", "doc", "code", "start", "count", "bytes", "gone"])
 
@@ -299,42 +327,58 @@ def without_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text:
                         F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("code"), F.col(text).alias("text"))
     first = stored(texts.groupBy("code").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"),
                                              F.max(F.octet_length("text")).alias("bytes")))
-    ranges = (repeated_ranges(texts, first, length).groupBy("code", "start", "end").agg(F.min("behind").alias("behind"))
+    firsts = docs.sparkSession.sparkContext.broadcast(key_bitmap(first, "first", 1 << FILTER_BITS))
+    ranges = (repeated_ranges(texts, first, firsts, length).groupBy("code", "start", "end").agg(F.min("behind").alias("behind"))
               .groupBy("code").agg(F.collect_list(F.struct("start", "end", "behind")).alias("ranges")))
     copied = first.filter("n > 1").select("code", "first")
     marks = stored(ranges.join(copied, "code", "full").withColumn(
         "ranges", F.filter("ranges", lambda r: F.col("first").isNull() | (r["behind"] == _FIRST_KEY) | (r["behind"] < F.col("first")))))
 
+    def sent(batch: pa.RecordBatch):
+        """Texts made small for the shuffle. Of a later copy, which is cut entirely, only the size is needed."""
+        at = batch.column("spot").to_numpy()
+        maybe_first = firsts.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+        texts = [x.as_py() or b"" for x in batch.column("text")]
+        small = [packed(x) if here or len(x) < length else None for x, here in zip(texts, maybe_first)]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("row", "doc", "code")), pa.array(small, pa.binary()), pa.array([len(x) for x in texts], pa.int64())],
+            names=["row", "doc", "code", "text", "size"])
+
     def cut(batch: pa.RecordBatch):
         out = []
-        for _, data, offsets in blocks(batch.column("text")):
-            for a, b in zip(offsets, offsets[1:]):
-                whole, row = data[a:b], len(out)
-                ranges = batch.column("ranges")[row].as_py() or []
-                gone = np.zeros(len(whole) + 1, np.int64)
-                if batch.column("copy")[row].as_py() and len(whole) >= length:
-                    gone[0] = 1
-                for r in ranges:
-                    gone[r["start"]] += 1
-                    gone[r["end"]] -= 1
-                gone = np.cumsum(gone[:-1]) > 0
-                begins = gone & ~np.concatenate(([False], gone[:-1])) if len(gone) else gone
-                out.append((len(whole), int(gone.sum()), int(begins.sum()), whole[~gone].tobytes()))
+        for text, size, ranges, copy in zip(*(batch.column(c) for c in ("text", "size", "ranges", "copy"))):
+            text, size, ranges = text.as_py(), size.as_py(), ranges.as_py()
+            if copy.as_py() and size >= length:
+                out.append((size, size, 1, b""))
+                continue
+            text = (text or b"") if size is None else unpacked(text, size)
+            if not ranges:
+                out.append((len(text), 0, 0, text))
+                continue
+            whole, gone = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, np.int64)
+            for r in ranges:
+                gone[r["start"]] += 1
+                gone[r["end"]] -= 1
+            gone = np.cumsum(gone[:-1]) > 0
+            begins = gone & ~np.concatenate(([False], gone[:-1]))
+            out.append((len(text), int(gone.sum()), int(begins.sum()), whole[~gone].tobytes()))
         columns = list(zip(*out))
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
             names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(text).alias("text"),
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(text).cast("binary").alias("text"),
                        F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_KEY)).alias("doc"),
                        F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("code"))
     # Most texts repeat nothing. They are told apart first, so that they are not shuffled.
     touched, others = split_by_keys(rows, marks, "code", MARKED_BITS)
+    kind = rows.schema["row"].dataType.simpleString()
+    touched = touched.withColumn("spot", spot("doc", 1 << FILTER_BITS)).mapInArrow(
+        per_batch(sent), f"row {kind}, doc bigint, code bigint, text binary, size bigint")
     joined = touched.join(marks, "code", "left").select(
-        "row", "text", "ranges", F.coalesce(F.col("doc") > F.col("first"), F.lit(False)).alias("copy"))
-    joined = joined.unionByName(others.select("row", "text", F.lit(None).cast(joined.schema["ranges"].dataType).alias("ranges"),
-                                              F.lit(False).alias("copy")))
-    kind = joined.schema["row"].dataType.simpleString()
+        "row", "text", "size", "ranges", F.coalesce(F.col("doc") > F.col("first"), F.lit(False)).alias("copy"))
+    joined = joined.unionByName(others.select("row", "text", F.lit(None).cast("bigint").alias("size"),
+                                              F.lit(None).cast(joined.schema["ranges"].dataType).alias("ranges"), F.lit(False).alias("copy")))
     return joined.mapInArrow(per_batch(cut), f"row {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

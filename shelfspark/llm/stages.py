@@ -38,10 +38,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Where a cut runs through a character, its remaining bytes are dropped as well.
     """
-    whole = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
+    whole = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
     repaired = F.coalesce(whole, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    text = F.when((F.col("n_removed") > 0) | F.col("row.text").isNotNull(), repaired)
-    return (repeats.without_repeats(docs, docs.columns).filter("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("row._has_text"), repaired)
+    # The text itself comes back as what is kept of it, so it is not carried along twice.
+    others = [c for c in docs.columns if c != "text"]
+    return (repeats.without_repeats(docs.withColumn("_has_text", F.col("text").isNotNull()), [*others, "_has_text"]).filter("n_removed = 0 or n_removed < n_bytes")
             .select(*with_text(text, docs.columns)))
 
 

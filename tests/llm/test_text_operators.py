@@ -176,6 +176,25 @@ def test_a_common_passage_is_sent_few_times_and_cut_everywhere(spark, monkeypatc
     assert 0 < met.value < 3000
 
 
+def test_stretches_are_sent_in_less_than_their_length(spark, monkeypatch):
+    # Made-up texts: pairs share a long passage between words of their own.
+    rows = [(i, f"{i * 7919} own " + " ".join(f"pair{i // 2} word{k}" for k in range(60)) + f" end {i}") for i in range(200)]
+    sent, whole, matched = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), repeats._matched
+
+    def counted(part, length):
+        sent.add(sum(len(x.as_py()) for x in part.column("bytes")))
+        for x in part.column("count"):
+            counts = np.frombuffer(x.as_py(), np.uint16)
+            whole.add(int(counts.sum()) + len(counts) * (length - 1))
+        return matched(part, length)
+
+    monkeypatch.setattr(repeats, "_matched", counted)
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), ["doc_id"])
+    got = got.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert Counter((*r[:4], bytes(r.kept)) for r in got) == cut_plainly(rows)
+    assert 0 < sent.value < 0.8 * whole.value
+
+
 def test_longest_previous_factors_match_all_earlier_rows():
     strings = np.random.default_rng(3).integers(0, 2, (200, 12), np.uint8) + 97
     shared = lambda a, b: int(np.argmax(np.append(a != b, True)))
