@@ -22,6 +22,10 @@ _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
 # A word is looked up whole and by its first bytes, which stand for the stem of inflected words.
 PREFIXES = (3, 4, 5, 6)
 WIDTHS = (1, 2, 3)
+# Texts of this many bytes are trained on at a time.
+TRAINED_BYTES = 1 << 22
+# Text is split into words in blocks of this many bytes, which take about 60 times that in memory.
+BLOCK_BYTES = 1 << 19
 
 
 def token_buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +47,17 @@ class ToxicityModel:
     scale: float = 1.0
     thresholds: dict[str | None, float] = field(default_factory=dict)
 
+    def vectors(self, tokens: np.ndarray) -> np.ndarray:
+        """Each word's vector: the sum of its embedding rows, added one by one so that few are held."""
+        total = self.embeddings[tokens[:, 0]]
+        for rows in tokens.T[1:]:
+            total += self.embeddings[rows]
+        return total
+
     def features(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest response in each text, at least 0, and the word where it begins (or -1)."""
         texts = len(first) - 1
-        vectors = self.embeddings[tokens].sum(1)
+        vectors = self.vectors(tokens)
         ends = np.repeat(first[1:], np.diff(first))
         best, where = [], []
         for width, weights, shift in zip(WIDTHS, self.filters, self.shifts):
@@ -110,10 +121,13 @@ def summed(rows: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarr
 def tokenised(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
     """The hashed words of each text and the texts' labels, a block of texts at a time."""
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-        for row, data, offsets in blocks(batch.column("text"), 1 << 22):
-            tokens, first = token_buckets(data, offsets, buckets)
-            yield [tokens[a:b] for a, b in zip(first, first[1:])], toxic[row:row + len(offsets) - 1]
+        toxic, column = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool), batch.column("text")
+        for row, _, offsets in blocks(column, TRAINED_BYTES):
+            texts = []
+            for _, data, cuts in blocks(column.slice(row, len(offsets) - 1), BLOCK_BYTES):
+                tokens, first = token_buckets(data, cuts, buckets)
+                texts += [tokens[a:b] for a, b in zip(first, first[1:])]
+            yield texts, toxic[row:row + len(texts)]
 
 
 def log_odds(seen: np.ndarray) -> np.ndarray:
@@ -171,7 +185,7 @@ def fit(model: ToxicityModel, parts: Iterable[tuple[list[np.ndarray], np.ndarray
             grads = [np.zeros_like(p) for p in dense]
             grads[-1][:] = error @ pooled
             back = error[:, None] * model.output * (where >= 0)
-            vectors = model.embeddings[tokens].sum(1) if len(tokens) else np.zeros((0, dims), np.float32)
+            vectors = model.vectors(tokens)
             for n, width in enumerate(WIDTHS):
                 columns = slice(n * filters, (n + 1) * filters)
                 text, unit = np.nonzero(where[:, columns] >= 0)
@@ -261,7 +275,7 @@ def count_logits(docs: DataFrame, known: DataFrame, key: str, model: ToxicityMod
 
     def measured(batch: pa.RecordBatch):
         logits = [sent.value.logits(*token_buckets(data, offsets, len(sent.value.embeddings)))
-                  for _, data, offsets in blocks(batch.column("text"), 1 << 19)]
+                  for _, data, offsets in blocks(batch.column("text"), BLOCK_BYTES)]
         steps = np.round(np.clip(np.concatenate(logits), -100, 100) * 256).astype(np.int32)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column("lang"), pa.array(steps)], names=[key, "lang", "step"])
 
@@ -316,7 +330,7 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "t
 
     def scored(batch: pa.RecordBatch):
         scores = np.concatenate([sent.value.scores(data, offsets) for _, data, offsets in
-                                 blocks(batch.column(batch.num_columns - 1), 1 << 19)])
+                                 blocks(batch.column(batch.num_columns - 1), BLOCK_BYTES)])
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)],
                                          names=[*batch.schema.names[:-1], "toxicity"])
 

@@ -466,3 +466,16 @@ def test_shingles_of_long_columns_need_little_memory():
     finally:
         tracemalloc.stop()
     assert count == 1500 and peak < 40_000_000
+
+
+def test_training_splits_long_columns_in_little_memory():
+    texts = [" ".join(f"word{(row * k) % 977}" for k in range(400)) for row in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array([row % 3 == 0 for row in range(1500)]), pa.array(texts)], names=["toxic", "text"])
+    tracemalloc.start()
+    try:
+        parts = [(len(tokens), toxic.tolist()) for tokens, toxic in toxicity.tokenised(iter([batch]), 1 << 16)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(n for n, _ in parts) == 1500 and sum((toxic for _, toxic in parts), []) == [row % 3 == 0 for row in range(1500)]
+    assert peak < 80_000_000, peak
